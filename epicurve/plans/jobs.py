@@ -293,12 +293,19 @@ def _case_load_frame(spark, base_dir, floor: int, valid: DataFrame | None = None
     valid = valid if valid is not None else _valid(spark, base_dir)
     big = pop.filter(F.col("tot_pop") > floor)
     frame = mon.with_weekly_change(mon.with_load(cd.rates(valid, big)))
-    frame = frame.withColumnsRenamed(
-        {"county_label": "County", "tot_pop": "Population", "cases_new_sum14": "current_cases"}
-    )
     return pop, frame
 
 
+# Output name of each internal column of the case-load monitor.  Spark resolves
+# names without regard to case, so ``County`` may only appear once ``county``
+# is gone: the renaming happens in the final projection.
+CASE_LOAD_RENAMES = {"County": "county_label", "Population": "tot_pop", "current_cases": "cases_new_sum14"}
+
+
+def _case_load_output(frame: DataFrame, columns: list[str]) -> DataFrame:
+    return frame.select(*[F.col(CASE_LOAD_RENAMES.get(c, c)).alias(c) for c in columns])
+
+
 def case_load_monitor(
     spark: SparkSession, base_dir: str, lag_days: int = cd.DEFAULT_LAG_DAYS, floor: int = mon.SNAPSHOT_FLOOR
 ) -> DataFrame:
@@ -318,16 +325,18 @@ def case_load_monitor_from_lines(
     clean table); census and pages are read from ``base_dir``."""
     pop, frame = _case_load_frame(spark, base_dir, floor, valid)
     anchor = cd.anchor_date(valid, pop, lag_days)
-    snap = frame.filter((F.col("date") == anchor) & (F.col("Population") > floor))
-    return snap.select(*CASE_LOAD_COLUMNS)
+    snap = frame.filter((F.col("date") == anchor) & (F.col("tot_pop") > floor))
+    return _case_load_output(snap, CASE_LOAD_COLUMNS)
 
 
 def monitor_backfill(spark: SparkSession, base_dir: str, floor: int = mon.SNAPSHOT_FLOOR) -> DataFrame:
     """The case-load monitor as it reads with every date of the history as anchor."""
     _, frame = _case_load_frame(spark, base_dir, floor)
-    return frame.filter(F.col("Population") > floor).select(
-        F.col("date").alias("anchor"), "County", "Population", "current_cases", "cases_new_per1k_sum14",
-        "last_wk_cases", "two_wks_ago_cases", "wkly_diff",
+    rows = frame.filter(F.col("tot_pop") > floor).withColumnRenamed("date", "anchor")
+    return _case_load_output(
+        rows,
+        ["anchor", "County", "Population", "current_cases", "cases_new_per1k_sum14",
+         "last_wk_cases", "two_wks_ago_cases", "wkly_diff"],
     )
 
 
