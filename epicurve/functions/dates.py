@@ -17,7 +17,9 @@ def _col(c) -> Column:
 def parse_iso_date(text) -> Column:
     """DATE from text written exactly YYYY-MM-DD that names a real day, else NULL."""
     c = _col(text)
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    # Behind the strict pattern the plain cast is exact (2020-02-30 gives NULL)
+    # and cheaper than a formatted parse.
+    return F.when(c.rlike(ISO_DATE_PATTERN), c.try_cast("date"))
 
 
 def is_valid_date_text(text) -> Column:

@@ -52,18 +52,17 @@ def quarantine_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-def _version(prefix: str = "") -> F.Column:
-    return F.struct(F.col(prefix + "received_at"), F.col(prefix + "report_id"))
-
-
 def current_lines(valid: DataFrame) -> DataFrame:
     """The current line per (county, state, date), as one hash aggregate.
 
-    ``max_by`` on ``(received_at, report_id)`` combines partially before the
-    shuffle, so repeats and revisions collapse map-side.
+    The greatest struct led by ``(received_at, report_id)`` is the current
+    line; the rest of the struct only rides along, since one report_id is one
+    line.  The aggregate combines partially before the shuffle, so repeats
+    and revisions collapse map-side.
     """
-    payload = F.struct(*[F.col(c) for c in CLEAN_COLUMNS if c not in KEY])
-    picked = valid.groupBy(*KEY).agg(F.max_by(payload, _version()).alias("line"))
+    picked = valid.groupBy(*KEY).agg(
+        F.max(F.struct("received_at", "report_id", "fips", "cases", "deaths")).alias("line")
+    )
     return picked.select(
         F.col("line.report_id").alias("report_id"),
         "date",
