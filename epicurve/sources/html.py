@@ -140,20 +140,29 @@ def division_entries(html: str) -> list[tuple[str, list[str]]]:
     if top is None:
         return []
     out = []
-    for item in top.find_all("li"):
-        for div in item.iter():
-            if not is_division_item(div):
-                continue
-            link = div.find("a")
-            title = link.attrs.get("title") if link is not None else None
-            if title is None:
-                continue
-            inner = div.find("ul")
-            states = [] if inner is None else [li.plain_text for li in inner.find_all("li")]
-            out.append((NOT_STARTED.sub("", title), [s for s in states if s is not None]))
+    for div in top.find_all("li"):
+        if not (is_division_item(div) and _inside_item(div, top)):
+            continue
+        link = div.find("a")
+        title = link.attrs.get("title") if link is not None else None
+        if title is None:
+            continue
+        inner = div.find("ul")
+        states = [] if inner is None else [li.plain_text for li in inner.find_all("li")]
+        out.append((NOT_STARTED.sub("", title), [s for s in states if s is not None]))
     return out
 
 
+def _inside_item(el: Element, top: Element) -> bool:
+    """True when ``el`` lies inside another ``li`` below ``top``."""
+    node = el.parent
+    while node is not None and node is not top:
+        if node.tag == "li":
+            return True
+        node = node.parent
+    return False
+
+
 def table_entries(html: str) -> list[tuple[str | None, str | None]]:
     """(cell 1, cell 2) of each row of the first ``tbody`` with two or more cells."""
     doc = parse(html)
