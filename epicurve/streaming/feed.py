@@ -167,7 +167,11 @@ class FeedSink:
 
 
 def feed_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files: int | None = None) -> DataFrame:
-    """Raw feed lines of the Parquet files landing in ``folder`` as a stream."""
+    """Raw feed lines of the Parquet files landing in ``folder`` as a stream.
+
+    ``folder`` may be a glob such as ``landing/*`` when each delivery is its
+    own sub-folder.
+    """
     reader = spark.readStream.schema(CASE_REPORTS).option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
