@@ -358,15 +358,15 @@ def dashboard_highlight(spark: SparkSession, base_dir: str, label: str = "Saint
 def dashboard_brush_selection(
     spark: SparkSession,
     base_dir: str,
-    x0: float | None = -0.5,
-    x1: float | None = 0.5,
-    y0: float | None = 0.0,
-    y1: float | None = 1e9,
+    x0: float | None = None,
+    x1: float | None = None,
+    y0: float | None = None,
+    y1: float | None = None,
 ) -> DataFrame:
     """Points inside a rectangle of weekly change (x) and load (y), ranked by load.
 
     Bounds are inclusive.  With any bound missing nothing is selected, as an
-    empty brush selects nothing on the dashboard.
+    empty brush selects nothing on the dashboard; that is also the default.
     """
     pts = dashboard_points(spark, base_dir)
     if None in (x0, x1, y0, y1):
