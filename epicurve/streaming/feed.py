@@ -189,34 +189,44 @@ def run_until_caught_up(stream: DataFrame, sink: FeedSink, progress: str) -> Non
     q.awaitTermination()
 
 
-def _run(spark: SparkSession, base_dir: str, job: str, outputs: Sequence[str]) -> FeedSink:
-    store = job_dir(spark, job, base_dir)
+def _run(
+    spark: SparkSession, base_dir: str, job: str, outputs: Sequence[str], feed_folder: str | None = None
+) -> FeedSink:
+    """Catch the job's stored tables up with the feed.
+
+    By default the feed is the ``case_reports.parquet`` file of ``base_dir``;
+    ``feed_folder`` names a folder (or glob) where feed deliveries land as
+    Parquet files instead, each picked up once.
+    """
+    source = feed_folder or base_dir
+    store = job_dir(spark, job, source)
     sink = FeedSink(store, outputs, census_dir=base_dir)
-    run_until_caught_up(feed_stream(spark, base_dir, "case_reports.parquet"), sink, f"{store}/_progress")
+    stream = feed_stream(spark, feed_folder) if feed_folder else feed_stream(spark, base_dir, "case_reports.parquet")
+    run_until_caught_up(stream, sink, f"{store}/_progress")
     return sink
 
 
-def stream_county_day_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_county_day_latest(spark: SparkSession, base_dir: str, feed_folder: str | None = None) -> DataFrame:
     """Current line per county and day, kept up to date from the streamed feed."""
-    sink = _run(spark, base_dir, "stream_county_day_latest", ())
+    sink = _run(spark, base_dir, "stream_county_day_latest", (), feed_folder)
     return spark.read.schema(_with_bucket(CLEAN_REPORTS)).parquet(sink.path("clean")).select(*CLEAN_REPORTS.fieldNames())
 
 
-def stream_daily_increments(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_daily_increments(spark: SparkSession, base_dir: str, feed_folder: str | None = None) -> DataFrame:
     """Daily increments per county, corrected as late and revised lines stream in."""
-    sink = _run(spark, base_dir, "stream_daily_increments", ("increments",))
+    sink = _run(spark, base_dir, "stream_daily_increments", ("increments",), feed_folder)
     return spark.read.schema(_with_bucket(INCREMENTS)).parquet(sink.path("increments")).select(*INCREMENT_COLUMNS)
 
 
-def stream_state_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_state_daily_totals(spark: SparkSession, base_dir: str, feed_folder: str | None = None) -> DataFrame:
     """Daily new cases and deaths per state, kept current from the streamed feed."""
-    sink = _run(spark, base_dir, "stream_state_daily_totals", ("state_totals",))
+    sink = _run(spark, base_dir, "stream_state_daily_totals", ("state_totals",), feed_folder)
     return spark.read.schema(STATE_TOTALS).parquet(sink.path("state_totals"))
 
 
-def stream_case_load_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_case_load_monitor(spark: SparkSession, base_dir: str, feed_folder: str | None = None) -> DataFrame:
     """The case-load monitor, replaced after each streamed update."""
-    sink = _run(spark, base_dir, "stream_case_load_monitor", ("monitor",))
+    sink = _run(spark, base_dir, "stream_case_load_monitor", ("monitor",), feed_folder)
     return spark.read.parquet(sink.path("monitor")).select(
         "County", "region", "Population", "current_cases", "cases_new_per1k_sum14", "wkly_diff"
     )
