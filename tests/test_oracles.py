@@ -36,3 +36,15 @@ def test_job_matches_sql(spark, small_dir, name):
 def test_job_matches_sql_at_larger_scale(spark, medium_dir, name):
     con = duckdb_over(medium_dir)
     assert_same_rows(JOBS[name](spark, medium_dir), run_sql(con, ORACLES[name]))
+
+
+@pytest.mark.parametrize("name", sorted(n for n in ORACLES if n not in SLOW))
+def test_job_matches_sql_on_odd_rows(spark, data_root, name):
+    """The same comparison on a copy of the tables with nulls, repeats and repeated keys."""
+    import os
+
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-rows copy of the tables")
+    con = duckdb_over(odd)
+    assert_same_rows(JOBS[name](spark, odd), run_sql(con, ORACLES[name]))
