@@ -88,17 +88,21 @@ def rates(valid: DataFrame, population: DataFrame) -> DataFrame:
     )
 
 
-def latest_date(valid: DataFrame, population: DataFrame) -> Column:
-    """Newest report date among lines that match the census, as a scalar subquery.
+def latest_per_series(valid: DataFrame, population: DataFrame) -> DataFrame:
+    """Newest report date of each (county, state) series that matches the census.
 
-    De-duplication keeps every (county, state, date) key, so the newest date
-    of the matched valid lines is the newest date of the county-day table.
-    Only the key and date columns are read for it.
+    The dates are reduced per series first (a partial aggregate on the map
+    side), so the join key is computed once per series, not once per line.
+    De-duplication keeps every (county, state, date) key, so these are the
+    newest dates of the county-day table.
     """
-    keys = keyed(valid.select("county", "state", "date")).join(
-        population.select("county_key", "state"), ["county_key", "state"], "left_semi"
-    )
-    return keys.select(F.max("date")).scalar()
+    newest = valid.groupBy("county", "state").agg(F.max("date").alias("latest_date"))
+    return keyed(newest).join(population.select("county_key", "state"), ["county_key", "state"], "left_semi")
+
+
+def latest_date(valid: DataFrame, population: DataFrame) -> Column:
+    """Newest report date among lines that match the census, as a scalar subquery."""
+    return latest_per_series(valid, population).select(F.max("latest_date")).scalar()
 
 
 def anchor_date(valid: DataFrame, population: DataFrame, lag_days: int = DEFAULT_LAG_DAYS) -> Column:

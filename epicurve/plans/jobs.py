@@ -246,11 +246,8 @@ def _anchor(spark, base_dir, population=None, lag_days: int = cd.DEFAULT_LAG_DAY
 
 def anchor_date(spark: SparkSession, base_dir: str, lag_days: int = cd.DEFAULT_LAG_DAYS) -> DataFrame:
     """The snapshot date (newest matched date minus the lag) and its two week starts."""
-    valid = _valid(spark, base_dir)
-    keys = cd.keyed(valid.select("county", "state", "date")).join(
-        county_population(spark, base_dir).select("county_key", "state"), ["county_key", "state"], "left_semi"
-    )
-    latest = keys.agg(F.max("date").alias("latest_date"))
+    series = cd.latest_per_series(_valid(spark, base_dir), county_population(spark, base_dir))
+    latest = series.agg(F.max("latest_date").alias("latest_date"))
     a = F.date_sub("latest_date", lag_days)
     return latest.select(
         "latest_date",
@@ -380,12 +377,8 @@ def dashboard_brush_selection(
 
 def dashboard_update_date(spark: SparkSession, base_dir: str, lag_days: int = cd.DEFAULT_LAG_DAYS) -> DataFrame:
     """The dashboard's 'data updated' stamp: the anchor date and its text."""
-    valid = _valid(spark, base_dir)
-    pop = county_population_region(spark, base_dir)
-    keys = cd.keyed(valid.select("county", "state", "date")).join(
-        pop.select("county_key", "state"), ["county_key", "state"], "left_semi"
-    )
-    a = keys.agg(F.date_sub(F.max("date"), lag_days).alias("anchor_date"))
+    series = cd.latest_per_series(_valid(spark, base_dir), county_population_region(spark, base_dir))
+    a = series.agg(F.date_sub(F.max("latest_date"), lag_days).alias("anchor_date"))
     return a.select("anchor_date", date_stamp("anchor_date").alias("label"))
 
 
