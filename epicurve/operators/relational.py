@@ -55,3 +55,12 @@ def newest_per_kind(pages: DataFrame, kind: str, stamp: str = "fetched_at") -> D
         F.col("m.page_id").alias("page_id")
     )
     return candidates.join(newest, "page_id", "left_semi")
+
+
+def sorted_output(df: DataFrame, keys: Sequence[str] = ("county_label", "date")) -> DataFrame:
+    """Rows in ascending key order, for files that readers expect sorted.
+
+    A global sort is a range-partitioned shuffle; use it on final outputs
+    only, never between steps.
+    """
+    return df.orderBy(*keys)

@@ -33,3 +33,19 @@ def web_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def workbook_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "workbook_rows")
+
+
+def stored_census_slice(spark: SparkSession, path: str, year: int = 10, agegrp: int = 0) -> DataFrame:
+    """One estimate and age code of a stored census dimension (as written by
+    ``census_dimension``), read with SQL over a temporary view.
+
+    The dimension is partitioned by ``year``, so the year test prunes whole
+    folders and the age test reaches the Parquet scan.
+    """
+    view = "census_dimension_stored"
+    spark.read.parquet(path).createOrReplaceTempView(view)
+    return spark.sql(
+        f"SELECT census_id, stname, ctyname, county_key, region, tot_pop FROM {view} "
+        "WHERE year = :year AND agegrp = :agegrp",
+        args={"year": year, "agegrp": agegrp},
+    )
