@@ -33,6 +33,7 @@ def work_root(spark: SparkSession) -> str:
                 f"{CHECKPOINT_CONF} is not set; name a folder every executor can reach"
             )
         root = tempfile.mkdtemp(prefix="epicurve-")
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -43,7 +44,8 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     Reruns over the same input land in the same folder, so a rerun replaces
     its earlier output instead of piling up copies.
     """
-    tag = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
+    where = source if "://" in source else os.path.abspath(source)
+    tag = hashlib.sha1(where.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return f"{work_root(spark)}/epicurve/{job}/{tag}"
 
 
