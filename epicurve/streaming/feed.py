@@ -17,9 +17,15 @@ Stored tables
                  partition overwrite), and a bucket holds whole series.
 ``increments``   daily increments, same buckets; recomputed for the touched
                  buckets from their merged series.
-``state_totals`` new cases and deaths per (state, date); updated by the
-                 exact difference between the new and old increments of the
-                 touched buckets, so a batch costs what it touches.
+``state_parts``  new cases and deaths per (bucket, state, date), same
+                 buckets; recomputed for the touched buckets only.
+``state_totals`` new cases and deaths per (state, date): the sum of the parts
+                 over buckets, rewritten whole (it is at most buckets x
+                 states x days rows, whatever the size of the feed).
+
+Every table a batch writes is a function of the merged series of the
+touched buckets, never an update of its own previous content, so a batch
+that fails half-way and is replayed writes the same rows again.
 ``monitor``      the case-load monitor, replaced as a whole on each update
                  (its anchor moves with the newest date, so every row can
                  change).
@@ -121,42 +127,31 @@ class FeedSink:
             # Written back to the folder it was read from: cut the lineage first.
             merged = merged.checkpoint()
             if "increments" in self.outputs:
-                self._update_increments(spark, merged, touched)
+                self._update_increments(spark, merged)
             _overwrite_buckets(merged.select(*CLEAN_REPORTS.fieldNames(), "bucket"), self.path("clean"))
             if "monitor" in self.outputs:
                 self._replace_monitor(spark)
         finally:
             incoming.unpersist()
 
-    def _update_increments(self, spark: SparkSession, merged: DataFrame, touched: DataFrame) -> None:
-        new = increments(merged, SERIES, "date").select(*INCREMENT_COLUMNS, "bucket").checkpoint()
-        if "state_totals" in self.outputs:
-            old = _read_or_empty(spark, self.path("increments"), _with_bucket(INCREMENTS)).join(
-                F.broadcast(touched), "bucket", "left_semi"
-            )
-            self._update_state_totals(spark, new, old)
+    def _update_increments(self, spark: SparkSession, merged: DataFrame) -> None:
+        new = increments(merged, SERIES, "date").select(*INCREMENT_COLUMNS, "bucket")
         _overwrite_buckets(new, self.path("increments"))
-
-    def _update_state_totals(self, spark: SparkSession, new: DataFrame, old: DataFrame) -> None:
-        def signed(df: DataFrame, sign: int) -> DataFrame:
-            return df.select(
-                "state",
-                "date",
-                (F.coalesce("cases_new", F.lit(0)) * sign).alias("cases_new"),
-                (F.coalesce("deaths_new", F.lit(0)) * sign).alias("deaths_new"),
-                F.lit(sign).cast("long").alias("counties"),
-            )
-
-        current = _read_or_empty(spark, self.path("state_totals"), STATE_TOTALS)
-        change = signed(new, 1).unionByName(signed(old, -1))
-        totals = (
-            current.unionByName(change)
-            .groupBy("state", "date")
-            .agg(*[F.sum(c).cast("long").alias(c) for c in ["cases_new", "deaths_new", "counties"]])
-            .filter(F.col("counties") > 0)
+        if "state_totals" in self.outputs:
+            self._update_state_totals(spark, new)
+
+    def _update_state_totals(self, spark: SparkSession, new: DataFrame) -> None:
+        sums = [
+            F.sum(F.coalesce("cases_new", F.lit(0))).cast("long").alias("cases_new"),
+            F.sum(F.coalesce("deaths_new", F.lit(0))).cast("long").alias("deaths_new"),
+            F.count("*").alias("counties"),
+        ]
+        _overwrite_buckets(new.groupBy("bucket", "state", "date").agg(*sums), self.path("state_parts"))
+        parts = spark.read.schema(_with_bucket(STATE_TOTALS)).parquet(self.path("state_parts"))
+        totals = parts.groupBy("state", "date").agg(
+            *[F.sum(c).cast("long").alias(c) for c in ["cases_new", "deaths_new", "counties"]]
         )
-        # The totals are one row per state and day; rewrite them whole.
-        totals.checkpoint().write.mode("overwrite").parquet(self.path("state_totals"))
+        totals.write.mode("overwrite").parquet(self.path("state_totals"))
 
     def _replace_monitor(self, spark: SparkSession) -> None:
         from epicurve.plans import jobs
