@@ -58,10 +58,12 @@ def county_population(census: DataFrame, year: int = DEFAULT_YEAR, agegrp: int =
 def with_region(population: DataFrame, divisions: DataFrame) -> DataFrame:
     """Population with the division of its state; states without one drop out.
 
-    ``divisions`` has one row per state (a page-sized lookup), so it is
-    broadcast: the join never shuffles the population side.
+    ``divisions`` has one row per state of one page.  No broadcast is forced:
+    Spark broadcasts it when its measured size is under the broadcast
+    threshold (adaptive execution measures it after its aggregate) and
+    sort-merge joins it otherwise.
     """
-    lookup = F.broadcast(divisions.select("state", F.col("division").alias("region")))
+    lookup = divisions.select("state", F.col("division").alias("region"))
     return population.join(lookup, "state", "inner").select("state", "county_key", "region", "tot_pop")
 
 
@@ -89,7 +91,7 @@ def age_total_check(census: DataFrame) -> DataFrame:
 
 def dimension(census: DataFrame, divisions: DataFrame) -> DataFrame:
     """Every census row with its key, code labels and the division of its state."""
-    lookup = F.broadcast(divisions.select(F.col("state").alias("stname"), F.col("division").alias("region")))
+    lookup = divisions.select(F.col("state").alias("stname"), F.col("division").alias("region"))
     return (
         with_county_key(census)
         .withColumns(

@@ -2,23 +2,20 @@
 
 Plan shape
 ----------
-The feed's valid lines get their join key and are joined to county
-population *before* de-duplication: the key is a function of the county
-name, so a series matches or misses as a whole, and joining first lets one
-shuffle serve everything after it.  All series windows partition by
-``SERIES = (state, county_key, county)``:
-
-* if population is small, Spark broadcasts it and the only shuffle is the
-  window's own (hash of the series columns);
-* if population is large, the sort-merge join hashes both sides by
-  ``(county_key, state)``, which already clusters every series, so the
-  windows add no shuffle at all.
-
-Within a series the rows are sorted once by ``(day, received_at,
-report_id)``; that order serves the de-duplication (last version of a day
-wins), the increments and every ROWS or RANGE frame ordered by ``day``.
-A series is one county's reports, at most one row per calendar day, so no
-window partition grows with the size of the feed.
+The valid feed lines are first reduced to one current line per (county,
+state, date) by a hash aggregate (``current_lines``).  The aggregate
+combines map-side, so exact repeats and revisions collapse before any
+shuffle, and its shuffle is keyed by the day as well as the county: a
+county that sends a third of all lines still spreads over many tasks.
+
+Only then does each line get its join key and meet county population
+(a small aggregate of the census; Spark broadcasts it when its measured
+size allows and sort-merge joins it otherwise).  All series windows
+partition by ``SERIES = (state, county_key, county)`` and order by the
+integer day number, so one sort serves the increments and every ROWS or
+RANGE frame.  A window partition is one county's de-duplicated series,
+at most one row per calendar day, so no partition grows with the volume
+of the feed.
 """
 
 from __future__ import annotations
@@ -29,7 +26,7 @@ from pyspark.sql import functions as F
 from epicurve.functions.dates import day_number
 from epicurve.functions.metrics import per_capita
 from epicurve.functions.text import county_label, report_county_key
-from epicurve.operators.reports import keep_current_in_series
+from epicurve.operators.reports import current_lines
 from epicurve.operators.series import increments
 
 SERIES = ["state", "county_key", "county"]
@@ -72,7 +69,7 @@ def rates(valid: DataFrame, population: DataFrame) -> DataFrame:
     extra population columns (such as ``region``).  NULL counts and
     increments become 0 after the increments are taken.
     """
-    current = keep_current_in_series(matched(valid, population).withColumn(ORDER, day_number("date")), SERIES, ORDER)
+    current = matched(current_lines(valid), population).withColumn(ORDER, day_number("date"))
     inc = increments(current, SERIES, ORDER, MEASURES)
     zeroed = inc.withColumns(
         {c: F.coalesce(F.col(c), F.lit(0).cast("long")) for c in ["cases", "deaths", "cases_new", "deaths_new"]}

@@ -79,8 +79,7 @@ def report_revision_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 def daily_increments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cumulative counts to daily new cases and deaths per (county, state)."""
     series = ["county", "state"]
-    current = rep.keep_current_in_series(_valid(spark, base_dir), series, "date")
-    return increments(current, series, "date").select(
+    return increments(clean_reports(spark, base_dir), series, "date").select(
         "county", "state", "date", "cases", "deaths", "cases_new", "deaths_new"
     )
 
@@ -103,8 +102,12 @@ def negative_increment_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reporting_gap_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Runs of missing days inside each county's series."""
-    keys = _valid(spark, base_dir).select("county", "state", "date")
+    """Runs of missing days inside each county's series.
+
+    The (county, state, date) keys are made distinct by an aggregate first,
+    so repeated lines collapse map-side and the window sees one row per day.
+    """
+    keys = _valid(spark, base_dir).select("county", "state", "date").distinct()
     return gaps(keys, ["county", "state"], "date")
 
 
@@ -447,7 +450,7 @@ def _capacity_rows(spark, base_dir, floor, anchored: bool, lag_days: int = cd.DE
         frame = mon.at_anchor(frame, cd.anchor_date(_valid(spark, base_dir), pop, lag_days), floor)
     else:
         frame = frame.filter(F.col("tot_pop") > floor)
-    regions = F.broadcast(division_lookup(spark, base_dir).select("state", F.col("division").alias("region")))
+    regions = division_lookup(spark, base_dir).select("state", F.col("division").alias("region"))
     frame = frame.join(regions, "state", "left")
     return mon.with_beds(frame, hospital_bed_totals(spark, base_dir))
 
