@@ -24,14 +24,29 @@ def test_county_day_table_runs_without_python(spark, small_dir):
 def test_case_load_windows_share_one_shuffle_of_the_feed(spark, small_dir):
     plan = _plan(jobs.case_load_monitor(spark, small_dir))
     lines = plan.splitlines()
-    # The feed is hashed once, on its series key; every window reuses that shuffle.
-    feed_shuffles = [ln for ln in lines if "Exchange hashpartitioning(state#" in ln and "county#" in ln]
-    assert len(feed_shuffles) == 1
+    # The de-duplicated series are hashed once, on their series key; every window reuses that shuffle.
+    series_shuffles = [
+        ln for ln in lines if "Exchange hashpartitioning(state#" in ln and "county_key#" in ln and "county#" in ln
+    ]
+    assert len(series_shuffles) == 1
     # Python runs only to parse the divisions page (for the table and for the anchor).
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert plan.count("MapInPandas") <= 2
 
 
+def test_feed_lines_collapse_map_side_before_the_series_windows(spark, small_dir):
+    """Repeats and revisions are reduced by a partial aggregate keyed by the day,
+    so a county with a large share of the lines never lands whole in one task."""
+    plan = _plan(jobs.county_day_rates(spark, small_dir))
+    lines = plan.splitlines()
+    day_keyed = [ln for ln in lines if "Exchange hashpartitioning(county#" in ln and "date#" in ln]
+    assert len(day_keyed) == 1
+    window_at = max(i for i, ln in enumerate(lines) if "Window " in ln)
+    dedup_at = lines.index(day_keyed[0])
+    assert dedup_at > window_at  # the printed plan lists the shuffle below (before) the windows
+    assert "partial_max(" in plan
+
+
 def test_feed_scan_reads_only_needed_columns(spark, small_dir):
     plan = _plan(jobs.report_county_key(spark, small_dir))
     assert "ReadSchema: struct<date:string,county:string,state:string>" in plan
