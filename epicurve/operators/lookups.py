@@ -24,13 +24,14 @@ def division_membership(pages: DataFrame) -> DataFrame:
     a division is listed again, its later member list replaces the earlier.
     """
     entries = division_lists(newest_per_kind(pages, DIVISIONS_KIND))
-    firsts = entries.groupBy("division").agg(
+    firsts = entries.groupBy("page_id", "division").agg(
         F.min("pos").alias("first_pos"), F.max_by("states", "pos").alias("states")
     )
+    # Numbered within each page, so the window never gathers more than one page's entries.
+    in_page = Window.partitionBy("page_id").orderBy("first_pos")
     return firsts.select(
         "division",
-        # One page yields a few dozen divisions: one ordered partition is enough.
-        F.dense_rank().over(Window.orderBy("first_pos")).cast("int").alias("pos"),
+        F.dense_rank().over(in_page).cast("int").alias("pos"),
         "states",
     )
 
