@@ -51,7 +51,7 @@ def _rows(pdf: pd.DataFrame) -> list[tuple]:
 
 def run_sql(con: duckdb.DuckDBPyConnection, sql: str) -> pd.DataFrame:
     """Result of ``sql`` with DATE values as ``datetime.date``, as Spark returns them."""
-    return con.execute(sql).to_arrow_table().to_pandas(date_as_object=True)
+    return con.sql(sql).to_arrow_table().to_pandas(date_as_object=True)
 
 
 def _close(a, b, rel: float) -> bool:
