@@ -53,7 +53,7 @@ def quarantine_lines(raw: DataFrame) -> DataFrame:
 
 
 def current_lines(valid: DataFrame) -> DataFrame:
-    """The current line per (county, state, date), as one hash aggregate.
+    """The current line per (county, state, date), as one aggregate.
 
     The greatest struct led by ``(received_at, report_id)`` is the current
     line; the rest of the struct only rides along, since one report_id is one

@@ -3,8 +3,8 @@
 Plan shape
 ----------
 The valid feed lines are first reduced to one current line per (county,
-state, date) by a hash aggregate (``current_lines``).  The aggregate
-combines map-side, so exact repeats and revisions collapse before any
+state, date) by an aggregate (``current_lines``).  The aggregate
+combines map-side (sort-based, as it takes a struct maximum), so exact repeats and revisions collapse before any
 shuffle, and its shuffle is keyed by the day as well as the county: a
 county that sends a third of all lines still spreads over many tasks.
 
