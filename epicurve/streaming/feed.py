@@ -87,8 +87,15 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 
 def _overwrite_buckets(df: DataFrame, path: str) -> None:
+    """Replace the buckets present in ``df``, leaving the others as stored.
+
+    Rows are hashed by bucket first, so each bucket is written by one task as
+    one file: a long-running stream keeps one file per bucket instead of
+    adding tasks x buckets small files with every micro-batch.
+    """
     (
-        df.write.mode("overwrite")
+        df.repartition("bucket")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
         .parquet(path)
