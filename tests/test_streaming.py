@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 
 from pyspark.sql import functions as F
 
@@ -60,3 +61,7 @@ def test_restarted_stream_equals_batch(spark, tmp_path):
     assert sorted(stored_totals.collect()) == sorted(totals.collect())
     king_2 = [r for r in stored_inc.collect() if r["county"] == "King" and str(r["date"]) == "2020-03-02"][0]
     assert king_2["cases_new"] == 2
+    # Each stored bucket is one file, however many micro-batches rewrote it.
+    for table in ("clean", "increments", "state_parts"):
+        for bucket_dir in glob.glob(f"{sink.path(table)}/bucket=*"):
+            assert len(glob.glob(f"{bucket_dir}/*.parquet")) == 1, bucket_dir
