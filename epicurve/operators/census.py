@@ -23,6 +23,7 @@ def census_slice(census: DataFrame, year: int = DEFAULT_YEAR, agegrp: int = DEFA
 
 
 def with_county_key(census: DataFrame) -> DataFrame:
+    """Census rows with the join key of their area."""
     return census.withColumn("county_key", census_county_key("stname", "ctyname"))
 
 

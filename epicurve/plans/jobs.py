@@ -133,22 +133,27 @@ def _census(spark, base_dir):
 
 
 def census_slice(spark: SparkSession, base_dir: str, year: int = 10, agegrp: int = 0) -> DataFrame:
+    """The population rows every job uses: one estimate (default mid-2017) for all ages."""
     return census_ops.census_slice(_census(spark, base_dir), year, agegrp)
 
 
 def census_county_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Join key of each census area, spelled as the feed's county names."""
     return census_ops.area_keys(_census(spark, base_dir))
 
 
 def census_code_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row count and readable labels of each census (year, age) code pair."""
     return census_ops.code_labels(_census(spark, base_dir))
 
 
 def census_age_total_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Census areas and years whose all-ages row disagrees with their age rows."""
     return census_ops.age_total_check(_census(spark, base_dir))
 
 
 def county_population(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Population per (state, county_key); the five boroughs add up to New York City."""
     return census_ops.county_population(_census(spark, base_dir))
 
 
@@ -157,18 +162,22 @@ def _pages(spark, base_dir):
 
 
 def division_membership(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Divisions and their member states from the newest divisions page."""
     return lookups.division_membership(_pages(spark, base_dir))
 
 
 def division_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """State to census division, from the newest divisions page."""
     return lookups.division_lookup(_pages(spark, base_dir))
 
 
 def state_abbrev_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Two-letter state code to state name, from the newest codes page."""
     return lookups.state_abbrev_lookup(_pages(spark, base_dir))
 
 
 def county_population_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """County population with the division of its state; states without one drop out."""
     return census_ops.with_region(county_population(spark, base_dir), division_lookup(spark, base_dir))
 
 
@@ -208,6 +217,7 @@ def large_county_series(spark: SparkSession, base_dir: str, floor: int = 1_000_0
 
 
 def day_over_day_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Relative change of daily new cases and deaths from one report to the next."""
     df = mon.with_changes(_rates(spark, base_dir))
     return df.select(
         "county_label", "date", "cases_new", "cases_new_shifted", "cases_new_delta",
@@ -216,6 +226,7 @@ def day_over_day_change(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rolling_mean_5(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five-report moving averages of new cases and deaths, raw and per 1,000."""
     df = mon.with_rolling_means(_rates(spark, base_dir))
     return df.select(
         "county_label", "date", "cases_new_ma", "cases_new_per1k_ma", "deaths_new_ma", "deaths_new_per1k_ma"
@@ -223,20 +234,24 @@ def rolling_mean_5(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rolling_sum_7_per1k(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seven-report sum of new cases per 1,000: a proxy for people currently ill."""
     return mon.with_sum7_per1k(_rates(spark, base_dir)).select("county_label", "date", "cases_new_per1k_sum7")
 
 
 def rolling_sum_12(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Twelve-report sum of new cases: the stay length behind the free-bed estimate."""
     return mon.with_sum12(_rates(spark, base_dir)).select("county_label", "date", "cases_new_sum12")
 
 
 def rolling_sum_14(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fourteen-report case load, raw and per 1,000."""
     return mon.with_load(_rates(spark, base_dir)).select(
         "county_label", "date", "cases_new_sum14", "cases_new_per1k_sum14"
     )
 
 
 def rolling_change_means(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Day-over-day change of new cases smoothed over 7 and 14 reports."""
     return mon.with_changes(_rates(spark, base_dir)).select(
         "county_label", "date", "cases_new_delta_ma7", "cases_new_delta_ma14"
     )
@@ -404,15 +419,18 @@ def wkly_diff_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10_0
 
 
 def hospital_feature_properties(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One typed row of properties per hospital feature."""
     return hosp.properties(tables.hospital_features(spark, base_dir))
 
 
 def acute_hospitals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hospitals whose beds count as available: general acute care and critical access."""
     props = hospital_feature_properties(spark, base_dir)
     return hosp.acute(props).select("feature_id", "name", "state_abbrev", "county", "type", "beds")
 
 
 def hospital_bed_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Acute and critical-access beds per county and state, keyed to join the case data."""
     acute = hosp.acute(hospital_feature_properties(spark, base_dir))
     return hosp.bed_totals(acute, state_abbrev_lookup(spark, base_dir))
 

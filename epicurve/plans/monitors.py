@@ -83,6 +83,7 @@ def with_sum7_per1k(df: DataFrame) -> DataFrame:
 
 
 def with_sum12(df: DataFrame) -> DataFrame:
+    """12-report sum of new cases, the stay length behind the free-bed estimate."""
     return df.withColumn("cases_new_sum12", rolling_sum("cases_new", 12, _w()))
 
 

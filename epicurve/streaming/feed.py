@@ -76,6 +76,7 @@ def _with_bucket(schema: T.StructType) -> T.StructType:
 
 
 def bucket_of(buckets: int):
+    """Bucket number of a (county, state) series: a stable hash modulo ``buckets``."""
     return F.pmod(F.xxhash64(*[F.col(c) for c in SERIES]), F.lit(buckets)).cast("int")
 
 
