@@ -2,12 +2,14 @@
 
 The county-day table itself is checked against SQL elsewhere; here its
 rows are pulled into pandas and every monitor value is recomputed series by
-series with pandas' own rolling windows.
+series with pandas' own rolling windows.  Each check runs on the sf0.01
+tables and on the small copy with nulls, repeated rows and repeated keys.
 """
 
 from __future__ import annotations
 
 import math
+import os
 
 import pandas as pd
 import pytest
@@ -40,9 +42,17 @@ def _weekly(frame: pd.DataFrame) -> pd.DataFrame:
     return w
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
+
+
 @pytest.fixture(scope="module")
-def base(spark, medium_dir):
-    rates = jobs.county_day_rates(spark, medium_dir).toPandas().sort_values(["county_label", "date"])
+def base(spark, folder):
+    rates = jobs.county_day_rates(spark, folder).toPandas().sort_values(["county_label", "date"])
     g = rates.groupby("county_label")
     rates["sum14"] = g.cases_new.transform(lambda x: x.rolling(14).sum())
     rates["sum12"] = g.cases_new.transform(lambda x: x.rolling(12).sum())
@@ -55,12 +65,12 @@ def _same(a, b):
     return b is not None and not (isinstance(b, float) and math.isnan(b)) and math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
 
 
-def test_case_load_monitor_brute_force(spark, medium_dir, base):
-    regions = jobs.county_population_region(spark, medium_dir).toPandas()[["state", "county_key", "region"]]
+def test_case_load_monitor_brute_force(spark, folder, base):
+    regions = jobs.county_population_region(spark, folder).toPandas()[["state", "county_key", "region"]]
     b = base.merge(regions, on=["state", "county_key"])
     anchor = b.date.max() - pd.Timedelta(days=3)
     want = b[(b.date == anchor) & (b.tot_pop > 100_000)].set_index("county_label")
-    got = jobs.case_load_monitor(spark, medium_dir).toPandas().set_index("County")
+    got = jobs.case_load_monitor(spark, folder).toPandas().set_index("County")
     assert sorted(got.index) == sorted(want.index) and len(got) > 0
     for label, row in got.iterrows():
         w = want.loc[label]
@@ -71,11 +81,11 @@ def test_case_load_monitor_brute_force(spark, medium_dir, base):
             assert _same(None if pd.isna(row[c]) else float(row[c]), None if pd.isna(w[c]) else float(w[c])), (label, c)
 
 
-def test_monitor_backfill_brute_force(spark, medium_dir, base):
-    regions = jobs.county_population_region(spark, medium_dir).toPandas()[["state", "county_key", "region"]]
+def test_monitor_backfill_brute_force(spark, folder, base):
+    regions = jobs.county_population_region(spark, folder).toPandas()[["state", "county_key", "region"]]
     b = base.merge(regions, on=["state", "county_key"])
     want = b[b.tot_pop > 100_000].set_index(["date", "county_label"]).sort_index()
-    got = jobs.monitor_backfill(spark, medium_dir).toPandas().set_index(["anchor", "County"]).sort_index()
+    got = jobs.monitor_backfill(spark, folder).toPandas().set_index(["anchor", "County"]).sort_index()
     assert len(got) == len(want)
     assert list(got.index) == list(want.index)
     for c, wc in [("current_cases", "sum14"), ("wkly_diff", "wkly_diff"), ("last_wk_cases", "last_wk_cases")]:
@@ -83,26 +93,26 @@ def test_monitor_backfill_brute_force(spark, medium_dir, base):
         assert all(_same(None if pd.isna(x) else x, None if pd.isna(y) else y) for x, y in zip(g, w)), c
 
 
-def test_bed_capacity_monitor_brute_force(spark, medium_dir, base):
-    beds = jobs.hospital_bed_totals(spark, medium_dir).toPandas()[["county_key", "state", "beds"]]
+def test_bed_capacity_monitor_brute_force(spark, folder, base):
+    beds = jobs.hospital_bed_totals(spark, folder).toPandas()[["county_key", "state", "beds"]]
     anchor = base.date.max() - pd.Timedelta(days=3)
     snap = base[(base.date == anchor) & (base.tot_pop > 100_000)].merge(beds, on=["county_key", "state"], how="left")
     avail = snap.beds * 0.39
     snap["free_bed_perc"] = (avail - snap.sum12 * 0.2) / avail.where(avail != 0)
     keep = (snap.wkly_diff > -3) & (snap.wkly_diff < 3) & (snap.free_bed_perc > -10)
     want = snap[keep].set_index("county_label")
-    got = jobs.bed_capacity_monitor(spark, medium_dir).toPandas().set_index("county_label")
+    got = jobs.bed_capacity_monitor(spark, folder).toPandas().set_index("county_label")
     assert sorted(got.index) == sorted(want.index)
     for label, row in got.iterrows():
         assert _same(row.free_bed_perc, want.loc[label].free_bed_perc)
         assert _same(float(row.cases_new_sum12), float(want.loc[label].sum12))
 
 
-def test_brush_selection_ranks_points_inside_the_rectangle(spark, medium_dir):
-    assert jobs.dashboard_brush_selection(spark, medium_dir).count() == 0
-    points = jobs.dashboard_points(spark, medium_dir).toPandas()
+def test_brush_selection_ranks_points_inside_the_rectangle(spark, folder):
+    assert jobs.dashboard_brush_selection(spark, folder).count() == 0
+    points = jobs.dashboard_points(spark, folder).toPandas()
     inside = points[points.wkly_diff.between(-0.5, 0.5) & points.cases_new_per1k_sum14.between(0.0, 5.0)]
     want = inside.sort_values(["cases_new_per1k_sum14", "County"], ascending=[False, True]).County.tolist()
-    got = jobs.dashboard_brush_selection(spark, medium_dir, -0.5, 0.5, 0.0, 5.0).toPandas().sort_values("rank")
+    got = jobs.dashboard_brush_selection(spark, folder, -0.5, 0.5, 0.0, 5.0).toPandas().sort_values("rank")
     assert got.County.tolist() == want
     assert got["rank"].tolist() == list(range(1, len(want) + 1))
