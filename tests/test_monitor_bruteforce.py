@@ -108,6 +108,21 @@ def test_bed_capacity_monitor_brute_force(spark, folder, base):
         assert _same(float(row.cases_new_sum12), float(want.loc[label].sum12))
 
 
+def test_capacity_backfill_brute_force(spark, folder, base):
+    """Every date as anchor: the trimmed free-bed rows, one per (anchor, county)."""
+    beds = jobs.hospital_bed_totals(spark, folder).toPandas()[["county_key", "state", "beds"]]
+    rows = base[base.tot_pop > 100_000].merge(beds, on=["county_key", "state"], how="left")
+    avail = rows.beds * 0.39
+    rows["free_bed_perc"] = (avail - rows.sum12 * 0.2) / avail.where(avail != 0)
+    keep = (rows.wkly_diff > -3) & (rows.wkly_diff < 3) & (rows.free_bed_perc > -10)
+    want = rows[keep].set_index(["date", "county_label"]).sort_index()
+    got = jobs.capacity_backfill(spark, folder).toPandas().set_index(["anchor", "county_label"]).sort_index()
+    assert list(got.index) == list(want.index)
+    for c, wc in [("free_bed_perc", "free_bed_perc"), ("cases_new_sum12", "sum12"), ("wkly_diff", "wkly_diff")]:
+        g, w = got[c].astype("float64").to_numpy(), want[wc].astype("float64").to_numpy()
+        assert all(_same(None if pd.isna(x) else x, None if pd.isna(y) else y) for x, y in zip(g, w)), c
+
+
 def test_brush_selection_ranks_points_inside_the_rectangle(spark, folder):
     assert jobs.dashboard_brush_selection(spark, folder).count() == 0
     points = jobs.dashboard_points(spark, folder).toPandas()
