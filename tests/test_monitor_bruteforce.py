@@ -123,6 +123,46 @@ def test_capacity_backfill_brute_force(spark, folder, base):
         assert all(_same(None if pd.isna(x) else x, None if pd.isna(y) else y) for x, y in zip(g, w)), c
 
 
+def test_free_bed_fraction_brute_force(spark, folder, base):
+    """Untrimmed free-bed estimate of every snapshot county (no division needed)."""
+    beds = jobs.hospital_bed_totals(spark, folder).toPandas()[["county_key", "state", "beds"]]
+    anchor = base.date.max() - pd.Timedelta(days=3)
+    snap = base[(base.date == anchor) & (base.tot_pop > 100_000)].merge(beds, on=["county_key", "state"], how="left")
+    avail = snap.beds * 0.39
+    snap["free_bed_perc"] = (avail - snap.sum12 * 0.2) / avail.where(avail != 0)
+    want = snap.set_index("county_label").sort_index()
+    got = jobs.free_bed_fraction(spark, folder).toPandas().set_index("county_label").sort_index()
+    assert list(got.index) == list(want.index)
+    for c, wc in [("free_bed_perc", "free_bed_perc"), ("cases_new_sum12", "sum12"), ("beds", "beds")]:
+        g, w = got[c].astype("float64").to_numpy(), want[wc].astype("float64").to_numpy()
+        assert all(_same(None if pd.isna(x) else x, None if pd.isna(y) else y) for x, y in zip(g, w)), c
+
+
+def test_dashboard_points_and_update_date(spark, folder):
+    monitor = jobs.case_load_monitor(spark, folder).toPandas()
+    keep = (monitor.wkly_diff > -3) & (monitor.wkly_diff < 3) & (monitor.cases_new_per1k_sum14 > 0)
+    want = sorted(monitor[keep].County)
+    got = jobs.dashboard_points(spark, folder).toPandas()
+    assert sorted(got.County) == want
+    rates = jobs.county_day_rates(spark, folder).toPandas()
+    regions = jobs.county_population_region(spark, folder).toPandas()[["state", "county_key"]]
+    dates = rates.merge(regions, on=["state", "county_key"]).date
+    stamp = jobs.dashboard_update_date(spark, folder).collect()
+    assert len(stamp) == 1
+    expected = dates.max() - pd.Timedelta(days=3)
+    assert stamp[0]["anchor_date"] == expected
+    assert stamp[0]["label"] == expected.isoformat()
+
+
+def test_unmatched_hospital_beds_brute_force(spark, folder):
+    beds = jobs.hospital_bed_totals(spark, folder).toPandas()
+    keys = jobs.county_day_rates(spark, folder).toPandas()[["county_key", "state"]].drop_duplicates()
+    merged = beds.merge(keys, on=["county_key", "state"], how="left", indicator=True)
+    want = sorted(map(tuple, merged[merged._merge == "left_only"][["county_key", "state", "state_abbrev"]].values))
+    got = jobs.unmatched_hospital_beds(spark, folder).toPandas()
+    assert sorted(map(tuple, got[["county_key", "state", "state_abbrev"]].values)) == want
+
+
 def test_brush_selection_ranks_points_inside_the_rectangle(spark, folder):
     assert jobs.dashboard_brush_selection(spark, folder).count() == 0
     points = jobs.dashboard_points(spark, folder).toPandas()
