@@ -65,3 +65,30 @@ def test_restarted_stream_equals_batch(spark, tmp_path):
     for table in ("clean", "increments", "state_parts"):
         for bucket_dir in glob.glob(f"{sink.path(table)}/bucket=*"):
             assert len(glob.glob(f"{bucket_dir}/*.parquet")) == 1, bucket_dir
+
+
+def _monitor_rows(df):
+    cols = ["County", "region", "Population", "current_cases", "cases_new_per1k_sum14", "wkly_diff"]
+    return sorted(tuple(r) for r in df.select(*cols).collect())
+
+
+def test_streamed_monitor_restarts_and_ends_as_the_batch_monitor(spark, small_dir, tmp_path):
+    """The feed lands in two deliveries split by arrival time; after each run the
+    streamed monitor equals the batch monitor over the lines landed so far."""
+    from epicurve.plans import jobs
+    from epicurve.sources import tables
+
+    raw = tables.case_reports(spark, small_dir)
+    cut = raw.agg(F.percentile_approx("received_at", 0.5)).first()[0]
+    landing = str(tmp_path / "landing")
+    first = raw.filter(F.col("received_at") <= F.lit(cut))
+    first.write.parquet(f"{landing}/part1")
+
+    got = feed.stream_case_load_monitor(spark, small_dir, feed_folder=f"{landing}/*")
+    want = _monitor_rows(jobs.case_load_monitor_from_lines(spark, small_dir, rep.valid_lines(first)))
+    assert want and _monitor_rows(got) == want
+
+    raw.filter(F.col("received_at") > F.lit(cut)).write.parquet(f"{landing}/part2")
+    got = feed.stream_case_load_monitor(spark, small_dir, feed_folder=f"{landing}/*")
+    want = _monitor_rows(jobs.case_load_monitor(spark, small_dir))
+    assert want and _monitor_rows(got) == want
