@@ -105,3 +105,13 @@ def test_census_dimension(spark, folder):
         a = [None if (isinstance(x, float) and math.isnan(x)) or x is None else x for x in got[c].tolist()]
         b = [None if (isinstance(x, float) and math.isnan(x)) or x is None else x for x in want[c].tolist()]
         assert a == b, c
+
+
+def test_county_population_region(spark, folder):
+    pop = jobs.county_population(spark, folder).toPandas()
+    div = jobs.division_lookup(spark, folder).toPandas().rename(columns={"division": "region"})
+    want = sorted(map(tuple, pop.merge(div, on="state")[["state", "county_key", "region", "tot_pop"]].values))
+    got = jobs.county_population_region(spark, folder).toPandas()
+    assert sorted(map(tuple, got[["state", "county_key", "region", "tot_pop"]].values)) == want
+    # Every state has at most one division, so the join never multiplies counties.
+    assert not got.duplicated(["state", "county_key"]).any()
