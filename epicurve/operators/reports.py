@@ -52,6 +52,58 @@ def quarantine_lines(raw: DataFrame) -> DataFrame:
     )
 
 
+def triage(raw: DataFrame) -> DataFrame:
+    """Both results of validation from one pass over the raw lines.
+
+    One aggregate reduces valid lines to their current line per (county,
+    state, date) and bad lines to one line per report_id (copies share a
+    report_id).  ``_ok`` tells the two apart; :func:`clean_of` and
+    :func:`quarantine_of` read them out.  The aggregate combines map-side,
+    and its output is small next to the feed (one row per county-day plus
+    the bad lines), so a job that needs both results can materialise it
+    once instead of scanning the feed twice.
+    """
+    ok = is_valid_date_text("date")
+    line = F.struct(
+        "received_at", "report_id", fips_code("fips").alias("fips"), "cases", "deaths", F.col("date").alias("raw_date")
+    )
+    keyed = raw.select(
+        ok.alias("_ok"),
+        "county",
+        "state",
+        parse_iso_date("date").alias("_day"),
+        F.when(~ok, F.col("report_id")).alias("_rid"),
+        line.alias("line"),
+    )
+    return keyed.groupBy("_ok", "county", "state", "_day", "_rid").agg(F.max("line").alias("line"))
+
+
+def clean_of(triaged: DataFrame) -> DataFrame:
+    """The clean reports (``CLEAN_COLUMNS``) out of :func:`triage`."""
+    return triaged.filter(F.col("_ok")).select(
+        F.col("line.report_id").alias("report_id"),
+        F.col("_day").alias("date"),
+        "county",
+        "state",
+        F.col("line.fips").alias("fips"),
+        F.col("line.cases").alias("cases"),
+        F.col("line.deaths").alias("deaths"),
+        F.col("line.received_at").alias("received_at"),
+    )
+
+
+def quarantine_of(triaged: DataFrame) -> DataFrame:
+    """The quarantined lines (as :func:`quarantine_lines`) out of :func:`triage`."""
+    return triaged.filter(~F.col("_ok")).select(
+        F.col("line.report_id").alias("report_id"),
+        F.col("line.raw_date").alias("raw_date"),
+        "county",
+        "state",
+        F.col("line.received_at").alias("received_at"),
+        F.lit(BAD_DATE).alias("reason"),
+    )
+
+
 def current_lines(valid: DataFrame) -> DataFrame:
     """The current line per (county, state, date), as one aggregate.
 

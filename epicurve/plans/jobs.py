@@ -52,8 +52,12 @@ def ingest_case_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     county-day lines in a clean table (both replaced on rerun); return the clean table."""
     raw = tables.case_reports(spark, base_dir)
     out = job_dir(spark, "ingest_case_reports", base_dir)
-    sinks.write_table(rep.quarantine_lines(raw).select(*QUARANTINE.fieldNames()), f"{out}/quarantine")
-    sinks.write_table(rep.current_lines(rep.valid_lines(raw)).select(*rep.CLEAN_COLUMNS), f"{out}/clean")
+    # One scan of the feed serves both tables: the triaged lines (one row per
+    # county-day plus the bad lines) are stored once and both tables read them.
+    sinks.write_table(rep.triage(raw), f"{out}/triaged")
+    triaged = spark.read.parquet(f"{out}/triaged")
+    sinks.write_table(rep.quarantine_of(triaged).select(*QUARANTINE.fieldNames()), f"{out}/quarantine")
+    sinks.write_table(rep.clean_of(triaged).select(*rep.CLEAN_COLUMNS), f"{out}/clean")
     return spark.read.schema(CLEAN_REPORTS).parquet(f"{out}/clean")
 
 

@@ -83,3 +83,20 @@ def test_upsert_in_any_batching_equals_ingest(spark, tmp_path):
         upsert_batch(spark.createDataFrame(batch, CASE_REPORTS), store, buckets=4)
     upsert_batch(spark.createDataFrame(late_first[0], CASE_REPORTS), store, buckets=4)
     assert sorted(read_clean_store(spark, store).collect()) == expected
+
+
+def test_one_pass_triage_gives_the_clean_and_quarantined_lines(spark, data_root):
+    """The single aggregate behind the ingest job equals the two separate steps,
+    on the made-up feed and on the odd-rows copy of the feed table."""
+    import os
+
+    feeds = [spark.createDataFrame(LINES + [LINES[5]], CASE_REPORTS)]
+    odd = os.path.join(data_root, "odd", "case_reports.parquet")
+    if os.path.isdir(odd) or os.path.isfile(odd):
+        feeds.append(spark.read.schema(CASE_REPORTS).parquet(odd))
+    for raw in feeds:
+        triaged = rep.triage(raw)
+        clean = rep.current_lines(rep.valid_lines(raw)).select(*rep.CLEAN_COLUMNS)
+        assert sorted(rep.clean_of(triaged).collect()) == sorted(clean.collect())
+        bad = rep.quarantine_lines(raw).select("report_id", "raw_date", "county", "state", "received_at", "reason")
+        assert sorted(rep.quarantine_of(triaged).collect()) == sorted(bad.collect())
