@@ -50,3 +50,14 @@ def test_feed_lines_collapse_map_side_before_the_series_windows(spark, small_dir
 def test_feed_scan_reads_only_needed_columns(spark, small_dir):
     plan = _plan(jobs.report_county_key(spark, small_dir))
     assert "ReadSchema: struct<date:string,county:string,state:string>" in plan
+
+
+def test_triage_reads_the_feed_once_and_combines_map_side(spark, small_dir):
+    """Ingestion gets both the clean and the quarantined lines from one scan."""
+    from epicurve.operators.reports import triage
+    from epicurve.sources import tables
+
+    plan = _plan(triage(tables.case_reports(spark, small_dir)))
+    assert plan.count("case_reports.parquet") == 1
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "partial_max(" in plan
