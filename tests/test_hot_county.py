@@ -92,3 +92,15 @@ def test_hot_county_gap_audit_and_revisions(spark):
     assert len(audit) == 40
     assert set(audit.versions) == {3}
     assert set(audit.cases_change) == {14}
+
+
+def test_a_bad_line_sent_many_times_is_quarantined_once(spark):
+    rows = _feed()
+    # A made-up bad line that makes up most of the feed by itself.
+    bad = report(999_999, "2020-13-45", *HOT, cases=1)
+    rows = rows + [bad] * (2 * len(rows))
+    folder = write_tables(spark, {"case_reports": rows, "census_estimates": _census()})
+    quarantined = jobs.case_reports_quarantine(spark, folder).collect()
+    assert [(r["report_id"], r["raw_date"]) for r in quarantined] == [(999_999, "2020-13-45")]
+    clean = jobs.ingest_case_reports(spark, folder)
+    assert clean.count() == len(_brute_force(_feed()))
