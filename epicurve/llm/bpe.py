@@ -19,13 +19,14 @@ import heapq
 import json
 import re
 import unicodedata
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from epicurve.llm.chunks import PLAIN, WORD_PIECES, Remembered, byte_letters, words
-from epicurve.llm.common import map_batches, slices
+from epicurve.llm.chunks import PLAIN, REMEMBERED, WORD_PIECES, byte_letters, words
+from epicurve.llm.common import kept_by_worker, map_batches, slices
 
 WORD_END = "</w>"
 NONE = -1
@@ -126,6 +127,23 @@ class PairIndex:
         return np.split(symbols[left].astype("<u4"), np.searchsorted(left, ends[:-1]))
 
 
+class Batched:
+    """Encodings by string, filled many at a time."""
+
+    def __init__(self, encode: Callable[[list[str]], list], most: int = REMEMBERED):
+        self.encode, self.most, self.known = encode, most, {}
+
+    def learn(self, texts: list[list[str]]) -> dict:
+        """A dictionary that holds every string of ``texts``."""
+        if len(self.known) > self.most:
+            self.known = {}
+        known = self.known
+        new = list({w for text in texts for w in text if w not in known})
+        if new:
+            known.update(zip(new, self.encode(new), strict=True))
+        return known
+
+
 class Codec:
     """Encode and decode texts with a word-level BPE definition (its JSON text)."""
 
@@ -139,8 +157,8 @@ class Codec:
         vocabulary = parts["model"]["vocab"]
         self.token = {i: t for t, i in vocabulary.items()} | {i: t for t, i in self.special.items()}
         self.index = PairIndex(vocabulary, parts["model"]["merges"])
-        self.pieces = Remembered(self._merge)
-        self.words = Remembered(self._encode)
+        self.pieces = Batched(self._merge)
+        self.words = Batched(self._encode)
 
     def _merge(self, pieces: list[str]) -> list[tuple[bytes, str]]:
         return [(ids.tobytes(), self.decode(ids)) for ids in self.index.encode(pieces)]
@@ -193,13 +211,13 @@ def encode_documents(docs: DataFrame, definition: str, whole: bool = True) -> Da
     """
 
     def make():
-        codec = Codec(definition)
+        codec = kept_by_worker(f"bpe {hash(definition)}", lambda: Codec(definition))
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
             texts = [t or "" for t in batch.column("text").to_pylist()]
             columns: list[list] = [[], [], []]
             kept: list[list] = [[], []]
-            for a, b in slices(texts, 8_000_000):
+            for a, b in slices(texts, 4_000_000):
                 ids, decoded = codec(texts[a:b])
                 columns[0] += [len(i) // 4 for i in ids]
                 columns[1] += [hashlib.sha256(i).hexdigest() for i in ids]

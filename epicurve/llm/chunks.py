@@ -1,10 +1,8 @@
 """Encode texts word by word, looking up each distinct word once.
 
 The tokenizers split a text into pieces before they merge anything, so the ids
-of a text are the ids of its pieces in a row.  Encoding every distinct piece once
-per task gives the library's own ids at a fraction of the cost.  Words with
-characters whose case, composition or class could be read in more than one way
-go through the library's complete encoding instead.
+of a text are the ids of its words in a row.  Encoding every distinct word once
+gives the library's own ids at a fraction of the cost.
 """
 
 from __future__ import annotations
@@ -18,12 +16,12 @@ from collections.abc import Callable
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 NOT_SEPARATORS = re.compile(rf"[^\S{SEPARATORS}]+")
 
-#: Distinct words remembered per task, about 250 bytes each; the memory is emptied when full.
-REMEMBERED = 600_000
+#: Distinct words remembered, about 170 bytes each; the memory is emptied when full.
+REMEMBERED = 800_000
 
 #: Words of ASCII and accented Latin letters (without the dotted capital I).
 PLAIN = re.compile("[\n -~À-įı-ž]+")
-#: How the two tokenizers cut plain words: with and without the blank before a word.
+#: How the two tokenizers cut plain words: without white space, and with the blank before a word.
 WORD_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\s\w]|_)+")
 BYTE_PIECES = re.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"
@@ -45,25 +43,22 @@ def words(text: str) -> list[str]:
     return text.split()
 
 
-class Remembered:
-    """A dictionary from strings to their encodings, filled in batches."""
+class Remembered(dict):
+    """Encodings by string; what is missing is encoded when it is first asked for."""
 
-    def __init__(self, encode: Callable[[list[str]], list], most: int = REMEMBERED):
-        self.encode, self.most, self.known = encode, most, {}
+    def __init__(self, encode: Callable[[str], bytes | None], most: int = REMEMBERED):
+        super().__init__()
+        self.encode, self.most = encode, most
 
-    def learn(self, texts: list[list[str]]) -> dict:
-        """A dictionary that holds every string of ``texts``."""
-        if len(self.known) > self.most:
-            self.known = {}
-        known = self.known
-        new = list({w for text in texts for w in text if w not in known})
-        if new:
-            known.update(zip(new, self.encode(new), strict=True))
-        return known
+    def __missing__(self, text: str) -> bytes | None:
+        if len(self) >= self.most:
+            self.clear()
+        ids = self[text] = self.encode(text)
+        return ids
 
 
 class Library:
-    """The tokenizers library: complete encoding of strings, and merging of single pieces."""
+    """The tokenizers library: complete encoding of a text, and merging of a single piece."""
 
     def __init__(self, definition: str, code: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -75,25 +70,20 @@ class Library:
         self.model = self.tokenizer.model
         self.letters = dict(enumerate(byte_letters()))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array(self.code, e.ids).tobytes() for e in found]
+    def encode(self, text: str) -> bytes:
+        return array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def merge(self, pieces: list[str]) -> list[bytes]:
-        tokens = map(self.model.tokenize, map(self._shown, pieces))
-        return [array(self.code, [t.id for t in piece]).tobytes() for piece in tokens]
+    def merge(self, piece: str) -> bytes:
+        if not (piece.isascii() and piece.isalpha()):
+            piece = piece.encode().decode("latin-1").translate(self.letters)
+        return array(self.code, [t.id for t in self.model.tokenize(piece)]).tobytes()
 
-    def _shown(self, piece: str) -> str:
-        if piece.isascii() and piece.isalpha():
-            return piece
-        return piece.encode().decode("latin-1").translate(self.letters)
-
-
-def encode_plain(texts: list[str], pattern: re.Pattern, pieces: Remembered) -> list[bytes | None]:
-    """Ids of plain words through their pieces; None for the others."""
-    cut = [pattern.findall(t) if PLAIN.fullmatch(t) and "<|" not in t else None for t in texts]
-    known = pieces.learn([c for c in cut if c])
-    return [None if c is None else b"".join([known[p] for p in c]) for c in cut]
+    def encode_word(self, word: str, folded: str, pattern: re.Pattern, pieces: Remembered) -> bytes:
+        """A plain word through the pieces of its folded form.  Others go through the complete
+        encoding, since their case, composition or class could be read in more than one way."""
+        if PLAIN.fullmatch(folded) and "<|" not in word:
+            return b"".join([pieces[p] for p in pattern.findall(folded)])
+        return self.encode(word)
 
 
 class WordEncoder:
@@ -104,17 +94,13 @@ class WordEncoder:
         self.pieces = Remembered(self.library.merge)
         self.words = Remembered(self._encode)
 
-    def _encode(self, new: list[str]) -> list[bytes]:
-        # The dotted capital I has no plain lower case; it is left for the library.
-        folded = [w if "İ" in w else w.lower() for w in new]
-        found = encode_plain(folded, WORD_PIECES, self.pieces)
-        others = iter(self.library.encode([w for w, ids in zip(new, found, strict=True) if ids is None]))
-        return [next(others) if ids is None else ids for ids in found]
+    def _encode(self, word: str) -> bytes:
+        folded = word if "İ" in word else word.lower()  # that letter has no plain lower case
+        return self.library.encode_word(word, folded, WORD_PIECES, self.pieces)
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        split = [words(t) for t in texts]
-        known = self.words.learn(split)
-        return [b"".join([known[w] for w in text]) for text in split]
+        known = self.words
+        return [b"".join([known[w] for w in words(text)]) for text in texts]
 
 
 class ByteEncoder:
@@ -130,19 +116,17 @@ class ByteEncoder:
         self.pieces = Remembered(self.library.merge)
         self.words = Remembered(self._encode)
 
-    def _encode(self, new: list[str]) -> list[bytes | None]:
-        """Ids of these words with a blank before them; None where the context decides."""
-        found = encode_plain([" " + w for w in new], BYTE_PIECES, self.pieces)
-        others = iter(self.library.encode([" " + w for w, ids in zip(new, found, strict=True) if ids is None]))
-        found = [next(others) if ids is None else ids for ids in found]
-        return [None if w[:1].isspace() or not w else ids for w, ids in zip(new, found, strict=True)]
+    def _encode(self, word: str) -> bytes | None:
+        """Ids of the word with a blank before it; None where the context decides."""
+        if not word or word[0].isspace():
+            return None
+        word = " " + word
+        return self.library.encode_word(word, word, BYTE_PIECES, self.pieces)
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        split = [text.split(" ") for text in texts]
-        first = self.library.encode([text.pop(0) for text in split])
-        known = self.words.learn(split)
-        out = []
-        for text, head, rest in zip(texts, first, split, strict=True):
+        out, known = [], self.words
+        for text in texts:
+            first, *rest = text.split(" ")
             found = [known[w] for w in rest]
-            out.append(self.library.encode([text])[0] if None in found else head + b"".join(found))
+            out.append(self.library.encode(text) if None in found else self.library.encode(first) + b"".join(found))
         return out

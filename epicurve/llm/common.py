@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import gc
 import os
+import sys
+import types
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from epicurve.settings import table_path, work_root
 
@@ -59,8 +62,21 @@ def slices(texts: list[str], most: int = SLICE_BYTES) -> Iterator[tuple[int, int
         yield start, len(texts)
 
 
+def kept_by_worker(name: str, make: Callable[[], object]) -> object:
+    """What ``make`` returned when this Python worker first asked for ``name``.
+
+    Workers serve many tasks, but this package's code arrives anew with each one, so a
+    module variable would not last.  Only for caches: a lost worker starts over.
+    """
+    home = sys.modules.setdefault("epicurve_worker_cache", types.ModuleType("epicurve_worker_cache"))
+    if name not in home.__dict__:
+        home.__dict__.clear()  # one job's cache at a time
+        home.__dict__[name] = make()
+    return home.__dict__[name]
+
+
 def map_batches(
-    df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch | None]], schema: str
+    df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch | None]], schema: str | StructType
 ) -> DataFrame:
     """``mapInArrow`` with one prepared function per task.
 
@@ -89,8 +105,8 @@ def attach(rows: DataFrame, classes: DataFrame, key: str, size: str, salt: Colum
     ``size`` names the column of ``classes`` that counts the rows of its key.
     Keys with more rows than an even share of a shuffle partition are at most as
     many as there are partitions, so those few are broadcast.  Their rows then go
-    through the second join under ``salt``, a value that spreads them, and
-    every other row meets its class by its key.
+    through the second join under ``salt``, a value that spreads them, as do
+    rows without a key, and every other row meets its class by its key.
     """
     total = classes.agg(F.sum(size)).first()[0] or 0
     share = max(total // partitions(rows.sparkSession), 1)
@@ -100,7 +116,7 @@ def attach(rows: DataFrame, classes: DataFrame, key: str, size: str, salt: Colum
     )
     cold = classes.select(F.col(key).alias("_cold_key"), F.struct(*values).alias("_cold"))
     marked = rows.join(F.broadcast(hot), F.col(key) == F.col("_hot_key"), "left").withColumn(
-        "_join_key", F.when(F.col("_hot_key").isNotNull(), salt).otherwise(F.col(key))
+        "_join_key", F.when(F.col("_hot_key").isNotNull() | F.col(key).isNull(), salt).otherwise(F.col(key))
     )
     joined = marked.join(cold, F.col("_join_key") == F.col("_cold_key"), "left")
     found = F.when(F.col("_hot_key").isNotNull(), F.col("_hot")).otherwise(F.col("_cold"))

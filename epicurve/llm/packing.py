@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epicurve.llm.chunks import WordEncoder
-from epicurve.llm.common import map_batches, once, slices
+from epicurve.llm.common import kept_by_worker, map_batches, once, slices
 
 SEQUENCE = 4096
 #: Pieces packed together: enough for close fits, few enough for one task.
@@ -74,13 +74,14 @@ def token_pieces(docs: DataFrame, definition: str, end_id: int, size: int = SEQU
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
 
     def make():
-        encoder, end = WordEncoder(definition), np.array([end_id], "<u4").tobytes()
+        encoder = kept_by_worker(f"packing {hash(definition)}", lambda: WordEncoder(definition))
+        end = np.array([end_id], "<u4").tobytes()
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
             texts = [t or "" for t in batch.column("text").to_pylist()]
             keys = batch.column("doc_id").to_pylist()
             rows = []
-            for a, b in slices(texts, 8_000_000):
+            for a, b in slices(texts, 4_000_000):
                 for key, ids in zip(keys[a:b], encoder(texts[a:b]), strict=True):
                     ids += end
                     for i in range(0, len(ids), 4 * size):

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epicurve.llm import bpe, exact_dedup, packing, token_store
-from epicurve.llm.common import documents, tokenizer_file
-from epicurve.settings import job_dir
+from epicurve.llm import bpe, exact_dedup, language, line_dedup, packing, personal_data, quality, set_join, syncmers, token_store
+from epicurve.llm.common import documents, text_or_empty, tokenizer_file
+from epicurve.settings import job_dir, table_path
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -57,3 +57,70 @@ def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
+
+
+def shingle_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.85 on four-word shingles."""
+    return set_join.similar_groups(documents(spark, base_dir), size=4, percent=85)
+
+
+def predicted_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every text; a quarter of the documents is held out from learning."""
+    docs = documents(spark, base_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = language.identify(docs, language.train(docs, ~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def lines_without_boilerplate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every text without the lines that ten or more sources repeat."""
+    found = line_dedup.remove_boilerplate(documents(spark, base_dir))
+    return found.select("doc_id", "removed_lines", "text")
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The quality of every text; a fifth of the documents is held out from learning."""
+    docs = documents(spark, base_dir)
+    labels = spark.read.parquet(table_path(base_dir, "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = quality.train(docs, labels.where(~held_out).select("doc_id", F.col("quality").alias("label")))
+    scored = quality.score(docs, model)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprints of every text and of an edited one, and how alike they are.
+
+    The edited text has its second half replaced by the beginning of the next document.
+    """
+    docs = documents(spark, base_dir).select("doc_id", text_or_empty().alias("text"))
+    docs = syncmers.with_next(docs, "sketch")
+    half = F.floor(F.length("text") / 2).cast("int")
+    edited = F.concat(F.left("text", F.length("text") - half), F.left("next.text", half))
+    docs = docs.select("doc_id", F.length("text").alias("n_chars"), "sketch", F.col("next.sketch").alias("following"), edited.alias("edited"))
+    docs = syncmers.with_sketch(docs, "edited_sketch", "edited")
+    return docs.select(
+        "doc_id",
+        F.col("n_chars").cast("bigint").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        syncmers.as_text("sketch").alias("fingerprint"),
+        syncmers.as_text("edited_sketch").alias("edited_fingerprint"),
+        syncmers.likeness("sketch", "edited_sketch").alias("near_edited"),
+        syncmers.likeness("sketch", "following").alias("near_next"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every text: counts per kind, and all spans as ``kind:start:end``."""
+    docs = documents(spark, base_dir)
+    found = personal_data.find(docs, personal_data.train(docs))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["begin"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *[count(kind) for kind in ("email", "ip", "card", "phone")],
+        F.sha2(written("base"), 256).alias("base_sha256"),
+        written("spans").alias("spans"),
+    )

@@ -39,7 +39,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epicurve.llm.chunks import ByteEncoder
-from epicurve.llm.common import map_batches, partitions, slices, text_or_empty
+from epicurve.llm.common import kept_by_worker, map_batches, partitions, slices, text_or_empty
 
 END = b"\0\0"
 TAIL = "<4Q"
@@ -177,13 +177,13 @@ def write_store(docs: DataFrame, path: str, definition: str, shards: int | None
     ordered = docs.repartitionByRange(shards, "doc_id", tie).sortWithinPartitions("doc_id", tie)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ByteEncoder(definition)
+        encoder = kept_by_worker(f"token_store {hash(definition)}", lambda: ByteEncoder(definition))
         keys: list[int | None] = []
         sizes: list[int] = []
         for batch in batches:
             keys += batch.column("doc_id").to_pylist()
             texts = batch.column("text").to_pylist()
-            for a, b in slices(texts, 8_000_000):
+            for a, b in slices(texts, 4_000_000):
                 ids = encoder(texts[a:b])
                 sizes += [len(i) // 2 + 1 for i in ids]
                 yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], ["ids"])
