@@ -16,8 +16,11 @@ from collections.abc import Callable
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 NOT_SEPARATORS = re.compile(rf"[^\S{SEPARATORS}]+")
 
-#: Distinct words remembered, about 170 bytes each; the memory is emptied when full.
-REMEMBERED = 800_000
+#: Distinct words remembered, about 170 bytes each.
+REMEMBERED = 400_000
+#: Marks the first word of a text, which has no blank before it.  No text can hold this half of a
+#: surrogate pair.
+FIRST = "\ud800"
 
 #: Words of ASCII and accented Latin letters (without the dotted capital I).
 PLAIN = re.compile("[\n -~À-įı-ž]+")
@@ -44,16 +47,21 @@ def words(text: str) -> list[str]:
 
 
 class Remembered(dict):
-    """Encodings by string; what is missing is encoded when it is first asked for."""
+    """Encodings by string; what is missing is encoded when it is first asked for.
+
+    When half of the room is filled, the strings so far become the older half and replace the one
+    before; those asked for again move up, so frequent words are never forgotten.
+    """
 
     def __init__(self, encode: Callable[[str], bytes | None], most: int = REMEMBERED):
         super().__init__()
-        self.encode, self.most = encode, most
+        self.encode, self.most, self.older = encode, most, {}
 
     def __missing__(self, text: str) -> bytes | None:
-        if len(self) >= self.most:
+        if len(self) >= self.most // 2:
+            self.older = self.copy()
             self.clear()
-        ids = self[text] = self.encode(text)
+        ids = self[text] = self.older.get(text) or self.encode(text)
         return ids
 
 
@@ -74,7 +82,10 @@ class Library:
         return array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def merge(self, piece: str) -> bytes:
-        if not (piece.isascii() and piece.isalpha()):
+        word = piece.removeprefix(" ")
+        if word.isascii() and word.isalpha():
+            piece = piece.replace(" ", self.letters[32])
+        else:
             piece = piece.encode().decode("latin-1").translate(self.letters)
         return array(self.code, [t.id for t in self.model.tokenize(piece)]).tobytes()
 
@@ -95,12 +106,14 @@ class WordEncoder:
         self.words = Remembered(self._encode)
 
     def _encode(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha():  # a single piece
+            return self.pieces[word.lower()]
         folded = word if "İ" in word else word.lower()  # that letter has no plain lower case
         return self.library.encode_word(word, folded, WORD_PIECES, self.pieces)
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        known = self.words
-        return [b"".join([known[w] for w in words(text)]) for text in texts]
+        known = self.words.__getitem__
+        return [b"".join(map(known, words(text))) for text in texts]
 
 
 class ByteEncoder:
@@ -118,15 +131,22 @@ class ByteEncoder:
 
     def _encode(self, word: str) -> bytes | None:
         """Ids of the word with a blank before it; None where the context decides."""
+        if word[:1] == FIRST:
+            return self.library.encode(word[1:])
         if not word or word[0].isspace():
             return None
+        if word.isascii() and word.isalpha():  # a single piece
+            return self.library.merge(" " + word)
         word = " " + word
         return self.library.encode_word(word, word, BYTE_PIECES, self.pieces)
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        out, known = [], self.words
+        out, known = [], self.words.__getitem__
         for text in texts:
-            first, *rest = text.split(" ")
-            found = [known[w] for w in rest]
-            out.append(self.library.encode(text) if None in found else self.library.encode(first) + b"".join(found))
+            words = text.split(" ")
+            words[0] = FIRST + words[0]
+            try:
+                out.append(b"".join(map(known, words)))
+            except TypeError:  # one of them is None
+                out.append(self.library.encode(text))
         return out

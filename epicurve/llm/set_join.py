@@ -41,11 +41,13 @@ SLOT_BITS = 23
 BLOCK_BITS = 16
 #: Shingles in more documents than this go to the end of the order.
 FREQUENT = 32
-FRAGMENTS = 8
+#: Where the hash order is cut into eight fragments.
+CUTS = np.array([i << 61 for i in range(1, 8)], np.uint64)
 #: Shingles counted together in one task.
 COUNTED = 8_000_000
-#: Rounds in which classes meet chosen partners before all remaining pairs are compared.
-ROUNDS = 4
+#: Rounds in which classes meet chosen partners before all remaining pairs are compared, and
+#: how many of their first shingles they use for that.
+ROUNDS, OPENING = 2, 4
 
 
 def slot_table(df: DataFrame, slot: str, level: str) -> np.ndarray:
@@ -137,44 +139,49 @@ def first_fragments(docs: DataFrame, size: int, percent: int, levels: np.ndarray
 
 
 def fragments(docs: DataFrame, size: int, chosen: np.ndarray) -> DataFrame:
-    """The sets of the documents whose slot is marked in ``chosen``, cut into fragments of the
-    order: ``class, fragment, shingles``.  A few other documents may slip in."""
+    """The sets of the documents whose slot is marked in ``chosen``: ``class`` and ``parts``, the
+    shingles of each fragment of the order.  A few other documents may slip in."""
 
     def make():
         powers = Powers()
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
             wanted = [i for i, slot in enumerate(batch.column("slot").to_pylist()) if chosen[slot]]
-            names, numbers, parts = [], [], []
+            names, parts = [], []
             texts = batch.column("text").take(pa.array(wanted, pa.int64())).to_pylist()
             for s in each_set(texts, size, powers):
-                cuts = np.searchsorted(s, [(i << 64) // FRAGMENTS for i in range(1, FRAGMENTS)])
-                for number, part in enumerate(np.split(s, cuts)):
-                    if len(part):
-                        names.append(class_id(s))
-                        numbers.append(number)
-                        parts.append(part.view(np.int64))
-            arrays = [pa.array(names, pa.int64()), pa.array(numbers, pa.int32()), pa.array(parts, pa.list_(pa.int64()))]
-            return pa.RecordBatch.from_arrays(arrays, ["class", "fragment", "shingles"])
+                if len(s):
+                    cuts = np.searchsorted(s, CUTS)
+                    names.append(class_id(s))
+                    parts.append(np.split(s.view(np.int64), cuts))
+            arrays = [pa.array(names, pa.int64()), pa.array(parts, pa.list_(pa.list_(pa.int64())))]
+            return pa.RecordBatch.from_arrays(arrays, ["class", "parts"])
 
         return step
 
-    return map_batches(docs.select(slot_of("doc_id").alias("slot"), "text"), make, "class bigint, fragment int, shingles array<bigint>")
+    return map_batches(docs.select(slot_of("doc_id").alias("slot"), "text"), make, "class bigint, parts array<array<bigint>>")
 
 
 def slot_of(column: str):
     return F.xxhash64(column).bitwiseAND((1 << SLOT_BITS) - 1)
 
 
-def linked(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``x, n_x, y, n_y``) whose fragment overlaps add up to enough."""
-    of = lambda side: parts.select(F.col("class").alias(side), "fragment", F.col("shingles").alias(f"of_{side}"))
-    both = pairs.join(of("x"), "x").join(of("y"), ["y", "fragment"])
-    shared = both.select("x", "y", "n_x", "n_y", "fragment", F.size(F.array_intersect("of_x", "of_y")).alias("shared"))
-    # Repeated ids can bring the same fragment twice.
-    counted = shared.groupBy("x", "y", "n_x", "n_y", "fragment").agg(F.max("shared").alias("shared"))
-    total = counted.groupBy("x", "y", "n_x", "n_y").agg(F.sum("shared").alias("shared"))
-    return total.where(F.expr(f"100 * shared >= {percent} * (n_x + n_y - shared)")).select("x", "y")
+def linked(docs: DataFrame, size: int, percent: int, pairs: DataFrame, names: DataFrame) -> DataFrame:
+    """The pairs (``x, n_x, y, n_y``) whose fragment overlaps add up to enough, as ``x, y``.
+
+    ``names`` has a ``doc_id`` for each ``class``; only those documents are read out again.
+    """
+    pairs = once(pairs)
+    if pairs.isEmpty():
+        return pairs.select("x", "y")
+    involved = pairs.select(F.explode(F.array("x", "y")).alias("class")).distinct().join(names, "class")
+    marked = slot_table(involved.select(slot_of("doc_id").alias("slot"), F.lit(1).alias("one")), "slot", "one")
+    parts = fragments(docs, size, marked)
+    of = lambda side: parts.select(F.col("class").alias(side), F.col("parts").alias(f"of_{side}"))
+    both = pairs.join(of("x"), "x").join(of("y"), "y")
+    overlaps = F.zip_with("of_x", "of_y", lambda a, b: F.size(F.array_intersect(a, b)))
+    total = both.select("x", "y", "n_x", "n_y", F.aggregate(overlaps, F.lit(0), lambda a, b: a + b).alias("shared"))
+    return once(total.where(F.expr(f"100 * shared >= {percent} * (n_x + n_y - shared)")).select("x", "y").distinct())
 
 
 def similar_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -184,48 +191,80 @@ def similar_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """
     sets = once(first_fragments(docs, size, percent, frequency_levels(docs, size)))
     keyed = sets.where("class is not null")
-    tokens = keyed.select(F.explode("prefix").alias("token"), "class", "n")
-    met = tokens.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
-    # One row for each class that meets another one, per shared shingle of the first fragment.
-    meeting = once(tokens.join(met.select("token"), "token").distinct())
-    involved = meeting.select("class").distinct()
-    chosen = keyed.groupBy("class").agg(F.min("doc_id").alias("doc_id")).join(involved, "class")
-    marked = slot_table(chosen.select(slot_of("doc_id").alias("slot"), F.lit(1).alias("one")), "slot", "one")
-    parts = once(fragments(docs, size, marked))
-
-    prefix = f"(n_{{0}} - ({percent} * n_{{0}} + 99) div 100 + 1)"
-    rest = "greatest(" + ", ".join(f"n_{s} - {prefix.format(s)}" for s in "xy") + ")"
+    names = keyed.groupBy("class").agg(F.min("doc_id").alias("doc_id"))
     near = f"100 * least(n_x, n_y) >= {percent} * greatest(n_x, n_y)"
+
+    # Near copies mostly share even their very first shingles: link them to a partner there.
+    openings = keyed.select(F.explode(F.slice("prefix", 1, OPENING)).alias("token"), "class", "n")
+    met = openings.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
+    meeting = once(openings.join(met.select("token"), "token").distinct().withColumn("label", F.col("class")))
     links = None
-    labels = involved.select("class", F.col("class").alias("label"))
     for turn in range(ROUNDS):
-        rows = meeting.join(labels, "class")
         order = F.xxhash64("label", F.lit(turn))
-        partner = rows.groupBy("token").agg(F.min_by(F.struct("class", "n", "label"), order).alias("to"))
-        offers = rows.join(partner, "token").where("label <> to.label")
-        offers = offers.select(F.col("class").alias("x"), F.col("n").alias("n_x"), F.col("to.class").alias("y"), F.col("to.n").alias("n_y"))
-        best = offers.where(near).groupBy("x", "n_x", "y", "n_y").count().groupBy("x", "n_x").agg(F.max_by(F.struct("y", "n_y"), "count").alias("to"))
-        new = once(linked(best.select("x", "n_x", "to.*"), parts, percent))
+        partner = meeting.groupBy("token").agg(F.min_by(F.struct("class", "n", "label"), order).alias("to"))
+        offers = meeting.join(partner, "token").where("label <> to.label").select(
+            F.col("class").alias("x"), F.col("n").alias("n_x"), F.col("to.class").alias("y"), F.col("to.n").alias("n_y")
+        )
+        counted = offers.where(near).groupBy("x", "n_x", "y", "n_y").count()
+        best = counted.groupBy("x", "n_x").agg(F.max_by(F.struct("y", "n_y", "count"), F.struct("count", "y")).alias("to"))
+        likely = best.where((F.col("to.count") > 1) | (F.col("n_x") < 2 * OPENING))
+        new = linked(docs, size, percent, likely.select("x", "n_x", "to.y", "to.n_y"), names)
         if new.isEmpty():
             break
         links = new if links is None else links.union(new)
-        labels = relabel(involved, links)
-    rest_pairs = across(meeting.join(labels, "class")).where(near)
-    shared = rest_pairs.groupBy("x", "n_x", "y", "n_y").count()
-    possible = shared.where(F.expr(f"100 * (count + {rest}) >= {percent} * (n_x + n_y - (count + {rest}))"))
-    new = once(linked(possible.drop("count"), parts, percent))
-    links = new if links is None else links.union(new)
-    labels = relabel(involved, links)
-
-    found = keyed.groupBy("class").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).join(labels, "class", "left")
-    found = found.withColumn("label", F.coalesce("label", "class"))
+        labels = components(links)
+        meeting = once(labelled(meeting.drop("label"), labels))
+
+    # Whatever is left lies across the groups found so far: compare all that meet in a prefix.
+    rows = keyed.select("class", "n", "prefix")
+    rows = rows.withColumn("label", F.col("class")) if links is None else labelled(rows, labels)
+    rows = once(rows)
+    tokens = rows.select(F.explode("prefix").alias("token"), "label")
+    mixed = tokens.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
+    mixed = once(mixed.select("token"))
+    marked = slot_table(mixed.select(F.col("token").bitwiseAND((1 << SLOT_BITS) - 1).alias("slot"), F.lit(1).alias("one")), "slot", "one")
+    counted = across(marked_tokens(rows, marked).join(mixed, "token").distinct()).where(near).groupBy("x", "n_x", "y", "n_y").count()
+    prefix = f"(n_{{0}} - ({percent} * n_{{0}} + 99) div 100 + 1)"
+    most = "(count + greatest(" + ", ".join(f"n_{s} - {prefix.format(s)}" for s in "xy") + "))"
+    possible = counted.where(F.expr(f"100 * {most} >= {percent} * (n_x + n_y - {most})")).drop("count")
+    new = linked(docs, size, percent, possible, names)
+    if not new.isEmpty():
+        links = new if links is None else links.union(new)
+        labels = components(links)
+
+    found = keyed.groupBy("class").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    found = found.withColumn("label", F.col("class")) if links is None else labelled(found, labels)
+    found = once(found)
     groups = once(found.groupBy("label").agg(F.min("first").alias("component_id"), F.count("*").alias("members")))
-    spread = F.col("class")
-    by_class = attach(found.select("class", "label", "copies"), groups, "label", "members", spread)
-    out = attach(sets.select("doc_id", F.col("n").alias("n_shingles"), "class"), by_class.select("class", "component_id", "copies"), "class", "copies", F.xxhash64("doc_id"))
+    by_class = attach(found.select("class", "label", "copies"), groups, "label", "members", F.col("class"))
+    by_class = once(by_class.select("class", "component_id", "copies"))
+    out = attach(sets.select("doc_id", F.col("n").alias("n_shingles"), "class"), by_class, "class", "copies", F.xxhash64("doc_id"))
     return out.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add the ``label`` of each ``class``: its own name while nothing links to it."""
+    found = labels.withColumnRenamed("node", "class")
+    return rows.join(found, "class", "left").withColumn("label", F.coalesce("label", "class"))
+
+
+def marked_tokens(rows: DataFrame, marked: np.ndarray) -> DataFrame:
+    """The tokens of each prefix whose slot is marked: ``token, class, n, label``."""
+
+    def make():
+        def step(batch: pa.RecordBatch) -> pa.RecordBatch:
+            prefix = batch.column("prefix")
+            tokens = prefix.flatten().to_numpy()
+            owner = np.repeat(np.arange(batch.num_rows), prefix.value_lengths().to_numpy())
+            keep = marked[tokens & ((1 << SLOT_BITS) - 1)] > 0
+            others = [batch.column(c).take(pa.array(owner[keep])) for c in ("class", "n", "label")]
+            return pa.RecordBatch.from_arrays([pa.array(tokens[keep]), *others], ["token", "class", "n", "label"])
+
+        return step
+
+    return map_batches(rows, make, "token bigint, class bigint, n bigint, label bigint")
+
+
 def first_of_each_group(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The rows of ``docs`` without those that link to another document with a smaller id.
 
@@ -240,11 +279,6 @@ def first_of_each_group(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return keyed.join(staying, "_key", "left_semi").dropDuplicates(["_key", "_text"]).select(docs.columns)
 
 
-def relabel(involved: DataFrame, links: DataFrame) -> DataFrame:
-    found = components(links).withColumnRenamed("node", "class")
-    return once(involved.join(found, "class", "left").select("class", F.coalesce("label", "class").alias("label")))
-
-
 def across(rows: DataFrame) -> DataFrame:
     """All pairs of classes that share a token and have different labels, once per token.
 
