@@ -130,7 +130,7 @@ class PairIndex:
 class Batched:
     """Encodings by string, filled many at a time."""
 
-    def __init__(self, encode: Callable[[list[str]], list], most: int = REMEMBERED):
+    def __init__(self, encode: Callable[[list[str]], list], most: int = REMEMBERED // 2):
         self.encode, self.most, self.known = encode, most, {}
 
     def learn(self, texts: list[list[str]]) -> dict:

@@ -126,8 +126,8 @@ class ByteEncoder:
 
     def __init__(self, definition: str, code: str = "H"):
         self.library = Library(definition, code)
-        self.pieces = Remembered(self.library.merge)
-        self.words = Remembered(self._encode)
+        self.pieces = Remembered(self.library.merge, REMEMBERED // 4)
+        self.words = Remembered(self._encode, REMEMBERED * 3 // 2)
 
     def _encode(self, word: str) -> bytes | None:
         """Ids of the word with a blank before it; None where the context decides."""
@@ -135,8 +135,10 @@ class ByteEncoder:
             return self.library.encode(word[1:])
         if not word or word[0].isspace():
             return None
-        if word.isascii() and word.isalpha():  # a single piece
+        if word.isalpha():  # a single piece
             return self.library.merge(" " + word)
+        if word[-1] in ",." and word[:-1].isalpha():  # two pieces
+            return self.words[word[:-1]] + self.pieces[word[-1]]
         word = " " + word
         return self.library.encode_word(word, word, BYTE_PIECES, self.pieces)
 

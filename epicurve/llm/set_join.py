@@ -46,7 +46,7 @@ CUTS = np.array([i << 61 for i in range(1, 8)], np.uint64)
 #: Shingles counted together in one task.
 COUNTED = 8_000_000
 #: Rounds in which classes meet chosen partners before all remaining pairs are compared, and
-#: how many of their first shingles they use for that.
+#: how many of their shingles they use for that.
 ROUNDS, OPENING = 2, 4
 
 
@@ -118,24 +118,29 @@ def class_id(shingles: np.ndarray) -> int:
 
 
 def first_fragments(docs: DataFrame, size: int, percent: int, levels: np.ndarray) -> DataFrame:
-    """``doc_id, n`` (shingles), ``class`` and ``prefix`` of every document."""
+    """``doc_id, n`` (shingles), ``class``, ``prefix`` and ``opening`` of every document.
+
+    The opening holds the smallest hashes whatever their frequency: near copies of a much
+    copied text share those, while their prefixes begin with what was edited.
+    """
 
     def make():
         powers = Powers()
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            count, names, firsts = [], [], []
+            count, names, firsts, openings = [], [], [], []
             for s in each_set(batch.column("text").to_pylist(), size, powers):
                 count.append(len(s))
                 names.append(class_id(s) if len(s) else None)
+                openings.append(s[:OPENING].view(np.int64))
                 level = levels[(s & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64)]
                 firsts.append(s[np.argsort(level, kind="stable")[: prefix_length(len(s), percent)]].view(np.int64) if len(s) else None)
-            arrays = [batch.column("doc_id"), pa.array(count, pa.int64()), pa.array(names, pa.int64()), pa.array(firsts, pa.list_(pa.int64()))]
-            return pa.RecordBatch.from_arrays(arrays, ["doc_id", "n", "class", "prefix"])
+            arrays = [batch.column("doc_id"), pa.array(count, pa.int64()), pa.array(names, pa.int64()), *[pa.array(x, pa.list_(pa.int64())) for x in (firsts, openings)]]
+            return pa.RecordBatch.from_arrays(arrays, ["doc_id", "n", "class", "prefix", "opening"])
 
         return step
 
-    return map_batches(docs.select("doc_id", "text"), make, "doc_id bigint, n bigint, class bigint, prefix array<bigint>")
+    return map_batches(docs.select("doc_id", "text"), make, "doc_id bigint, n bigint, class bigint, prefix array<bigint>, opening array<bigint>")
 
 
 def fragments(docs: DataFrame, size: int, chosen: np.ndarray) -> DataFrame:
@@ -194,8 +199,8 @@ def similar_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
     names = keyed.groupBy("class").agg(F.min("doc_id").alias("doc_id"))
     near = f"100 * least(n_x, n_y) >= {percent} * greatest(n_x, n_y)"
 
-    # Near copies mostly share even their very first shingles: link them to a partner there.
-    openings = keyed.select(F.explode(F.slice("prefix", 1, OPENING)).alias("token"), "class", "n")
+    # Near copies mostly share even the smallest hashes: link them to a partner there.
+    openings = keyed.select(F.explode("opening").alias("token"), "class", "n")
     met = openings.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
     meeting = once(openings.join(met.select("token"), "token").distinct().withColumn("label", F.col("class")))
     links = None
@@ -223,7 +228,7 @@ def similar_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
     mixed = tokens.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
     mixed = once(mixed.select("token"))
     marked = slot_table(mixed.select(F.col("token").bitwiseAND((1 << SLOT_BITS) - 1).alias("slot"), F.lit(1).alias("one")), "slot", "one")
-    counted = across(marked_tokens(rows, marked).join(mixed, "token").distinct()).where(near).groupBy("x", "n_x", "y", "n_y").count()
+    counted = across(marked_tokens(rows, marked).join(mixed, "token").distinct(), percent).where(near).groupBy("x", "n_x", "y", "n_y").count()
     prefix = f"(n_{{0}} - ({percent} * n_{{0}} + 99) div 100 + 1)"
     most = "(count + greatest(" + ", ".join(f"n_{s} - {prefix.format(s)}" for s in "xy") + "))"
     possible = counted.where(F.expr(f"100 * {most} >= {percent} * (n_x + n_y - {most})")).drop("count")
@@ -249,20 +254,29 @@ def labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def marked_tokens(rows: DataFrame, marked: np.ndarray) -> DataFrame:
-    """The tokens of each prefix whose slot is marked: ``token, class, n, label``."""
+    """The tokens of each prefix whose slot is marked, with ``class, n`` and ``label``.
+
+    ``rest`` is the number of shingles from the token on, ``before`` that of marked ones before it.
+    """
+    names = ["token", "class", "n", "label", "before", "rest"]
 
     def make():
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
             prefix = batch.column("prefix")
-            tokens = prefix.flatten().to_numpy()
-            owner = np.repeat(np.arange(batch.num_rows), prefix.value_lengths().to_numpy())
+            tokens, sizes = prefix.flatten().to_numpy(), prefix.value_lengths().to_numpy()
+            owner = np.repeat(np.arange(batch.num_rows), sizes)
+            starts = np.cumsum(sizes) - sizes
             keep = marked[tokens & ((1 << SLOT_BITS) - 1)] > 0
+            seen = np.append(0, np.cumsum(keep))
+            before = seen[:-1] - seen[starts][owner]
+            rest = batch.column("n").to_numpy()[owner] - (np.arange(len(tokens)) - starts[owner])
             others = [batch.column(c).take(pa.array(owner[keep])) for c in ("class", "n", "label")]
-            return pa.RecordBatch.from_arrays([pa.array(tokens[keep]), *others], ["token", "class", "n", "label"])
+            own = [pa.array(x[keep]) for x in (before, rest)]
+            return pa.RecordBatch.from_arrays([pa.array(tokens[keep]), *others, *own], names)
 
         return step
 
-    return map_batches(rows, make, "token bigint, class bigint, n bigint, label bigint")
+    return map_batches(rows, make, ", ".join(f"{n} bigint" for n in names))
 
 
 def first_of_each_group(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -279,17 +293,23 @@ def first_of_each_group(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return keyed.join(staying, "_key", "left_semi").dropDuplicates(["_key", "_text"]).select(docs.columns)
 
 
-def across(rows: DataFrame) -> DataFrame:
-    """All pairs of classes that share a token and have different labels, once per token.
+def across(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs of classes with different labels that share a token and could be linked, once per token.
 
     The most frequent label of a token only meets the others, so a group that has
-    already been linked costs nothing.
+    already been linked costs nothing.  Two classes can share at most what both have met before
+    the token and what both have from it on; pairs for which that is too little are left out.
     """
     counted = rows.groupBy("token", "label").count()
     main = counted.groupBy("token").agg(F.max_by("label", "count").alias("main"), F.count("*").alias("labels"))
     mixed = rows.join(main.where("labels > 1").drop("labels"), "token")
-    x = mixed.where("label <> main").select("token", F.col("class").alias("x"), F.col("n").alias("n_x"), F.col("label").alias("of_x"))
-    y = mixed.select("token", F.col("class").alias("y"), F.col("n").alias("n_y"), F.col("label").alias("of_y"), "main")
-    pairs = x.join(y, "token").where("of_x <> of_y and (of_y = main or x < y)")
-    ordered = pairs.select(*[F.when(F.col("x") < F.col("y"), F.col(a)).otherwise(F.col(b)).alias(a) for a, b in (("x", "y"), ("n_x", "n_y"), ("y", "x"), ("n_y", "n_x"))])
-    return ordered
+    of = lambda side: [F.col(c).alias(f"{c}_{side}") for c in ("n", "label", "before", "rest")]
+    x = mixed.where("label <> main").select("token", F.col("class").alias("x"), *of("x"))
+    y = mixed.select("token", "main", F.col("class").alias("y"), *of("y"))
+    most = "(least(before_x, before_y) + least(rest_x, rest_y))"
+    apart = F.expr("label_x <> label_y and (label_y = main or x < y)")
+    enough = F.expr(f"100 * {most} >= {percent} * (n_x + n_y - {most})")
+    pairs = x.join(y, "token").where(apart & enough)
+    first = F.col("x") < F.col("y")
+    turned = [("x", "y"), ("n_x", "n_y"), ("y", "x"), ("n_y", "n_x")]
+    return pairs.select(*[F.when(first, F.col(a)).otherwise(F.col(b)).alias(a) for a, b in turned])
