@@ -163,8 +163,9 @@ class Judge:
 def train(docs: DataFrame) -> Judge:
     """Fit trees and thresholds on made values in places of about ``CONTEXTS`` texts."""
     texts = docs.where(F.length("text") > 0).select("doc_id", F.left("text", F.lit(CONTEXT_LENGTH)).alias("text"))
-    # A bounded number of openings; the order makes the choice repeatable.
-    places = [r.text for r in texts.orderBy(F.xxhash64("doc_id", "text")).limit(CONTEXTS).collect()] or [""]
+    every = max(1, texts.count() // CONTEXTS)
+    some = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).orderBy("doc_id", "text")
+    places = [r.text for r in some.select("text").collect()] or [""]
     r, rows, truth = random.Random(5), [], []
     for i in range(4 * CONTEXTS):
         kind, true = r.choice(KINDS[1:]), r.random() < 0.5
