@@ -21,11 +21,14 @@ from epicurve.executors import ship_with_tasks
 
 
 def apply_scalar(df: DataFrame, col: str, fn: Callable, return_type: T.DataType, out: str | None = None) -> DataFrame:
-    """Adds ``out`` = ``fn(value)`` for each value of ``col`` (NULL stays NULL)."""
+    """Adds ``out`` = ``fn(value)`` for each value of ``col`` (NULL stays NULL).
 
-    @F.pandas_udf(return_type)
-    def run(s: pd.Series) -> pd.Series:
-        return s.map(lambda v: None if v is None or (isinstance(v, float) and pd.isna(v)) else fn(v))
+    Values arrive as plain Python values, so a whole number is exact even if others are NULL.
+    """
+
+    @F.udf(return_type, useArrow=True)
+    def run(value):
+        return None if value is None else fn(value)
 
     return df.withColumn(out or col, run(F.col(col)))
 

@@ -125,7 +125,9 @@ def with_beds(df: DataFrame, beds: DataFrame) -> DataFrame:
     Bed totals are one row per county and code; their size follows the
     hospital list, so the join strategy is left to Spark's size checks.
     """
-    joined = df.join(beds.select("county_key", "state", "state_abbrev", "beds"), ["county_key", "state"], "left")
+    # A state can have two codes (an outdated one too); its counties still count once.
+    per_county = beds.groupBy("county_key", "state").agg(F.min("state_abbrev").alias("state_abbrev"), F.sum("beds").alias("beds"))
+    joined = df.join(per_county, ["county_key", "state"], "left")
     return joined.withColumn("free_bed_perc", free_bed_fraction("beds", "cases_new_sum12"))
 
 

@@ -46,10 +46,18 @@ class Element:
 
     def iter(self) -> Iterator["Element"]:
         """Descendant elements in document order (not including self)."""
-        for child in self.children:
-            if isinstance(child, Element):
-                yield child
-                yield from child.iter()
+        for node in self.walk():
+            if isinstance(node, Element):
+                yield node
+
+    def walk(self) -> Iterator["Element | str"]:
+        """Everything below the element in document order; pages may be nested to any depth."""
+        waiting = self.children[::-1]
+        while waiting:
+            node = waiting.pop()
+            yield node
+            if isinstance(node, Element):
+                waiting.extend(reversed(node.children))
 
     def find(self, tag: str) -> "Element | None":
         return next((e for e in self.iter() if e.tag == tag), None)
@@ -60,10 +68,12 @@ class Element:
     @property
     def string(self) -> str | None:
         """Text of an element with exactly one child, looking through a lone tag."""
-        if len(self.children) != 1:
-            return None
-        only = self.children[0]
-        return only if isinstance(only, str) else only.string
+        node = self
+        while isinstance(node, Element):
+            if len(node.children) != 1:
+                return None
+            node = node.children[0]
+        return node
 
     @property
     def plain_text(self) -> str | None:
@@ -75,10 +85,7 @@ class Element:
     @property
     def text(self) -> str:
         """All text below the element, concatenated."""
-        parts = []
-        for child in self.children:
-            parts.append(child if isinstance(child, str) else child.text)
-        return "".join(parts)
+        return "".join([node for node in self.walk() if isinstance(node, str)])
 
 
 class _TreeBuilder(HTMLParser):
@@ -243,7 +250,7 @@ def select_elements(pages: DataFrame, predicate: Callable[[Element], bool]) -> D
 
     Columns: page_id, pos (1-based, document order among matches), tag, the
     element's full text and its attributes.  The predicate is any Python
-    function of an :class:`Element`; it runs on the executors.
+    function of an :class:`Element`; it runs on the executors, and its errors fail the job.
     """
 
     def run(batches):
@@ -254,11 +261,7 @@ def select_elements(pages: DataFrame, predicate: Callable[[Element], bool]) -> D
                     continue
                 pos = 0
                 for el in parse(html).iter():
-                    try:
-                        hit = bool(predicate(el))
-                    except (IndexError, KeyError, TypeError, AttributeError):
-                        hit = False
-                    if hit:
+                    if predicate(el):
                         pos += 1
                         rows.append((page_id, pos, el.tag, el.text, el.attrs))
             yield pd.DataFrame(rows, columns=ELEMENT_ROWS.fieldNames())

@@ -11,39 +11,38 @@ line and corrects everything derived from its series.
 
 Stored tables
 -------------
-``clean``        the current line per (county, state, date), partitioned by
-                 ``bucket`` = hash of (county, state) modulo ``buckets``.
-                 A batch rewrites only the buckets it touches (dynamic
-                 partition overwrite), and a bucket holds whole series.
-``increments``   daily increments, same buckets; recomputed for the touched
-                 buckets from their merged series.
-``state_parts``  new cases and deaths per (bucket, state, date), same
-                 buckets; recomputed for the touched buckets only.
-``state_totals`` new cases and deaths per (state, date): the sum of the parts
-                 over buckets, rewritten whole (it is at most buckets x
-                 states x days rows, whatever the size of the feed).
-
-Every table a batch writes is a function of the merged series of the
-touched buckets, never an update of its own previous content, so a batch
-that fails half-way and is replayed writes the same rows again.
-``monitor``      the case-load monitor, replaced as a whole on each update
-                 (its anchor moves with the newest date, so every row can
-                 change).
+``clean``        the current line per (county, state, date), in buckets by hash of
+                 (county, state), so a bucket holds whole series.
+``increments``   daily increments, same buckets.
+``state_parts``  new cases and deaths per (bucket, state, date), same buckets.
+``state_totals`` new cases and deaths per (state, date): the sum of the parts over
+                 buckets (at most states x days rows, whatever the size of the feed).
+``monitor``      the case-load monitor, replaced as a whole on each update (its
+                 anchor moves with the newest date, so every row can change).
+
+Versions
+--------
+A batch never changes stored files.  It writes the buckets it touches to new folders, one
+version per batch, and then appends one small file to the ``current`` table, which
+says where each bucket lies.  That file appears in one step, so readers see all of
+a batch or nothing, and a stop at any point leaves the state before it; the replayed batch
+writes the same version again.  ``current`` also holds the number of buckets.  When a
+run asks for another number, its first batch deals all series out anew.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from epicurve.operators import reports as rep
 from epicurve.operators.series import increments
 from epicurve.schemas import CASE_REPORTS, CLEAN_REPORTS
-from epicurve.settings import job_dir
+from epicurve.settings import job_dir, table_path
 
 DEFAULT_BUCKETS = 64
 SERIES = ["county", "state"]
@@ -71,8 +70,26 @@ STATE_TOTALS = T.StructType(
 )
 
 
-def _with_bucket(schema: T.StructType) -> T.StructType:
-    return T.StructType(schema.fields + [T.StructField("bucket", T.IntegerType())])
+MONITOR = T.StructType(
+    [
+        T.StructField("County", T.StringType()),
+        T.StructField("region", T.StringType()),
+        T.StructField("Population", T.LongType()),
+        T.StructField("current_cases", T.LongType()),
+        T.StructField("cases_new_per1k_sum14", T.DoubleType()),
+        T.StructField("wkly_diff", T.DoubleType()),
+    ]
+)
+TABLES = {
+    "clean": CLEAN_REPORTS,
+    "increments": INCREMENTS,
+    "state_parts": STATE_TOTALS,
+    "state_totals": STATE_TOTALS,
+    "monitor": MONITOR,
+}
+
+#: Where each bucket of each table lies: the version that wrote it last.
+CURRENT = "version bigint, name string, bucket int, buckets int"
 
 
 def bucket_of(buckets: int):
@@ -80,27 +97,46 @@ def bucket_of(buckets: int):
     return F.pmod(F.xxhash64(*[F.col(c) for c in SERIES]), F.lit(buckets)).cast("int")
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
+class Versions:
+    """Tables in buckets under one folder, each bucket in the version that wrote it last."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder.rstrip("/")
+        spark.createDataFrame([], CURRENT).write.mode("ignore").parquet(f"{self.folder}/current")
+        every = spark.read.schema(CURRENT).parquet(f"{self.folder}/current")
+        last = every.agg(F.max("version").alias("version"), F.max_by("buckets", "version").alias("buckets")).first()
+        self.version, self.buckets = last.version or 0, last.buckets
+        # At most one row per table and bucket.
+        own = every.where(F.col("buckets") == F.lit(self.buckets)).groupBy("name", "bucket").agg(F.max("version").alias("version"))
+        self.places: dict[str, dict[int, list[int]]] = {}
+        for row in own.collect():
+            self.places.setdefault(row.name, {}).setdefault(row.version, []).append(row.bucket)
+
+    def read(self, name: str, schema: T.StructType, only: Sequence[int] | None = None) -> DataFrame:
+        """A table as of now, or some of its buckets; only their files are scanned."""
+        parts = []
+        for version, buckets in self.places.get(name, {}).items():
+            wanted = [b for b in buckets if only is None or b in only]
+            if wanted:
+                stored = self.spark.read.schema(_with_bucket(schema)).parquet(self.path(name, version))
+                parts.append(stored.where(F.col("bucket").isin(wanted)).select(*schema.fieldNames()))
+        return reduce(DataFrame.union, parts) if parts else self.spark.createDataFrame([], schema)
+
+    def path(self, name: str, version: int) -> str:
+        return f"{self.folder}/{name}/version={version}"
+
+    def write(self, df: DataFrame, name: str) -> None:
+        """Write buckets of the next version.  Large buckets are split over several tasks."""
+        df.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(self.path(name, self.version + 1))
+
+    def switch(self, buckets: int, written: dict[str, Sequence[int]]) -> None:
+        """Make the written buckets of the next version the current ones, in one step."""
+        rows = [(self.version + 1, name, b, buckets) for name, own in written.items() for b in own]
+        self.spark.createDataFrame(rows, CURRENT).coalesce(1).write.mode("append").parquet(f"{self.folder}/current")
 
-def _overwrite_buckets(df: DataFrame, path: str) -> None:
-    """Replace the buckets present in ``df``, leaving the others as stored.
 
-    Rows are hashed by bucket first, so each bucket is written by one task as
-    one file: a long-running stream keeps one file per bucket instead of
-    adding tasks x buckets small files with every micro-batch.
-    """
-    (
-        df.repartition("bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
+def _with_bucket(schema: T.StructType) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField("bucket", T.IntegerType())])
 
 
 class FeedSink:
@@ -120,53 +156,63 @@ class FeedSink:
         self.buckets = buckets
         self.census_dir = census_dir
 
-    def path(self, name: str) -> str:
-        return f"{self.store}/{name}"
-
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        incoming = rep.current_lines(rep.valid_lines(batch)).withColumn("bucket", bucket_of(self.buckets)).persist()
+        store = Versions(spark, self.store)
+        incoming = rep.current_lines(rep.valid_lines(batch)).persist()
         try:
-            touched = incoming.select("bucket").distinct()
-            stored = _read_or_empty(spark, self.path("clean"), _with_bucket(CLEAN_REPORTS))
-            # Buckets are a partition column: the semi join prunes the scan to the touched ones.
-            before = stored.join(F.broadcast(touched), "bucket", "left_semi")
-            merged = rep.merge_current(before, incoming).withColumn("bucket", bucket_of(self.buckets))
-            # Written back to the folder it was read from: cut the lineage first.
-            merged = merged.checkpoint()
-            if "increments" in self.outputs:
-                self._update_increments(spark, merged)
-            _overwrite_buckets(merged.select(*CLEAN_REPORTS.fieldNames(), "bucket"), self.path("clean"))
-            if "monitor" in self.outputs:
-                self._replace_monitor(spark)
+            if store.buckets in (None, self.buckets):
+                found = incoming.select(bucket_of(self.buckets).alias("bucket")).distinct().collect()
+                touched = sorted(r.bucket for r in found)
+                before = store.read("clean", CLEAN_REPORTS, touched)
+            else:
+                touched, before = list(range(self.buckets)), store.read("clean", CLEAN_REPORTS)
+            if not touched:
+                return
+            merged = rep.merge_current(before, incoming).select(*CLEAN_REPORTS.fieldNames())
+            store.write(merged.withColumn("bucket", bucket_of(self.buckets)), "clean")
         finally:
             incoming.unpersist()
-
-    def _update_increments(self, spark: SparkSession, merged: DataFrame) -> None:
-        new = increments(merged, SERIES, "date").select(*INCREMENT_COLUMNS, "bucket")
-        _overwrite_buckets(new, self.path("increments"))
-        if "state_totals" in self.outputs:
-            self._update_state_totals(spark, new)
-
-    def _update_state_totals(self, spark: SparkSession, new: DataFrame) -> None:
-        sums = [
-            F.sum(F.coalesce("cases_new", F.lit(0))).cast("long").alias("cases_new"),
-            F.sum(F.coalesce("deaths_new", F.lit(0))).cast("long").alias("deaths_new"),
-            F.count("*").alias("counties"),
+        written = {"clean": touched}
+        new = spark.read.schema(_with_bucket(CLEAN_REPORTS)).parquet(store.path("clean", store.version + 1))
+        rest = lambda name: [] if store.buckets != self.buckets else [
+            b for own in store.places.get(name, {}).values() for b in own if b not in touched
         ]
-        _overwrite_buckets(new.groupBy("bucket", "state", "date").agg(*sums), self.path("state_parts"))
-        parts = spark.read.schema(_with_bucket(STATE_TOTALS)).parquet(self.path("state_parts"))
-        totals = parts.groupBy("state", "date").agg(
-            *[F.sum(c).cast("long").alias(c) for c in ["cases_new", "deaths_new", "counties"]]
-        )
-        totals.write.mode("overwrite").parquet(self.path("state_totals"))
-
-    def _replace_monitor(self, spark: SparkSession) -> None:
-        from epicurve.plans import jobs
-
-        clean = spark.read.schema(_with_bucket(CLEAN_REPORTS)).parquet(self.path("clean")).drop("bucket")
-        monitor = jobs.case_load_monitor_from_lines(spark, self.census_dir, clean)
-        monitor.write.mode("overwrite").parquet(self.path("monitor"))
+        if "increments" in self.outputs:
+            steps = increments(new, SERIES, "date").select(*INCREMENT_COLUMNS, "bucket")
+            store.write(steps, "increments")
+            written["increments"] = touched
+        if "state_totals" in self.outputs:
+            steps = spark.read.schema(_with_bucket(INCREMENTS)).parquet(store.path("increments", store.version + 1))
+            store.write(_state_parts(steps), "state_parts")
+            written["state_parts"] = touched
+            parts = spark.read.schema(_with_bucket(STATE_TOTALS)).parquet(store.path("state_parts", store.version + 1))
+            others = store.read("state_parts", STATE_TOTALS, rest("state_parts"))
+            every = parts.select(*STATE_TOTALS.fieldNames()).union(others)
+            sums = [F.sum(c).cast("long").alias(c) for c in ["cases_new", "deaths_new", "counties"]]
+            store.write(every.groupBy("state", "date").agg(*sums).withColumn("bucket", F.lit(0)), "state_totals")
+            written["state_totals"] = [0]
+        if "monitor" in self.outputs:
+            from epicurve.plans import jobs
+
+            clean = new.select(*CLEAN_REPORTS.fieldNames()).union(store.read("clean", CLEAN_REPORTS, rest("clean")))
+            monitor = jobs.case_load_monitor_from_lines(spark, self.census_dir, clean).select(*MONITOR.fieldNames())
+            store.write(monitor.withColumn("bucket", F.lit(0)), "monitor")
+            written["monitor"] = [0]
+        store.switch(self.buckets, written)
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        """One of the stored tables as of now."""
+        return Versions(spark, self.store).read(name, TABLES[name])
+
+
+def _state_parts(steps: DataFrame) -> DataFrame:
+    sums = [
+        F.sum(F.coalesce("cases_new", F.lit(0))).cast("long").alias("cases_new"),
+        F.sum(F.coalesce("deaths_new", F.lit(0))).cast("long").alias("deaths_new"),
+        F.count("*").alias("counties"),
+    ]
+    return steps.groupBy("bucket", "state", "date").agg(*sums)
 
 
 def feed_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files: int | None = None) -> DataFrame:
@@ -197,14 +243,20 @@ def _run(
 ) -> FeedSink:
     """Catch the job's stored tables up with the feed.
 
-    By default the feed is the ``case_reports.parquet`` file of ``base_dir``;
+    By default the feed is ``case_reports.parquet`` in ``base_dir``, a file or a folder of part files;
     ``feed_folder`` names a folder (or glob) where feed deliveries land as
     Parquet files instead, each picked up once.
     """
     source = feed_folder or base_dir
     store = job_dir(spark, job, source)
     sink = FeedSink(store, outputs, census_dir=base_dir)
-    stream = feed_stream(spark, feed_folder) if feed_folder else feed_stream(spark, base_dir, "case_reports.parquet")
+    if feed_folder:
+        stream = feed_stream(spark, feed_folder)
+    else:
+        table = table_path(base_dir, "case_reports")
+        files = spark.read.schema(CASE_REPORTS).parquet(table).inputFiles()
+        single = not files or files[0].endswith("/case_reports.parquet")
+        stream = feed_stream(spark, base_dir, "case_reports.parquet") if single else feed_stream(spark, table)
     run_until_caught_up(stream, sink, f"{store}/_progress")
     return sink
 
@@ -212,27 +264,25 @@ def _run(
 def stream_county_day_latest(spark: SparkSession, base_dir: str, feed_folder: str | None = None) -> DataFrame:
     """Current line per county and day, kept up to date from the streamed feed."""
     sink = _run(spark, base_dir, "stream_county_day_latest", (), feed_folder)
-    return spark.read.schema(_with_bucket(CLEAN_REPORTS)).parquet(sink.path("clean")).select(*CLEAN_REPORTS.fieldNames())
+    return sink.read(spark, "clean")
 
 
 def stream_daily_increments(spark: SparkSession, base_dir: str, feed_folder: str | None = None) -> DataFrame:
     """Daily increments per county, corrected as late and revised lines stream in."""
     sink = _run(spark, base_dir, "stream_daily_increments", ("increments",), feed_folder)
-    return spark.read.schema(_with_bucket(INCREMENTS)).parquet(sink.path("increments")).select(*INCREMENT_COLUMNS)
+    return sink.read(spark, "increments")
 
 
 def stream_state_daily_totals(spark: SparkSession, base_dir: str, feed_folder: str | None = None) -> DataFrame:
     """Daily new cases and deaths per state, kept current from the streamed feed."""
     sink = _run(spark, base_dir, "stream_state_daily_totals", ("state_totals",), feed_folder)
-    return spark.read.schema(STATE_TOTALS).parquet(sink.path("state_totals"))
+    return sink.read(spark, "state_totals")
 
 
 def stream_case_load_monitor(spark: SparkSession, base_dir: str, feed_folder: str | None = None) -> DataFrame:
     """The case-load monitor, replaced after each streamed update."""
     sink = _run(spark, base_dir, "stream_case_load_monitor", ("monitor",), feed_folder)
-    return spark.read.parquet(sink.path("monitor")).select(
-        "County", "region", "Population", "current_cases", "cases_new_per1k_sum14", "wkly_diff"
-    )
+    return sink.read(spark, "monitor")
 
 
 def upsert_batch(batch: DataFrame, store: str, buckets: int = DEFAULT_BUCKETS) -> None:
@@ -247,5 +297,4 @@ def upsert_batch(batch: DataFrame, store: str, buckets: int = DEFAULT_BUCKETS) -
 
 def read_clean_store(spark: SparkSession, store: str) -> DataFrame:
     """The clean table kept by :func:`upsert_batch` or a feed stream."""
-    path = f"{store.rstrip('/')}/clean"
-    return spark.read.schema(_with_bucket(CLEAN_REPORTS)).parquet(path).select(*CLEAN_REPORTS.fieldNames())
+    return Versions(spark, store).read("clean", CLEAN_REPORTS)

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
-import glob
 
+import pytest
 from pyspark.sql import functions as F
 
 from epicurve.operators import reports as rep
@@ -51,20 +51,81 @@ def test_restarted_stream_equals_batch(spark, tmp_path):
     assert sorted(feed.read_clean_store(spark, store).collect()) == sorted(clean.collect())
 
     inc = increments(clean, ["county", "state"], "date").select(*feed.INCREMENT_COLUMNS)
-    stored_inc = spark.read.parquet(sink.path("increments")).select(*feed.INCREMENT_COLUMNS)
+    stored_inc = sink.read(spark, "increments")
     assert sorted(stored_inc.collect()) == sorted(inc.collect())
 
     totals = inc.groupBy("state", "date").agg(
         F.sum("cases_new").alias("cases_new"), F.sum("deaths_new").alias("deaths_new"), F.count("*").alias("counties")
     )
-    stored_totals = spark.read.parquet(sink.path("state_totals")).select("state", "date", "cases_new", "deaths_new", "counties")
+    stored_totals = sink.read(spark, "state_totals")
     assert sorted(stored_totals.collect()) == sorted(totals.collect())
     king_2 = [r for r in stored_inc.collect() if r["county"] == "King" and str(r["date"]) == "2020-03-02"][0]
     assert king_2["cases_new"] == 2
-    # Each stored bucket is one file, however many micro-batches rewrote it.
-    for table in ("clean", "increments", "state_parts"):
-        for bucket_dir in glob.glob(f"{sink.path(table)}/bucket=*"):
-            assert len(glob.glob(f"{bucket_dir}/*.parquet")) == 1, bucket_dir
+
+
+def _clean_of(spark, rows):
+    return sorted(rep.current_lines(rep.valid_lines(spark.createDataFrame(rows, CASE_REPORTS))).select(*rep.CLEAN_COLUMNS).collect())
+
+
+@pytest.mark.parametrize("step", range(4))
+def test_a_stop_at_any_write_loses_nothing(spark, tmp_path, monkeypatch, step):
+    """The second batch stops before one of its writes (the last is the switch), then is replayed."""
+    store = str(tmp_path / "store")
+    sink = feed.FeedSink(store, ["increments"], buckets=2)
+    first, second = (spark.createDataFrame(rows, CASE_REPORTS) for rows in (FIRST, SECOND))
+    sink(first, 0)
+    before = sorted(feed.read_clean_store(spark, store).collect())
+    done = []
+
+    def stopping(real):
+        def run(*args):
+            if len(done) == step:
+                raise RuntimeError("stopped")
+            done.append(1)
+            return real(*args)
+
+        return run
+
+    with monkeypatch.context() as m:
+        for name in ("write", "switch"):
+            m.setattr(feed.Versions, name, stopping(getattr(feed.Versions, name)))
+        if step < 3:
+            with pytest.raises(RuntimeError, match="stopped"):
+                sink(second, 1)
+            assert sorted(feed.read_clean_store(spark, store).collect()) == before
+    sink(second, 1)
+    sink(second, 1)
+    assert sorted(feed.read_clean_store(spark, store).collect()) == _clean_of(spark, FIRST + SECOND)
+    assert sink.read(spark, "increments").count() == len(_clean_of(spark, FIRST + SECOND))
+
+
+def test_another_number_of_buckets_keeps_all_rows(spark, tmp_path):
+    store = str(tmp_path / "store")
+    rows = [report(i, "2020-03-01", f"County {i}", "Oregon", i) for i in range(40)]
+    feed.upsert_batch(spark.createDataFrame(rows, CASE_REPORTS), store, buckets=4)
+    more = [report(100 + i, "2020-03-02", f"County {i}", "Oregon", i + 1) for i in range(10)]
+    for row in more:
+        feed.upsert_batch(spark.createDataFrame([row], CASE_REPORTS), store, buckets=8)
+    assert sorted(feed.read_clean_store(spark, store).collect()) == _clean_of(spark, rows + more)
+
+
+def test_only_touched_buckets_are_scanned(spark, tmp_path):
+    store = str(tmp_path / "store")
+    rows = [report(i, "2020-03-01", f"County {i}", "Oregon", i) for i in range(40)]
+    feed.upsert_batch(spark.createDataFrame(rows, CASE_REPORTS), store, buckets=4)
+    some = feed.Versions(spark, store).read("clean", feed.CLEAN_REPORTS, [1])
+    plan = some._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(bucket" in plan
+    assert 0 < some.count() < 40
+
+
+def test_a_table_of_part_files_streams_like_a_single_file(spark, small_dir, tmp_path):
+    from epicurve.plans import jobs
+    from epicurve.sources import tables
+
+    tables.case_reports(spark, small_dir).repartition(5).write.parquet(str(tmp_path / "case_reports.parquet"))
+    got = feed.stream_county_day_latest(spark, str(tmp_path))
+    assert sorted(got.collect()) == sorted(jobs.clean_reports(spark, small_dir).select(got.columns).collect())
 
 
 def _monitor_rows(df):
