@@ -43,6 +43,7 @@ BLOCK_BITS = 16
 FREQUENT = 32
 #: Where the hash order is cut into eight fragments.
 CUTS = np.array([i << 61 for i in range(1, 8)], np.uint64)
+PARITIES = ["p0", "p1", "p2", "p3"]
 #: Shingles counted together in one task.
 COUNTED = 8_000_000
 #: Rounds in which classes meet chosen partners before all remaining pairs are compared, and
@@ -110,6 +111,16 @@ def prefix_length(n: int, percent: int) -> int:
     return n - (percent * n + 99) // 100 + 1
 
 
+def parities(shingles: np.ndarray) -> list[int]:
+    """Whether the number of shingles is odd in each of 256 ranges of hashes, as four 64-bit words.
+
+    Where two sets differ in a bit, they differ in a shingle: the differing bits never
+    exceed the shingles that only one of them has.
+    """
+    odd = np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
 def class_id(shingles: np.ndarray) -> int:
     """A 64-bit name for a set."""
     with np.errstate(over="ignore"):
@@ -118,7 +129,8 @@ def class_id(shingles: np.ndarray) -> int:
 
 
 def first_fragments(docs: DataFrame, size: int, percent: int, levels: np.ndarray) -> DataFrame:
-    """``doc_id, n`` (shingles), ``class``, ``prefix`` and ``opening`` of every document.
+    """``doc_id, n`` (shingles), ``class``, ``prefix``, ``opening`` and ``p0`` to ``p3`` (the
+    parities) of every document.
 
     The opening holds the smallest hashes whatever their frequency: near copies of a much
     copied text share those, while their prefixes begin with what was edited.
@@ -128,19 +140,22 @@ def first_fragments(docs: DataFrame, size: int, percent: int, levels: np.ndarray
         powers = Powers()
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            count, names, firsts, openings = [], [], [], []
+            count, names, firsts, openings, odd = [], [], [], [], []
             for s in each_set(batch.column("text").to_pylist(), size, powers):
                 count.append(len(s))
                 names.append(class_id(s) if len(s) else None)
                 openings.append(s[:OPENING].view(np.int64))
+                odd.append(parities(s))
                 level = levels[(s & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64)]
                 firsts.append(s[np.argsort(level, kind="stable")[: prefix_length(len(s), percent)]].view(np.int64) if len(s) else None)
             arrays = [batch.column("doc_id"), pa.array(count, pa.int64()), pa.array(names, pa.int64()), *[pa.array(x, pa.list_(pa.int64())) for x in (firsts, openings)]]
-            return pa.RecordBatch.from_arrays(arrays, ["doc_id", "n", "class", "prefix", "opening"])
+            arrays += [pa.array([o[i] for o in odd], pa.int64()) for i in range(4)]
+            return pa.RecordBatch.from_arrays(arrays, ["doc_id", "n", "class", "prefix", "opening", *PARITIES])
 
         return step
 
-    return map_batches(docs.select("doc_id", "text"), make, "doc_id bigint, n bigint, class bigint, prefix array<bigint>, opening array<bigint>")
+    schema = "doc_id bigint, n bigint, class bigint, prefix array<bigint>, opening array<bigint>"
+    return map_batches(docs.select("doc_id", "text"), make, schema + "".join(f", {p} bigint" for p in PARITIES))
 
 
 def fragments(docs: DataFrame, size: int, chosen: np.ndarray) -> DataFrame:
@@ -221,7 +236,7 @@ def similar_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
         meeting = once(labelled(meeting.drop("label"), labels))
 
     # Whatever is left lies across the groups found so far: compare all that meet in a prefix.
-    rows = keyed.select("class", "n", "prefix")
+    rows = keyed.select("class", "n", "prefix", *PARITIES)
     rows = rows.withColumn("label", F.col("class")) if links is None else labelled(rows, labels)
     rows = once(rows)
     tokens = rows.select(F.explode("prefix").alias("token"), "label")
@@ -258,7 +273,8 @@ def marked_tokens(rows: DataFrame, marked: np.ndarray) -> DataFrame:
 
     ``rest`` is the number of shingles from the token on, ``before`` that of marked ones before it.
     """
-    names = ["token", "class", "n", "label", "before", "rest"]
+    kept = ["class", "n", "label", *PARITIES]
+    names = ["token", *kept, "before", "rest"]
 
     def make():
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -270,7 +286,7 @@ def marked_tokens(rows: DataFrame, marked: np.ndarray) -> DataFrame:
             seen = np.append(0, np.cumsum(keep))
             before = seen[:-1] - seen[starts][owner]
             rest = batch.column("n").to_numpy()[owner] - (np.arange(len(tokens)) - starts[owner])
-            others = [batch.column(c).take(pa.array(owner[keep])) for c in ("class", "n", "label")]
+            others = [batch.column(c).take(pa.array(owner[keep])) for c in kept]
             own = [pa.array(x[keep]) for x in (before, rest)]
             return pa.RecordBatch.from_arrays([pa.array(tokens[keep]), *others, *own], names)
 
@@ -298,18 +314,21 @@ def across(rows: DataFrame, percent: int) -> DataFrame:
 
     The most frequent label of a token only meets the others, so a group that has
     already been linked costs nothing.  Two classes can share at most what both have met before
-    the token and what both have from it on; pairs for which that is too little are left out.
+    the token and what both have from it on, and at most half of all that their parities leave
+    in common; pairs for which either is too little are left out.
     """
     counted = rows.groupBy("token", "label").count()
     main = counted.groupBy("token").agg(F.max_by("label", "count").alias("main"), F.count("*").alias("labels"))
     mixed = rows.join(main.where("labels > 1").drop("labels"), "token")
-    of = lambda side: [F.col(c).alias(f"{c}_{side}") for c in ("n", "label", "before", "rest")]
+    of = lambda side: [F.col(c).alias(f"{c}_{side}") for c in ("n", "label", "before", "rest", *PARITIES)]
     x = mixed.where("label <> main").select("token", F.col("class").alias("x"), *of("x"))
     y = mixed.select("token", "main", F.col("class").alias("y"), *of("y"))
     most = "(least(before_x, before_y) + least(rest_x, rest_y))"
     apart = F.expr("label_x <> label_y and (label_y = main or x < y)")
     enough = F.expr(f"100 * {most} >= {percent} * (n_x + n_y - {most})")
-    pairs = x.join(y, "token").where(apart & enough)
+    differ = " + ".join(f"bit_count({p}_x ^ {p}_y)" for p in PARITIES)
+    alike = F.expr(f"(100 + {percent}) * (n_x + n_y - ({differ})) >= {2 * percent} * (n_x + n_y)")
+    pairs = x.join(y, "token").where(apart & enough & alike)
     first = F.col("x") < F.col("y")
     turned = [("x", "y"), ("n_x", "n_y"), ("y", "x"), ("n_y", "n_x")]
     return pairs.select(*[F.when(first, F.col(a)).otherwise(F.col(b)).alias(a) for a, b in turned])
