@@ -6,7 +6,9 @@ first, and the order is cut into fragments:
 
 1. The first fragment of a document is the shortest one that a linked document must
    also meet (the prefix).  Documents that share none of it are never compared, and
-   the number they share there bounds what they can share at all.
+   the number they share there bounds what they can share at all.  Where frequent
+   shingles alone cannot make a link, only the rare ones count: the edits that near copies
+   of one text each have of their own keep them apart.
 2. For the pairs that are left, the overlaps of the other fragments are counted
    separately, each fragment on its own, and summed per pair.
 
@@ -129,8 +131,11 @@ def class_id(shingles: np.ndarray) -> int:
 
 
 def first_fragments(docs: DataFrame, size: int, percent: int, levels: np.ndarray) -> DataFrame:
-    """``doc_id, n`` (shingles), ``class``, ``prefix``, ``opening`` and ``p0`` to ``p3`` (the
-    parities) of every document.
+    """``doc_id, n`` (shingles), ``frequent`` (how many of them are), ``class``, ``prefix``,
+    ``opening`` and ``p0`` to ``p3`` (the parities) of every document.
+
+    Linked documents that share no rare shingle share at least ``percent`` of each one's
+    shingles among the frequent ones.  A document with fewer leaves them out of its prefix.
 
     The opening holds the smallest hashes whatever their frequency: near copies of a much
     copied text share those, while their prefixes begin with what was edited.
@@ -140,21 +145,25 @@ def first_fragments(docs: DataFrame, size: int, percent: int, levels: np.ndarray
         powers = Powers()
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            count, names, firsts, openings, odd = [], [], [], [], []
+            count, common, names, firsts, openings, odd = [], [], [], [], [], []
             for s in each_set(batch.column("text").to_pylist(), size, powers):
                 count.append(len(s))
                 names.append(class_id(s) if len(s) else None)
                 openings.append(s[:OPENING].view(np.int64))
                 odd.append(parities(s))
                 level = levels[(s & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64)]
-                firsts.append(s[np.argsort(level, kind="stable")[: prefix_length(len(s), percent)]].view(np.int64) if len(s) else None)
-            arrays = [batch.column("doc_id"), pa.array(count, pa.int64()), pa.array(names, pa.int64()), *[pa.array(x, pa.list_(pa.int64())) for x in (firsts, openings)]]
+                common.append(np.count_nonzero(level))
+                length = prefix_length(len(s), percent)
+                if 100 * common[-1] < percent * len(s):
+                    length = min(length, len(s) - common[-1])
+                firsts.append(s[np.argsort(level, kind="stable")[:length]].view(np.int64) if len(s) else None)
+            arrays = [batch.column("doc_id"), *[pa.array(x, pa.int64()) for x in (count, common, names)], *[pa.array(x, pa.list_(pa.int64())) for x in (firsts, openings)]]
             arrays += [pa.array([o[i] for o in odd], pa.int64()) for i in range(4)]
-            return pa.RecordBatch.from_arrays(arrays, ["doc_id", "n", "class", "prefix", "opening", *PARITIES])
+            return pa.RecordBatch.from_arrays(arrays, ["doc_id", "n", "frequent", "class", "prefix", "opening", *PARITIES])
 
         return step
 
-    schema = "doc_id bigint, n bigint, class bigint, prefix array<bigint>, opening array<bigint>"
+    schema = "doc_id bigint, n bigint, frequent bigint, class bigint, prefix array<bigint>, opening array<bigint>"
     return map_batches(docs.select("doc_id", "text"), make, schema + "".join(f", {p} bigint" for p in PARITIES))
 
 
@@ -236,17 +245,16 @@ def similar_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
         meeting = once(labelled(meeting.drop("label"), labels))
 
     # Whatever is left lies across the groups found so far: compare all that meet in a prefix.
-    rows = keyed.select("class", "n", "prefix", *PARITIES)
+    rows = keyed.select("class", "n", "frequent", "prefix", *PARITIES)
     rows = rows.withColumn("label", F.col("class")) if links is None else labelled(rows, labels)
     rows = once(rows)
     tokens = rows.select(F.explode("prefix").alias("token"), "label")
     mixed = tokens.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
     mixed = once(mixed.select("token"))
     marked = slot_table(mixed.select(F.col("token").bitwiseAND((1 << SLOT_BITS) - 1).alias("slot"), F.lit(1).alias("one")), "slot", "one")
-    counted = across(marked_tokens(rows, marked).join(mixed, "token").distinct(), percent).where(near).groupBy("x", "n_x", "y", "n_y").count()
-    prefix = f"(n_{{0}} - ({percent} * n_{{0}} + 99) div 100 + 1)"
-    most = "(count + greatest(" + ", ".join(f"n_{s} - {prefix.format(s)}" for s in "xy") + "))"
-    possible = counted.where(F.expr(f"100 * {most} >= {percent} * (n_x + n_y - {most})")).drop("count")
+    met = across(marked_tokens(rows, marked).join(mixed, "token").distinct(), percent).where(near)
+    counted = met.groupBy("x", "n_x", "y", "n_y").agg((F.count("*") + F.max("beyond")).alias("most"))
+    possible = counted.where(F.expr(f"100 * most >= {percent} * (n_x + n_y - most)")).drop("most")
     new = linked(docs, size, percent, possible, names)
     if not new.isEmpty():
         links = new if links is None else links.union(new)
@@ -271,10 +279,11 @@ def labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
 def marked_tokens(rows: DataFrame, marked: np.ndarray) -> DataFrame:
     """The tokens of each prefix whose slot is marked, with ``class, n`` and ``label``.
 
-    ``rest`` is the number of shingles from the token on, ``before`` that of marked ones before it.
+    ``rest`` is the number of shingles from the token on, ``before`` that of marked ones before it;
+    ``rare`` is 1 for tokens that are not frequent.
     """
-    kept = ["class", "n", "label", *PARITIES]
-    names = ["token", *kept, "before", "rest"]
+    kept = ["class", "n", "frequent", "label", *PARITIES]
+    names = ["token", *kept, "before", "rest", "rare"]
 
     def make():
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -286,8 +295,9 @@ def marked_tokens(rows: DataFrame, marked: np.ndarray) -> DataFrame:
             seen = np.append(0, np.cumsum(keep))
             before = seen[:-1] - seen[starts][owner]
             rest = batch.column("n").to_numpy()[owner] - (np.arange(len(tokens)) - starts[owner])
+            rare = (rest > batch.column("frequent").to_numpy()[owner]).astype(np.int64)
             others = [batch.column(c).take(pa.array(owner[keep])) for c in kept]
-            own = [pa.array(x[keep]) for x in (before, rest)]
+            own = [pa.array(x[keep]) for x in (before, rest, rare)]
             return pa.RecordBatch.from_arrays([pa.array(tokens[keep]), *others, *own], names)
 
         return step
@@ -316,19 +326,26 @@ def across(rows: DataFrame, percent: int) -> DataFrame:
     already been linked costs nothing.  Two classes can share at most what both have met before
     the token and what both have from it on, and at most half of all that their parities leave
     in common; pairs for which either is too little are left out.
+
+    Pairs whose frequent shingles could not link them even if they shared them all meet only at
+    rare tokens.  ``beyond`` bounds what a pair shares besides the tokens where it meets.
     """
     counted = rows.groupBy("token", "label").count()
     main = counted.groupBy("token").agg(F.max_by("label", "count").alias("main"), F.count("*").alias("labels"))
     mixed = rows.join(main.where("labels > 1").drop("labels"), "token")
-    of = lambda side: [F.col(c).alias(f"{c}_{side}") for c in ("n", "label", "before", "rest", *PARITIES)]
-    x = mixed.where("label <> main").select("token", F.col("class").alias("x"), *of("x"))
+    of = lambda side: [F.col(c).alias(f"{c}_{side}") for c in ("n", "frequent", "label", "before", "rest", *PARITIES)]
+    x = mixed.where("label <> main").select("token", "rare", F.col("class").alias("x"), *of("x"))
     y = mixed.select("token", "main", F.col("class").alias("y"), *of("y"))
     most = "(least(before_x, before_y) + least(rest_x, rest_y))"
     apart = F.expr("label_x <> label_y and (label_y = main or x < y)")
     enough = F.expr(f"100 * {most} >= {percent} * (n_x + n_y - {most})")
     differ = " + ".join(f"bit_count({p}_x ^ {p}_y)" for p in PARITIES)
     alike = F.expr(f"(100 + {percent}) * (n_x + n_y - ({differ})) >= {2 * percent} * (n_x + n_y)")
-    pairs = x.join(y, "token").where(apart & enough & alike)
+    common = f"(100 + {percent}) * least(frequent_x, frequent_y) >= {percent} * (n_x + n_y)"
+    pairs = x.join(y, "token").where(apart & enough & alike & F.expr(f"rare = 1 or {common}"))
+    after = [f"(({percent} * n_{s} + 99) div 100 - 1)" for s in "xy"]  # shingles after the prefix
+    unseen = ", ".join(f"{a} - frequent_{s}" for a, s in zip(after, "xy", strict=True))
+    beyond = f"if({common}, greatest({', '.join(after)}), least(frequent_x, frequent_y) + greatest(0, {unseen}))"
     first = F.col("x") < F.col("y")
     turned = [("x", "y"), ("n_x", "n_y"), ("y", "x"), ("n_y", "n_x")]
-    return pairs.select(*[F.when(first, F.col(a)).otherwise(F.col(b)).alias(a) for a, b in turned])
+    return pairs.select(*[F.when(first, F.col(a)).otherwise(F.col(b)).alias(a) for a, b in turned], F.expr(beyond).alias("beyond"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 import tempfile
 import uuid
@@ -62,6 +63,21 @@ def test_groups_match_brute_force(spark, size, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected_groups(texts, size, percent)
 
 
+@pytest.mark.parametrize("size, percent", [(4, 85), (5, 80)])
+def test_links_among_many_edits_of_one_text(spark, size, percent):
+    """Most of these texts are just too far from each other; some share edits or are cut short."""
+    r, words, texts = random.Random(size), sentence(11, 100).split(" "), []
+    for i in range(80):
+        new = list(r.choice(texts).split(" ")) if i % 4 == 3 else list(words)
+        for _ in range(r.randint(1, 5)):
+            new[r.randrange(len(new))] = r.choice(["same", f"own{i}"])
+        texts.append(" ".join(new[: r.choice([100, 100, 94, 88])]))
+    found = set_join.similar_groups(table(spark, texts), size, percent).collect()
+    expected = expected_groups(texts, size, percent)
+    assert {row.doc_id: (row.n_shingles, row.component_id) for row in found} == expected
+    assert 10 < len({label for _, label in expected.values()}) < 75
+
+
 def test_one_document_of_each_group_stays(spark):
     text = sentence(7, 100)
     docs = table(spark, [text, edited(text, 50), text, None, None, "alone"], ids=[4, 2, 4, 8, None, 9])
