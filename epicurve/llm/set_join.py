@@ -223,13 +223,14 @@ def similar_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
     names = keyed.groupBy("class").agg(F.min("doc_id").alias("doc_id"))
     near = f"100 * least(n_x, n_y) >= {percent} * greatest(n_x, n_y)"
 
-    # Near copies mostly share even the smallest hashes: link them to a partner there.
-    openings = keyed.select(F.explode("opening").alias("token"), "class", "n")
+    # Near copies mostly share even the smallest hashes: link them to a partner there, the one
+    # with the fewest rare shingles.  It has hardly any edits of its own, so most others are near it.
+    openings = keyed.select(F.explode("opening").alias("token"), "class", "n", "frequent")
     met = openings.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
     meeting = once(openings.join(met.select("token"), "token").distinct().withColumn("label", F.col("class")))
     links = None
     for turn in range(ROUNDS):
-        order = F.xxhash64("label", F.lit(turn))
+        order = F.struct(F.col("n") - F.col("frequent"), F.xxhash64("label", F.lit(turn)))
         partner = meeting.groupBy("token").agg(F.min_by(F.struct("class", "n", "label"), order).alias("to"))
         offers = meeting.join(partner, "token").where("label <> to.label").select(
             F.col("class").alias("x"), F.col("n").alias("n_x"), F.col("to.class").alias("y"), F.col("to.n").alias("n_y")
