@@ -54,8 +54,11 @@ def _number(c: str, dtype: str) -> Column:
 
 
 def _read_text_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """CSV files with one common header.  A file with other columns, or the same in another
+    order, raises an error; ``landed.csv_lines`` reads such files together."""
     return (
         spark.read.option("header", True)
+        .option("enforceSchema", False)
         .option("encoding", encoding)
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
