@@ -320,6 +320,15 @@ def first_of_each_group(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return keyed.join(staying, "_key", "left_semi").dropDuplicates(["_key", "_text"]).select(docs.columns)
 
 
+def main_labels(rows: DataFrame) -> DataFrame:
+    """The most frequent label of each token, the largest of equally frequent ones: ``token, main, labels``.
+
+    Both sides of a join may compute this anew, so it must not depend on the order of the rows.
+    """
+    counted = rows.groupBy("token", "label").count()
+    return counted.groupBy("token").agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.count("*").alias("labels"))
+
+
 def across(rows: DataFrame, percent: int) -> DataFrame:
     """Pairs of classes with different labels that share a token and could be linked, once per token.
 
@@ -331,9 +340,7 @@ def across(rows: DataFrame, percent: int) -> DataFrame:
     Pairs whose frequent shingles could not link them even if they shared them all meet only at
     rare tokens.  ``beyond`` bounds what a pair shares besides the tokens where it meets.
     """
-    counted = rows.groupBy("token", "label").count()
-    main = counted.groupBy("token").agg(F.max_by("label", "count").alias("main"), F.count("*").alias("labels"))
-    mixed = rows.join(main.where("labels > 1").drop("labels"), "token")
+    mixed = rows.join(main_labels(rows).where("labels > 1").drop("labels"), "token")
     of = lambda side: [F.col(c).alias(f"{c}_{side}") for c in ("n", "frequent", "label", "before", "rest", *PARITIES)]
     x = mixed.where("label <> main").select("token", "rare", F.col("class").alias("x"), *of("x"))
     y = mixed.select("token", "main", F.col("class").alias("y"), *of("y"))

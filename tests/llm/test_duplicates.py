@@ -78,6 +78,14 @@ def test_links_among_many_edits_of_one_text(spark, size, percent):
     assert 10 < len({label for _, label in expected.values()}) < 75
 
 
+def test_main_label_does_not_depend_on_the_order_of_rows(spark):
+    """Otherwise the two sides of the pair join can disagree where executors deliver rows in another order."""
+    rows = [(token, label) for token in range(50) for label in (2 * token, 2 * token + 1)]
+    orders = [spark.createDataFrame(x, "token bigint, label bigint").coalesce(1) for x in (rows, rows[::-1])]
+    found = [{r.token: (r.main, r.labels) for r in set_join.main_labels(o).collect()} for o in orders]
+    assert found[0] == found[1] == {token: (2 * token + 1, 2) for token in range(50)}
+
+
 def test_one_document_of_each_group_stays(spark):
     text = sentence(7, 100)
     docs = table(spark, [text, edited(text, 50), text, None, None, "alone"], ids=[4, 2, 4, 8, None, 9])
