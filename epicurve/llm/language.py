@@ -3,14 +3,17 @@
 For each language an interpolated Kneser-Ney model of order 4 is learned from
 labelled documents.  Its probabilities lie in arrays sorted by n-gram, so
 looking up a whole batch is one binary search per order.  A text gets the language
-with the lowest cross-entropy per character.  A text that even its best model finds
-far stranger than the documents it learned from is rejected.
+with the lowest cross-entropy per character.  A text that even its best language finds
+far stranger than most labelled documents is rejected.
+
+Whether a text is strange is judged by a model that did not learn from it: the labelled texts are
+dealt into two halves, and each half is judged by what the other one taught.  So junk that
+carries a language's label does not vouch for itself.
 
 Case, digits and signs do not matter: everything but letters counts as one blank.
 
 Bounds: an n-gram rarer than ``RARE`` in its language is left to the lower orders, so
-a model has at most 1 / RARE entries per order however large the corpus.  The limits
-for rejection are read off about ``CALIBRATION`` labelled documents; the counts come from all.
+a model has at most 1 / RARE entries per order however large the corpus.
 
 Defined results: a text that is null or has no letter is ``und`` with score 0 and is not
 accepted.  Without any labelled document every text is ``und``.  Repeated rows get the same answer.
@@ -18,27 +21,29 @@ accepted.  Without any labelled document every text is ``und``.  Repeated rows g
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epicurve.llm.common import map_batches, slices
+from epicurve.llm.common import map_batches, once, slices
 
 ORDER = 4
 DISCOUNT = 0.75
 RARE = 1e-6
-CALIBRATION = 20_000
 COUNTED = 8_000_000
 UNKNOWN = "und"
 #: The share of a character that no model has seen.
 UNSEEN = 1e-5
-#: A text is rejected beyond this many times the largest excess among known documents,
-#: if it also takes this many times the usual bits per character.
-MARGIN, STRANGE = 1.5, 2.0
+#: A text is rejected if its excess is this many times that of the third quartile of labelled
+#: documents, and if it also takes this many times the usual bits per character.  Short clean texts
+#: around a key or token come close to it, and stay.
+MARGIN, STRANGE = 22.0, 2.0
 
 
 class Letters:
@@ -110,40 +115,49 @@ def find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, other: float)
 
 @dataclass
 class Identifier:
-    """Models by language; ``usual`` and ``limit`` hold each language's mean entropy and the
-    largest accepted excess over it, times the root of the text's length."""
+    """Models by language, from all labelled texts and from those outside each half.
+
+    ``usual`` and ``limit`` hold each language's median entropy and the largest accepted excess
+    over it, times the root of the text's length."""
 
     models: dict[str, Model]
+    outside: list[dict[str, Model]]
     usual: dict[str, float]
     limit: dict[str, float]
 
 
+def half_of(text: str) -> int:
+    """The half that a text belongs to, the same for all its copies."""
+    return zlib.crc32(text.encode("utf-8", "surrogatepass")) & 1
+
+
 def gram_counts(labelled: DataFrame) -> DataFrame:
-    """How often each n-gram occurs in each language: ``lang, gram, times``."""
+    """How often each n-gram occurs in each language and half: ``lang, half, gram, times``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters, waiting, n = Letters(), {}, 0
 
         def counted() -> Iterator[pa.RecordBatch]:
-            for lang, found in waiting.items():
+            for (lang, half), found in waiting.items():
                 grams, times = np.unique(np.concatenate(found), return_counts=True)
-                names = pa.array([lang] * len(grams), pa.string())
-                yield pa.RecordBatch.from_arrays([names, pa.array(grams.view(np.int64)), pa.array(times)], ["lang", "gram", "times"])
+                names, halves = pa.array([lang] * len(grams), pa.string()), pa.array([half] * len(grams), pa.int32())
+                arrays = [names, halves, pa.array(grams.view(np.int64)), pa.array(times)]
+                yield pa.RecordBatch.from_arrays(arrays, ["lang", "half", "gram", "times"])
 
         for batch in batches:
             langs, texts = batch.column("lang").to_pylist(), batch.column("text").to_pylist()
             for a, b in slices(texts):
                 grams, starts = letters.grams(texts[a:b])
-                for lang, i, j in zip(langs[a:b], starts[:-1], starts[1:], strict=True):
-                    waiting.setdefault(lang, []).append(grams[i:j])
+                for lang, text, i, j in zip(langs[a:b], texts[a:b], starts[:-1], starts[1:], strict=True):
+                    waiting.setdefault((lang, half_of(text)), []).append(grams[i:j])
                 n += len(grams)
                 if n >= COUNTED:
                     yield from counted()
                     waiting, n = {}, 0
         yield from counted()
 
-    found = labelled.select("lang", "text").mapInArrow(count, "lang string, gram bigint, times bigint")
-    return found.groupBy("lang", "gram").agg(F.sum("times").alias("times"))
+    found = labelled.select("lang", "text").mapInArrow(count, "lang string, half int, gram bigint, times bigint")
+    return found.groupBy("lang", "half", "gram").agg(F.sum("times").alias("times"))
 
 
 def train(docs: DataFrame, usable: Column) -> Identifier:
@@ -152,18 +166,24 @@ def train(docs: DataFrame, usable: Column) -> Identifier:
     counts = gram_counts(labelled)
     total = counts.groupBy("lang").agg(F.sum("times").alias("total"))
     common = counts.join(total, "lang").where(F.col("times") >= F.col("total") * RARE)
-    rows = common.select("lang", "gram", "times").toArrow().to_pandas()
-    models = {
-        lang: Model.learn(own["gram"].to_numpy().view(np.uint64), own["times"].to_numpy())
-        for lang, own in rows.groupby("lang")
-    }
-    every = max(1, labelled.count() // CALIBRATION)
-    some = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
-    known = identify(some, Identifier(models, {}, {})).where("letters > 0")
-    usual = known.groupBy("lang_pred").agg(F.avg("entropy").alias("usual"))
+    rows = common.select("lang", "half", "gram", "times").toArrow().to_pandas()
+    models, outside = models_of(rows), [models_of(rows[rows["half"] != half]) for half in (0, 1)]
+    found = identify(labelled, Identifier(models, outside, {}, {})).where("letters > 0")
+    known = once(found.select("lang_pred", "entropy", "letters"))
+    usual = known.groupBy("lang_pred").agg(F.percentile_approx("entropy", 0.5).alias("usual"))
     excess = (F.col("entropy") - F.col("usual")) * F.sqrt("letters")
-    limits = known.join(usual, "lang_pred").groupBy("lang_pred", "usual").agg(F.max(excess).alias("most")).collect()
-    return Identifier(models, {r.lang_pred: r.usual for r in limits}, {r.lang_pred: MARGIN * r.most for r in limits})
+    quartile = F.percentile_approx(excess, 0.75).alias("quartile")
+    limits = known.join(F.broadcast(usual), "lang_pred").groupBy("lang_pred", "usual").agg(quartile).collect()
+    return Identifier(models, outside, {r.lang_pred: r.usual for r in limits}, {r.lang_pred: MARGIN * r.quartile for r in limits})
+
+
+def models_of(rows: pd.DataFrame) -> dict[str, Model]:
+    """A model for each language in rows of ``lang, gram, times``."""
+    models = {}
+    for lang, own in rows.groupby("lang"):
+        times = own.groupby("gram")["times"].sum()
+        models[lang] = Model.learn(times.index.to_numpy().view(np.uint64), times.to_numpy())
+    return models
 
 
 def accepted_documents(docs: DataFrame, identifier: Identifier) -> DataFrame:
@@ -180,8 +200,8 @@ def identify(docs: DataFrame, identifier: Identifier) -> DataFrame:
     """The language of every text.
 
     Returns ``doc_id, lang_pred, score`` (0 to 1: how far the best language leads, as if ten
-    characters had been read), ``entropy`` (bits per character), ``letters`` (characters
-    scored) and ``accepted``.
+    characters had been read), ``entropy`` (bits per character, by a model of that language that did
+    not learn from the text), ``letters`` (characters scored) and ``accepted``.
     """
     schema = "doc_id bigint, lang_pred string, score double, entropy double, letters bigint, accepted boolean"
     return map_batches(docs.select("doc_id", "text"), lambda: answers(identifier), schema)
@@ -191,20 +211,24 @@ def answers(identifier: Identifier) -> Callable[[pa.RecordBatch], pa.RecordBatch
     """What ``identify`` does to a batch of documents."""
     names = sorted(identifier.models)
     letters = Letters()
+    # A language that only one half has is judged by its full model.
+    apart = [outside.get(name, identifier.models[name]) for name in names for outside in identifier.outside]
 
     def some(texts: list[str]) -> tuple:
         grams, starts = letters.grams(texts)
         sizes = np.diff(starts)
         kinds, of = np.unique(grams, return_inverse=True)
-        sums = []
-        for name in names:
-            running = np.append(0.0, np.cumsum(identifier.models[name].entropy(kinds)[of]))
-            sums.append((running[starts[1:]] - running[starts[:-1]]) / np.maximum(sizes, 1))
-        bits = np.stack(sums)
+
+        def means(values: np.ndarray) -> np.ndarray:
+            running = np.append(0.0, np.cumsum(values))
+            return (running[starts[1:]] - running[starts[:-1]]) / np.maximum(sizes, 1)
+
+        bits = np.stack([means(identifier.models[name].entropy(kinds)[of]) for name in names])
         best = bits.argmin(0)
-        least = bits.min(0)
-        score = 1 / np.exp2(10 * (least - bits)).sum(0)
-        return sizes, [names[i] for i in best], least, score
+        score = 1 / np.exp2(10 * (bits.min(0) - bits)).sum(0)
+        judge = 2 * best + np.array([half_of(t) for t in texts])
+        judged = means(np.stack([model.entropy(kinds) for model in apart])[np.repeat(judge, sizes), of])
+        return sizes, [names[i] for i in best], judged, score
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = [t or "" for t in batch.column("text").to_pylist()]

@@ -35,6 +35,18 @@ def test_languages_of_texts_not_learned_from(spark):
     assert {r.lang_pred for r in language.identify(docs, nothing).collect()} == {"und"}
 
 
+def test_junk_with_a_label_is_rejected_and_clean_texts_stay(spark):
+    r, langs = random.Random(3), ["xa", "xb"] * 60
+    words = {lang: made_text(lang, 1, 100).split() for lang in ALPHABETS}
+    texts = [" ".join(r.choices(words[lang], k=100)) for lang in langs]
+    # Made up: random signs and random letters that claim to be in one of the languages.
+    junk = ["".join(chr(r.randrange(0x4E00, 0x9000)) for _ in range(n)) for n in (50, 300, 5000)]
+    junk += ["".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=n)) for n in (100, 1000)]
+    docs = table(spark, [*texts, *junk], lang=[*langs, *["xa"] * len(junk)])
+    kept = language.accepted_documents(docs, language.train(docs, F.lit(True)))
+    assert sorted(r.doc_id for r in kept.select("doc_id").collect()) == list(range(120))
+
+
 def test_quality_of_texts_not_learned_from(spark):
     good = [sentence(i, 50) for i in range(150)]
     bad = [" ".join(f"{w}$$$ ###" for w in sentence(i, 25).split()) for i in range(150, 300)]
