@@ -12,8 +12,9 @@ carries a language's label does not vouch for itself.
 
 Case, digits and signs do not matter: everything but letters counts as one blank.
 
-Bounds: an n-gram rarer than ``RARE`` in its language is left to the lower orders, so
-a model has at most 1 / RARE entries per order however large the corpus.
+Every n-gram counts, however rare: the lower orders are derived from the highest, so leaving
+out rare ones there would take whole letters from a model.  Models grow with the number of different
+n-grams, far more slowly than the corpus.
 
 Defined results: a text that is null or has no letter is ``und`` with score 0 and is not
 accepted.  Without any labelled document every text is ``und``.  Repeated rows get the same answer.
@@ -35,7 +36,6 @@ from epicurve.llm.common import map_batches, once, slices
 
 ORDER = 4
 DISCOUNT = 0.75
-RARE = 1e-6
 COUNTED = 8_000_000
 UNKNOWN = "und"
 #: The share of a character that no model has seen.
@@ -163,10 +163,7 @@ def gram_counts(labelled: DataFrame) -> DataFrame:
 def train(docs: DataFrame, usable: Column) -> Identifier:
     """Learn from the documents that are ``usable`` and have a text and a ``lang``."""
     labelled = docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    counts = gram_counts(labelled)
-    total = counts.groupBy("lang").agg(F.sum("times").alias("total"))
-    common = counts.join(total, "lang").where(F.col("times") >= F.col("total") * RARE)
-    rows = common.select("lang", "half", "gram", "times").toArrow().to_pandas()
+    rows = gram_counts(labelled).toArrow().to_pandas()
     models, outside = models_of(rows), [models_of(rows[rows["half"] != half]) for half in (0, 1)]
     found = identify(labelled, Identifier(models, outside, {}, {})).where("letters > 0")
     known = once(found.select("lang_pred", "entropy", "letters"))

@@ -47,6 +47,12 @@ def test_junk_with_a_label_is_rejected_and_clean_texts_stay(spark):
     assert sorted(r.doc_id for r in kept.select("doc_id").collect()) == list(range(120))
 
 
+def test_letters_seen_once_in_a_long_corpus_stay_in_the_model(spark):
+    docs = table(spark, ["anna " * 500_000, "naïve œuvre"], lang=["xa"] * 2)
+    model = language.train(docs, F.lit(True)).models["xa"]
+    assert {chr(g) for g in model.grams[0]} == set("anïveœur ")
+
+
 def test_quality_of_texts_not_learned_from(spark):
     good = [sentence(i, 50) for i in range(150)]
     bad = [" ".join(f"{w}$$$ ###" for w in sentence(i, 25).split()) for i in range(150, 300)]
