@@ -5,7 +5,7 @@ counts the distinct sites it appears on; sketches are built map-side and merged
 aggregation, so a line on a million pages costs one small sketch per task.  Lines whose
 estimate lies near the threshold get an exact distinct count.
 
-A document that consists mostly of such lines is a copy, not a page with
+A document that consists of nothing but such lines is a copy, not a page with
 boilerplate around its own text.  It is left whole, for the de-duplication of documents.
 
 Defined results: null and empty texts stay as they are, and blank lines are never removed.  A null
@@ -23,8 +23,6 @@ from epicurve.llm.common import attach, once
 MIN_SITES = 10
 #: Sketch size (log2 of its registers) and the relative error beyond which no estimate strays.
 SKETCH, DOUBT = 8, 0.25
-#: The share of its characters that a document must keep.
-OWN_SHARE = 0.5
 
 
 def line_key(line: Column) -> Column:
@@ -54,7 +52,7 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = M
     marked = attach(docs.withColumn("_text_key", key), listed.withColumnRenamed("key", "_text_key"), "_text_key", "_copies", F.xxhash64(F.monotonically_increasing_id()))
     own = F.filter(F.split("text", "\n"), lambda x: (F.trim(x) == "") | ~F.array_contains("_lines", line_key(x)))
     cleaned = marked.withColumn("_own", F.when(F.col("_lines").isNotNull(), F.array_join(own, "\n")))
-    worth = F.length("_own") >= F.length("text") * OWN_SHARE
+    worth = F.trim(F.replace("_own", F.lit("\n"))) != ""
     breaks = lambda column: F.length(column) - F.length(F.replace(column, F.lit("\n")))
     removed = F.when(worth, breaks(F.col("text")) - breaks(F.col("_own"))).otherwise(0)
     columns = [F.when(worth, F.col("_own")).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c) for c in docs.columns]

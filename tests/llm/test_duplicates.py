@@ -106,6 +106,14 @@ def test_lines_on_many_sites_go_and_copied_documents_stay(spark):
         assert (found[i].text, found[i].removed_lines) == (wanted, int(i < 12))
 
 
+def test_short_pages_lose_their_long_menus(spark):
+    menu = "\n".join(f"{sentence(i, 12)}" for i in range(8))
+    texts = [*[f"{menu}\n\nOwn text {i}." for i in range(12)], f"{menu}\n \n"]
+    docs = table(spark, texts, source=[f"s{i}" for i in range(13)])
+    found = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.remove_boilerplate(docs, min_sites=10).collect()}
+    assert found == {**{i: (f"\nOwn text {i}.", 8) for i in range(12)}, 12: (texts[12], 0)}
+
+
 def test_line_counts_near_the_threshold_are_exact(spark):
     rows = [(line, f"s{i}") for line in range(1, 40) for i in range(line)] * 2
     lines = spark.createDataFrame(rows, "line bigint, site string")
