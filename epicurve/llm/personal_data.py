@@ -44,7 +44,7 @@ LOOSE = {
     "ip": re.compile(r"(?<![0-9.])([0-9]{1,3}(?:\.[0-9]{1,3}){3})(?![0-9])"),
     "card": re.compile(r"(?<![0-9])([0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9])"),
     "phone": re.compile(r"(?<![0-9+])(\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4})(?![0-9])"),
-    "secret": re.compile(r"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{20,200})(?![A-Za-z0-9+/_-])"),
+    "secret": re.compile(r"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{20,})(?![A-Za-z0-9+/_-])"),
 }
 HINTS = re.compile(r"(?i)\b(token|key|secret|password|passwd|pwd|auth|bearer|api|phone|tel|call|mobile|fax|card|visa|ip|host|server)\b")
 
@@ -134,9 +134,11 @@ def made_value(kind: str, true: bool, r: random.Random) -> str:
             return r.choice(["({}) {}-{}", "{}-{}-{}", "{}.{}.{}", "{} {} {}"]).format(number(3), number(3), number(4))
         return r.choice(["-", "/"]).join([number(4), number(3), number(3), number(4)])
     if true:
-        value = "".join(r.choices(r.choice(["0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"]), k=r.choice([24, 32, 40, 64])))
+        value = "".join(r.choices(r.choice(["0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"]), k=r.choice([24, 32, 40, 64, r.randint(100, 1000)])))
         return r.choice(['token = "{}"', "api_key: {}", "secret={}", "{}"]).format(value)
-    words = ["".join(r.choices("etaoinshrdlu", k=r.randint(3, 9))) for _ in range(5)]
+    if r.random() < 0.1:
+        return r.choice("-_/x") * r.randint(20, 1000)
+    words = ["".join(r.choices("etaoinshrdlu", k=r.randint(3, 9))) for _ in range(r.choice([5, 5, 5, r.randint(20, 150)]))]
     return r.choice(["-", "/", "_", ""]).join(words) + r.choice(["", number(2)])
 
 

@@ -95,6 +95,16 @@ def test_redaction_adds_secrets_and_leaves_prose(spark):
     assert [tuple(s) for s in spans[7].spans] == [("secret", 13, 53)] and spans[7].base == []
 
 
+def test_long_secrets_are_found_whole_and_long_rulers_stay(spark):
+    r, letters = random.Random(9), "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    secrets = ["".join(r.choices(letters, k=k)) for k in (150, 201, 400, 900)]  # made up
+    texts = [*[f'and token = "{s}" then' for s in secrets], "above " + "-" * 300 + " below", *[sentence(i, 80) for i in range(60)]]
+    docs = table(spark, texts)
+    clean = {row.doc_id: row.text for row in personal_data.redact(docs, personal_data.train(docs)).collect()}
+    assert [clean[i] for i in range(4)] == ['and token = "<secret>" then'] * 4
+    assert all(clean[i] == texts[i] for i in range(4, len(texts)))
+
+
 def test_pipeline_takes_odd_rows_and_an_empty_table(spark):
     texts = [*ODD, *[sentence(i) for i in range(40)]]
     docs = table(spark, texts, lang=["xa"] * len(texts), source=["s"] * len(texts)).select("doc_id", "text", "lang", "source", "n_chars")
