@@ -2,11 +2,11 @@
 
 A token is a run of characters of one kind: lower case, upper case, digits or signs.
 Every token has a fixed random index vector; its context vector is the sum of the index
-vectors of its neighbours in the sample, so tokens used alike get alike vectors.  A document
+vectors of its neighbours in all documents, so tokens used alike get alike vectors.  A document
 is the mean of its tokens' vectors.  A network of two layers turns that into a
 probability, which a temperature fitted on documents set apart makes honest.
 
-Bounds: vectors and network are learned from about ``SAMPLE`` labelled documents.
+Bounds: the network is learned from about ``SAMPLE`` labelled documents.
 Tokens share ``SLOTS`` vectors by hash, so the model has the same size on any corpus.
 
 Defined results: a null or empty text gets the score of a document without tokens.  Labels
@@ -79,8 +79,8 @@ def index_vectors() -> np.ndarray:
     return np.random.default_rng(7).choice([-1.0, 0.0, 1.0], (SLOTS, SIZE), p=[0.1, 0.8, 0.1])
 
 
-def context_vectors(sample: DataFrame) -> np.ndarray:
-    """Unit context vectors by slot, summed over the sample; a slot it lacks has its index vector."""
+def context_vectors(docs: DataFrame) -> np.ndarray:
+    """Unit context vectors by slot, summed over all texts; a slot they lack has its index vector."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, index = Tokens(), index_vectors()
@@ -100,7 +100,7 @@ def context_vectors(sample: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(at), *[pa.array(sums[at, i]) for i in range(SIZE)]], ["slot", *names])
 
     names = [f"v{i}" for i in range(SIZE)]
-    parts = sample.select("text").mapInArrow(count, "slot bigint, " + ", ".join(f"{n} double" for n in names))
+    parts = docs.select("text").mapInArrow(count, "slot bigint, " + ", ".join(f"{n} double" for n in names))
     found = parts.groupBy("slot").agg(*[F.sum(n).alias(n) for n in names]).toArrow()
     vectors = index_vectors()
     if found.num_rows:
@@ -174,13 +174,13 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, Network]:
-    """Vectors and network from labelled documents; ``labels`` has ``doc_id`` and ``label`` (0 or 1)."""
+    """Vectors from all documents and a network from labelled ones; ``labels`` has ``doc_id`` and ``label`` (0 or 1)."""
     labels = labels.where("doc_id is not null and label is not null")
     every = max(1, labels.count() // SAMPLE)
     some = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
     # About SAMPLE rows of two numbers, so this side is small on any corpus.
     sample = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id")
-    vectors = context_vectors(sample)
+    vectors = context_vectors(docs)
     found = features(sample, vectors).toArrow()
     at = np.argsort(found.column("doc_id").to_numpy(), kind="stable")
     x = np.frombuffer(b"".join(found.column("features").to_pylist()), np.float64).reshape(-1, SIZE + 1)

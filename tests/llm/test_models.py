@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -66,6 +67,16 @@ def test_quality_of_texts_not_learned_from(spark):
     assert {round(r.score, 6) for r in unlabelled.collect()} == {0.5}
 
 
+def test_words_of_unlabelled_documents_have_context_vectors(spark):
+    docs = table(spark, [sentence(i, 50) for i in range(40)])
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("label")).where("doc_id < 10")
+    vectors, _ = quality.train(docs, labels)
+    slots, _ = quality.Tokens().slots([sentence(i, 50) for i in range(10, 40)])
+    index = quality.index_vectors()[slots]
+    index /= np.maximum(np.linalg.norm(index, axis=1, keepdims=True), 1e-9)
+    assert not np.isclose(vectors[slots], index).all(axis=1).any()
+
+
 #: Made-up personal data and what the strict patterns must find in it.
 CASES = {
     "x@y.zz a@b": [("email", 0, 6)],
