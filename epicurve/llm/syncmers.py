@@ -8,12 +8,14 @@ anchors wherever it stands, and an edit only moves the anchors it touches.
 Texts of few words, and those in scripts without blanks, also get anchors from their
 characters, in windows of four.
 
-The fingerprint holds the ``SKETCH`` smallest anchor hashes.  Two fingerprints estimate the share
-of anchors that the texts have in common (exactly so for shorter texts).
+The fingerprint holds the ``SKETCH`` smallest anchor hashes of words, and as many of characters.  Two
+fingerprints estimate the share of anchors that the texts have in common (exactly so for
+shorter texts).  They are compared by characters if both texts have such anchors, else by words, so a
+text that grows past ``FEW_WORDS`` stays like its old self.  The last bit of a hash tells its kind.
 
 Defined results: null counts as an empty text, whose fingerprint is empty; two empty
 fingerprints are alike (1.0), an empty one is like no other (0.0).  A text too short for an anchor is
-known by the hash of the whole text.  Repeated rows have equal fingerprints.
+known by the hash of the whole text, as if it were one of characters.  Repeated rows have equal fingerprints.
 """
 
 from __future__ import annotations
@@ -26,11 +28,18 @@ from epicurve.llm.common import partitions, text_or_empty
 SKETCH = 64
 #: Texts with fewer words also use their characters.
 FEW_WORDS = 64
+#: The last bit of the hashes of each kind of anchor.
+WORDS, LETTERS = 0, 1
 #: Ranges of ids per shuffle partition when documents are put in order.
 RANGES = 8
 
 
-def _anchors(docs: DataFrame, units: str, out: str) -> DataFrame:
+def _of_kind(value: Column, kind: int) -> Column:
+    """``value`` with the last bit that marks ``kind``."""
+    return value.bitwiseAND(F.lit(-2)).bitwiseOR(F.lit(kind))
+
+
+def _anchors(docs: DataFrame, units: str, out: str, kind: int) -> DataFrame:
     """Add the anchors of the unit hashes in ``units``: an array of ``hash`` and ``at`` (the first unit)."""
     pairs = F.transform(units, lambda x, i: F.xxhash64(x, F.get(units, i + 1)))
     docs = docs.withColumn("_pairs", F.when(F.size(units) > 1, F.slice(pairs, 1, F.size(units) - 1)))
@@ -38,7 +47,7 @@ def _anchors(docs: DataFrame, units: str, out: str) -> DataFrame:
 
     def anchor(x: Column, i: Column) -> Column:
         closed = F.least(x, pair(i + 3)) <= F.least(pair(i + 1), pair(i + 2))
-        run = F.struct(F.xxhash64(x, pair(i + 2), pair(i + 3)).alias("hash"), i.alias("at"))
+        run = F.struct(_of_kind(F.xxhash64(x, pair(i + 2), pair(i + 3)), kind).alias("hash"), i.alias("at"))
         return F.when(pair(i + 3).isNotNull() & closed, run)
 
     found = F.filter(F.transform("_pairs", anchor), lambda a: a.isNotNull())
@@ -54,27 +63,36 @@ def with_anchors(docs: DataFrame, text: str = "text") -> DataFrame:
     docs = docs.withColumn("_letters", F.when(F.size("_words") < FEW_WORDS, F.split(text_or_empty(text), "")))
     windows = F.transform("_letters", lambda c, i: F.xxhash64(c, *[F.get("_letters", i + d) for d in (1, 2, 3)]))
     docs = docs.withColumn("_windows", windows).withColumn("_units", F.transform("_words", lambda w: F.xxhash64(w)))
-    docs = _anchors(_anchors(docs, "_units", "word_anchors"), "_windows", "letter_anchors")
+    docs = _anchors(_anchors(docs, "_units", "word_anchors", WORDS), "_windows", "letter_anchors", LETTERS)
     return docs.drop("_words", "_letters", "_windows", "_units")
 
 
 def with_sketch(docs: DataFrame, out: str, text: str = "text") -> DataFrame:
-    """Add the fingerprint of ``text`` as an array of hashes, the smallest first."""
-    hashes = lambda name: F.coalesce(F.transform(name, lambda a: a["hash"]), F.array().cast("array<bigint>"))
-    docs = with_anchors(docs, text).withColumn("_all", F.concat(hashes("word_anchors"), hashes("letter_anchors")))
-    whole = F.when(text_or_empty(text) == "", F.array().cast("array<bigint>")).otherwise(F.array(F.xxhash64(text)))
-    least = F.slice(F.sort_array(F.array_distinct("_all")), 1, SKETCH)
-    return docs.withColumn(out, F.when(F.size("_all") > 0, least).otherwise(whole)).drop(
-        "_all", "word_anchors", "letter_anchors"
+    """Add the fingerprint of ``text`` as an array of hashes: those of words, then those of
+    characters, the smallest of each first."""
+    none = F.array().cast("array<bigint>")
+    hashes = lambda name: F.coalesce(F.transform(name, lambda a: a["hash"]), none)
+    least = lambda name: F.slice(F.sort_array(F.array_distinct(hashes(name))), 1, SKETCH)
+    docs = with_anchors(docs, text).withColumn("_least", F.concat(least("word_anchors"), least("letter_anchors")))
+    whole = F.when(text_or_empty(text) == "", none).otherwise(F.array(_of_kind(F.xxhash64(text), LETTERS)))
+    return docs.withColumn(out, F.when(F.size("_least") > 0, F.col("_least")).otherwise(whole)).drop(
+        "_least", "word_anchors", "letter_anchors"
     )
 
 
 def likeness(a: str, b: str) -> Column:
     """The estimated share of common anchors of two fingerprints: those in both among the
-    smallest of either."""
-    least = F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH)
-    both = F.size(F.array_intersect(F.array_intersect(a, b), least))
-    return F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(both / F.greatest(F.size(least), F.lit(1)))
+    smallest of either, of a kind that both have."""
+
+    def share(kind: int) -> Column:
+        x, y = [F.filter(s, lambda h: h.bitwiseAND(F.lit(1)) == kind) for s in (a, b)]
+        least = F.slice(F.sort_array(F.array_union(x, y)), 1, SKETCH)
+        return F.size(F.array_intersect(F.array_intersect(x, y), least)) / F.greatest(F.size(least), F.lit(1))
+
+    # Characters stand last, so the last hash tells whether there are any.
+    letters = lambda s: F.coalesce(F.get(s, F.size(s) - 1).bitwiseAND(F.lit(1)) == LETTERS, F.lit(False))
+    alike = F.when(letters(a) & letters(b), share(LETTERS)).otherwise(share(WORDS))
+    return F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(alike)
 
 
 def as_text(sketch: str) -> Column:

@@ -132,6 +132,16 @@ def test_anchors_follow_their_passage(spark):
     assert [r.n for r in pairs.select(syncmers.likeness("a", "b").alias("n")).collect()] == [1.0, 0.0, 1.0, 0.0]
 
 
+def test_near_copies_are_alike_at_every_length(spark):
+    words = sentence(12, 80).split()
+    lengths = [20, 21, 62, 63, 64, 65, 79, 80]
+    docs = table(spark, [" ".join(words[:n]) for n in lengths])
+    prints = [r.s for r in syncmers.with_sketch(docs, "s").orderBy("doc_id").collect()]
+    pairs = spark.createDataFrame(list(zip(prints, prints[1:], strict=False)), "a array<bigint>, b array<bigint>")
+    found = [r.n for r in pairs.select(syncmers.likeness("a", "b").alias("n")).collect()]
+    assert all(found[i] > 0.85 for i in (0, 2, 3, 4, 6)) and found[1] < 0.5
+
+
 def test_next_document_wraps_around(spark):
     docs = table(spark, [f"t{i}" for i in range(50)], ids=[i * i for i in range(50)]).select("doc_id", "text")
     found = syncmers.with_next(docs, "s").select("text", F.col("next.text").alias("after")).collect()
