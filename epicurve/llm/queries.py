@@ -91,15 +91,16 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fingerprints of every text and of an edited one, and how alike they are.
+    """All anchors of every text with their places, its fingerprint and that of an edited text, and how
+    alike they are.
 
     The edited text has its second half replaced by the beginning of the next document.
     """
     docs = documents(spark, base_dir).select("doc_id", text_or_empty().alias("text"))
-    docs = syncmers.with_next(docs, "sketch")
+    docs = syncmers.with_anchors(syncmers.with_next(docs, "sketch"))
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.left("text", F.length("text") - half), F.left("next.text", half))
-    docs = docs.select("doc_id", F.length("text").alias("n_chars"), "sketch", F.col("next.sketch").alias("following"), edited.alias("edited"))
+    docs = docs.select("doc_id", F.length("text").alias("n_chars"), "sketch", F.col("next.sketch").alias("following"), edited.alias("edited"), syncmers.all_anchors().alias("anchors"))
     docs = syncmers.with_sketch(docs, "edited_sketch", "edited")
     return docs.select(
         "doc_id",
@@ -109,6 +110,7 @@ def fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
         syncmers.as_text("edited_sketch").alias("edited_fingerprint"),
         syncmers.likeness("sketch", "edited_sketch").alias("near_edited"),
         syncmers.likeness("sketch", "following").alias("near_next"),
+        "anchors",
     )
 
 

@@ -8,7 +8,8 @@ anchors wherever it stands, and an edit only moves the anchors it touches.
 Texts of few words, and those in scripts without blanks, also get anchors from their
 characters, in windows of four.
 
-The fingerprint holds the ``SKETCH`` smallest anchor hashes of words, and as many of characters.  Two
+All anchors with their places say which passages two texts share, however long the texts are
+(``shared_passages``).  The fingerprint only sums them up: it holds the ``SKETCH`` smallest anchor hashes of words, and as many of characters.  Two
 fingerprints estimate the share of anchors that the texts have in common (exactly so for
 shorter texts).  They are compared by characters if both texts have such anchors, else by words, so a
 text that grows past ``FEW_WORDS`` stays like its old self.  The last bit of a hash tells its kind.
@@ -30,6 +31,10 @@ SKETCH = 64
 FEW_WORDS = 64
 #: The last bit of the hashes of each kind of anchor.
 WORDS, LETTERS = 0, 1
+#: How many words or characters an anchor covers, by kind.
+COVERS = [5, 8]
+#: So many anchors in line make a shared passage.
+IN_LINE = 4
 #: Ranges of ids per shuffle partition when documents are put in order.
 RANGES = 8
 
@@ -67,6 +72,46 @@ def with_anchors(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.drop("_words", "_letters", "_windows", "_units")
 
 
+def all_anchors() -> Column:
+    """The anchors of both kinds that ``with_anchors`` added, in one array."""
+    none = F.array().cast("array<struct<hash: bigint, at: int>>")
+    return F.concat(F.coalesce("word_anchors", none), F.coalesce("letter_anchors", none))
+
+
+def shared_passages(left: DataFrame, right: DataFrame, least: int = IN_LINE) -> DataFrame:
+    """The passages that texts of ``left`` and texts of ``right`` have in common.
+
+    Both tables have ``doc_id`` and ``anchors`` (see ``all_anchors``).  Anchors that two texts share at the
+    same distance from each other form one passage, if there are at least ``least``.  Returns
+    ``left_id, right_id, unit`` (word or character), ``left_at, right_at`` (the first unit in
+    each text), ``length`` (up to the last common anchor) and ``anchors``, their number.
+    """
+
+    def placed(docs: DataFrame, side: str) -> DataFrame:
+        # Not explode: its test for empty arrays would compute the anchors again, inside out.
+        rows = docs.select(F.col("doc_id").alias(f"{side}_id"), F.explode_outer("anchors").alias("a"))
+        return rows.select(f"{side}_id", F.col("a.hash").alias("hash"), F.col("a.at").alias(f"{side}_at"))
+
+    met = placed(left, "left").join(placed(right, "right"), "hash")
+    letters = (F.col("hash").bitwiseAND(F.lit(1)) == LETTERS).alias("_letters")
+    covered = F.when(F.col("_letters"), COVERS[LETTERS]).otherwise(COVERS[WORDS])
+    lined = met.groupBy("left_id", "right_id", letters, (F.col("left_at") - F.col("right_at")).alias("_offset")).agg(
+        F.min("left_at").alias("left_at"),
+        F.min("right_at").alias("right_at"),
+        F.max("left_at").alias("_last"),
+        F.countDistinct("left_at").alias("anchors"),
+    )
+    return lined.where(F.col("anchors") >= least).select(
+        "left_id",
+        "right_id",
+        F.when(F.col("_letters"), "character").otherwise("word").alias("unit"),
+        "left_at",
+        "right_at",
+        (F.col("_last") - F.col("left_at") + covered).alias("length"),
+        "anchors",
+    )
+
+
 def with_sketch(docs: DataFrame, out: str, text: str = "text") -> DataFrame:
     """Add the fingerprint of ``text`` as an array of hashes: those of words, then those of
     characters, the smallest of each first."""

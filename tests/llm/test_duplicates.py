@@ -132,6 +132,18 @@ def test_anchors_follow_their_passage(spark):
     assert [r.n for r in pairs.select(syncmers.likeness("a", "b").alias("n")).collect()] == [1.0, 0.0, 1.0, 0.0]
 
 
+def test_short_passage_is_found_in_long_texts(spark):
+    passage, short = sentence(20, 50), sentence(21, 30)
+    texts = [f"{sentence(22, 1500)} {passage} {sentence(23, 900)}", f"{sentence(24, 700)} {passage} {sentence(25, 2000)}", f"so {short}", short, None]
+    docs = syncmers.with_anchors(table(spark, texts)).select("doc_id", syncmers.all_anchors().alias("anchors"))
+    found = syncmers.shared_passages(docs, docs.union(docs)).where("left_id < right_id").collect()
+    words = {(r.left_id, r.right_id): r for r in found if r.unit == "word"}
+    assert set(words) == {(0, 1), (2, 3)} and {(r.left_id, r.right_id) for r in found if r.unit == "character"} == {(2, 3)}
+    assert all(r.left_at - r.right_at == 3 for r in found if r.unit == "character")
+    long = words[0, 1]
+    assert long.left_at - long.right_at == 800 and 1500 <= long.left_at < 1510 and 40 <= long.length <= 50
+
+
 def test_near_copies_are_alike_at_every_length(spark):
     words = sentence(12, 80).split()
     lengths = [20, 21, 62, 63, 64, 65, 79, 80]
