@@ -56,6 +56,15 @@ def county_population(census: DataFrame, year: int = DEFAULT_YEAR, agegrp: int =
     return grouped_sum(keyed, ["state", "county_key"], ["tot_pop"]).select("state", "county_key", "tot_pop")
 
 
+def keyed_population(dimension: DataFrame, year: int = DEFAULT_YEAR, agegrp: int = DEFAULT_AGEGRP) -> DataFrame:
+    """Population and division per (state, county_key) of a :func:`dimension`; the division is NULL
+    in states that belong to none."""
+    people = dimension.filter((F.col("year") == year) & (F.col("agegrp") == agegrp) & F.col("county_key").isNotNull())
+    return people.groupBy(F.col("stname").alias("state"), "county_key").agg(
+        F.max("region").alias("region"), F.coalesce(F.sum("tot_pop"), F.lit(0).cast("long")).alias("tot_pop")
+    )
+
+
 def with_region(population: DataFrame, divisions: DataFrame) -> DataFrame:
     """Population with the division of its state; states without one drop out.
 

@@ -9,6 +9,8 @@ with one current line per (county, state, date): the one with the greatest
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -104,8 +106,9 @@ def quarantine_of(triaged: DataFrame) -> DataFrame:
     )
 
 
-def current_lines(valid: DataFrame) -> DataFrame:
-    """The current line per (county, state, date), as one aggregate.
+def current_lines(valid: DataFrame, values: Sequence[str] = ("fips", "cases", "deaths")) -> DataFrame:
+    """The current line per (county, state, date), as one aggregate; ``values`` are the
+    columns it keeps besides the key, ``report_id`` and ``received_at``.
 
     The greatest struct led by ``(received_at, report_id)`` is the current
     line; the rest of the struct only rides along, since one report_id is one
@@ -113,20 +116,38 @@ def current_lines(valid: DataFrame) -> DataFrame:
     and revisions collapse map-side.
     """
     picked = valid.groupBy(*KEY).agg(
-        F.max(F.struct("received_at", "report_id", "fips", "cases", "deaths")).alias("line")
+        F.max(F.struct("received_at", "report_id", *values)).alias("line")
     )
     return picked.select(
         F.col("line.report_id").alias("report_id"),
         "date",
         "county",
         "state",
-        F.col("line.fips").alias("fips"),
-        F.col("line.cases").alias("cases"),
-        F.col("line.deaths").alias("deaths"),
+        *[F.col(f"line.{c}").alias(c) for c in values],
         F.col("line.received_at").alias("received_at"),
     )
 
 
+def arrival_profile(valid: DataFrame, max_lag: int) -> DataFrame:
+    """How many of a state's county-days had arrived, and had their final version, a number of
+    days after the day they report.
+
+    A county-day arrives with its first line and settles with the one that is current in the end.
+    The lags of both are found by one aggregate per county-day and counted per state, which
+    leaves at most a few hundred rows a state; only these are summed up over the lags.
+    Lines that came before the day they report count from lag 0.
+    """
+    days = valid.groupBy(*KEY).agg(F.min("received_at").alias("first"), F.max("received_at").alias("final"))
+    lag = lambda moment: F.least(F.greatest(F.datediff(F.to_date(moment), "date"), F.lit(0)), F.lit(max_lag + 1))
+    counted = days.groupBy("state", lag("first").alias("first"), lag("final").alias("final")).agg(F.count("*").alias("n"))
+    at_lag = counted.withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(max_lag))))
+    up_to = lambda moment: F.sum(F.when(F.col(moment) <= F.col("lag"), F.col("n")).otherwise(0))
+    sums = at_lag.groupBy("state", "lag").agg(
+        F.sum("n").alias("keys"), up_to("first").alias("arrived"), up_to("final").alias("settled")
+    )
+    return sums.withColumns({f"{c}_share": F.col(c) / F.col("keys") for c in ("arrived", "settled")})
+
+
 def known_at(raw: DataFrame, moment) -> DataFrame:
     """Lines received at or before ``moment`` (a timestamp or its text)."""
     ts = F.lit(moment).cast("timestamp_ntz") if not isinstance(moment, F.Column) else moment

@@ -58,8 +58,13 @@ def keyed(valid: DataFrame) -> DataFrame:
 
 
 def matched(valid: DataFrame, population: DataFrame) -> DataFrame:
-    """Valid lines of counties that have a population row (inner join)."""
-    return keyed(valid).join(population, ["county_key", "state"], "inner")
+    """Valid lines of counties that have a population row (inner join).
+
+    The key is never NULL here (a name that is NULL gets a key that no county has).  Spark would
+    otherwise test it for NULL below the aggregates and so run the name patterns on every raw line.
+    """
+    key = F.coalesce(report_county_key("county"), F.lit("\0"))
+    return valid.withColumn("county_key", key).join(population, ["county_key", "state"], "inner")
 
 
 def rates(valid: DataFrame, population: DataFrame) -> DataFrame:
@@ -69,7 +74,12 @@ def rates(valid: DataFrame, population: DataFrame) -> DataFrame:
     extra population columns (such as ``region``).  NULL counts and
     increments become 0 after the increments are taken.
     """
-    current = matched(current_lines(valid), population).withColumn(ORDER, day_number("date"))
+    return current_rates(current_lines(valid, MEASURES), population)
+
+
+def current_rates(current: DataFrame, population: DataFrame) -> DataFrame:
+    """:func:`rates` of lines that are known to be one per county and day, such as a stored clean table."""
+    current = matched(current, population).withColumn(ORDER, day_number("date"))
     inc = increments(current, SERIES, ORDER, MEASURES)
     zeroed = inc.withColumns(
         {c: F.coalesce(F.col(c), F.lit(0).cast("long")) for c in ["cases", "deaths", "cases_new", "deaths_new"]}
@@ -94,7 +104,8 @@ def latest_per_series(valid: DataFrame, population: DataFrame) -> DataFrame:
     newest dates of the county-day table.
     """
     newest = valid.groupBy("county", "state").agg(F.max("date").alias("latest_date"))
-    return keyed(newest).join(population.select("county_key", "state"), ["county_key", "state"], "left_semi")
+    # Population has one row per key, so this keeps one row per series.
+    return matched(newest, population.select("county_key", "state"))
 
 
 def latest_date(valid: DataFrame, population: DataFrame) -> Column:

@@ -81,6 +81,12 @@ def report_revision_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return rep.revision_audit(_valid(spark, base_dir))
 
 
+def reporting_delay_profile(spark: SparkSession, base_dir: str, max_lag: int = 30) -> DataFrame:
+    """How complete each state's reports are a number of days after the day they report, to choose
+    how far behind the newest date the monitors should read."""
+    return rep.arrival_profile(_valid(spark, base_dir), max_lag)
+
+
 def daily_increments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cumulative counts to daily new cases and deaths per (county, state)."""
     series = ["county", "state"]
@@ -311,9 +317,7 @@ def _case_load_frame(spark, base_dir, floor: int, valid: DataFrame | None = None
     """(population with region, per-row monitor frame of counties above ``floor``)."""
     pop = county_population_region(spark, base_dir)
     valid = valid if valid is not None else _valid(spark, base_dir)
-    big = pop.filter(F.col("tot_pop") > floor)
-    frame = mon.with_weekly_change(mon.with_load(cd.rates(valid, big)))
-    return pop, frame
+    return pop, mon.case_load_frame(cd.rates(valid, pop.filter(F.col("tot_pop") > floor)))
 
 
 # Output name of each internal column of the case-load monitor.  Spark resolves
@@ -322,7 +326,7 @@ def _case_load_frame(spark, base_dir, floor: int, valid: DataFrame | None = None
 CASE_LOAD_RENAMES = {"County": "county_label", "Population": "tot_pop", "current_cases": "cases_new_sum14"}
 
 
-def _case_load_output(frame: DataFrame, columns: list[str]) -> DataFrame:
+def case_load_output(frame: DataFrame, columns: list[str]) -> DataFrame:
     return frame.select(*[F.col(CASE_LOAD_RENAMES.get(c, c)).alias(c) for c in columns])
 
 
@@ -346,28 +350,33 @@ def case_load_monitor_from_lines(
     pop, frame = _case_load_frame(spark, base_dir, floor, valid)
     anchor = cd.anchor_date(valid, pop, lag_days)
     snap = frame.filter((F.col("date") == anchor) & (F.col("tot_pop") > floor))
-    return _case_load_output(snap, CASE_LOAD_COLUMNS)
+    return case_load_output(snap, CASE_LOAD_COLUMNS)
 
 
 def monitor_backfill(spark: SparkSession, base_dir: str, floor: int = mon.SNAPSHOT_FLOOR) -> DataFrame:
     """The case-load monitor as it reads with every date of the history as anchor."""
     _, frame = _case_load_frame(spark, base_dir, floor)
     rows = frame.filter(F.col("tot_pop") > floor).withColumnRenamed("date", "anchor")
-    return _case_load_output(
+    return case_load_output(
         rows,
         ["anchor", "County", "Population", "current_cases", "cases_new_per1k_sum14",
          "last_wk_cases", "two_wks_ago_cases", "wkly_diff"],
     )
 
 
+def signal_backtest(spark: SparkSession, base_dir: str, floor: int = mon.SNAPSHOT_FLOOR) -> DataFrame:
+    """How well a county's weekly change foretold the next week's, per anchor date: the number of
+    counties, the correlation and the share that kept their direction."""
+    _, frame = _case_load_frame(spark, base_dir, floor)
+    return mon.signal_backtest(frame)
+
+
 DASHBOARD_COLUMNS = ["County", "region", "Population", "current_cases", "wkly_diff", "cases_new_per1k_sum14"]
 
 
 def dashboard_points(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monitor rows shown on the scatter: plausible change and a positive load."""
-    m = case_load_monitor(spark, base_dir)
-    keep = mon.change_is_plausible() & F.coalesce(F.col("cases_new_per1k_sum14") > 0, F.lit(False))
-    return m.filter(keep).select(*DASHBOARD_COLUMNS)
+    return mon.on_dashboard(case_load_monitor(spark, base_dir)).select(*DASHBOARD_COLUMNS)
 
 
 def dashboard_highlight(spark: SparkSession, base_dir: str, label: str = "Saint Albrecht, Washington") -> DataFrame:
@@ -539,21 +548,26 @@ PER_CAPITA_COLUMNS = [
 ]
 
 
-def per_capita_series(
-    spark: SparkSession, base_dir: str, floor: int = 1_000_000, run_time: _dt.datetime | None = None
-) -> DataFrame:
-    """Full per-capita history of counties above ``floor``, exported as JSON records
-    under a run-time stamped name; returns the exported records."""
-    pop = county_population(spark, base_dir).filter(F.col("tot_pop") > floor)
-    r = _rates(spark, base_dir, pop)
+def per_capita_rows(rates: DataFrame) -> DataFrame:
+    """The exported columns of every county-day row."""
     w = series_window(cd.SERIES, cd.ORDER)
-    df = r.withColumns(
+    return rates.withColumns(
         {
             "cases_shifted": F.coalesce(F.lag("cases").over(w), F.lit(0).cast("long")),
             "cases_per10k": per_capita("cases", "tot_pop", 10_000),
             "cases_new_per1k_ma": rolling_mean("cases_new_per1k", 5, w),
         }
     ).select(*PER_CAPITA_COLUMNS)
+
+
+def per_capita_series(
+    spark: SparkSession, base_dir: str, floor: int = 1_000_000, run_time: _dt.datetime | None = None
+) -> DataFrame:
+    """Full per-capita history of counties above ``floor``, exported as JSON records
+    under a run-time stamped name; returns the exported records."""
+    pop = county_population(spark, base_dir).filter(F.col("tot_pop") > floor)
+    r = _rates(spark, base_dir, pop)
+    df = per_capita_rows(r)
     out = f"{job_dir(spark, 'per_capita_series', base_dir)}/{sinks.stamped_name('cases_percap', run_time)}"
     sinks.write_json_records(sorted_output(df), out)
     schema = T.StructType(
@@ -609,6 +623,36 @@ def workbook_sheet_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.select("row_id", "sheet", "county", "day", "value")
 
 
+def source_reconciliation(spark: SparkSession, base_dir: str, state: str = "Washington") -> DataFrame:
+    """Weekly cases and deaths per county in the state's own workbook against the feed.
+
+    Weeks start on Monday.  Weeks and counties that only one source has stay, with NULL on
+    the other side.  Both sources are brought to the same columns and summed by one
+    aggregate, which combines before its shuffle and needs no join.
+    """
+    feed = daily_increments(spark, base_dir).filter(F.col("state") == state)
+    workbook = workbook_sheet_rows(spark, base_dir).filter(F.col("day").isNotNull())
+    week = lambda day: F.trunc(day, "week").alias("week")
+    none = F.lit(None).cast("long")
+    known = lambda c: F.coalesce(F.col(c), F.lit(0).cast("long"))
+    on = lambda sheet: F.when(F.col("sheet") == sheet, known("value"))
+    names = ["feed_cases", "workbook_cases", "feed_deaths", "workbook_deaths"]
+    lines = feed.select("county", week("date"), known("cases_new"), none, known("deaths_new"), none).union(
+        workbook.select("county", week("day"), none, on("Cases"), none, on("Deaths"))
+    )
+    sums = lines.toDF("county", "week", *names).groupBy("county", "week").agg(*[F.sum(c).alias(c) for c in names])
+    return sums.select(
+        "county",
+        "week",
+        "feed_cases",
+        "workbook_cases",
+        (F.col("workbook_cases") - F.col("feed_cases")).alias("cases_diff"),
+        "feed_deaths",
+        "workbook_deaths",
+        (F.col("workbook_deaths") - F.col("feed_deaths")).alias("deaths_diff"),
+    )
+
+
 def statewide_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Statewide total per sheet series and day (NULL values count as 0)."""
     rows = _sheet_values(_newest_workbook(tables.workbook_rows(spark, base_dir))).filter(F.col("day").isNotNull())

@@ -100,6 +100,36 @@ def with_changes(df: DataFrame) -> DataFrame:
     )
 
 
+def case_load_frame(rates_df: DataFrame) -> DataFrame:
+    """Every window the case-load monitor reports, at every county-day row."""
+    return with_weekly_change(with_load(rates_df))
+
+
+def on_dashboard(monitor: DataFrame) -> DataFrame:
+    """Monitor rows shown on the scatter: a plausible change and a positive load (NULL fails)."""
+    return monitor.filter(change_is_plausible() & F.coalesce(F.col("cases_new_per1k_sum14") > 0, F.lit(False)))
+
+
+def signal_backtest(frame: DataFrame, period: int = PERIOD_DAYS) -> DataFrame:
+    """How well the weekly change foretold that of the next week, per anchor date.
+
+    ``frame`` holds the monitor at every county-day row.  The value a week later is
+    one more window frame over the same sorted series, so pairing needs no join.  A
+    pair counts if both changes are plausible.  The correlation is NULL for fewer than two
+    pairs and where one side has the same value throughout.
+    """
+    later = F.max("wkly_diff").over(_w().rangeBetween(period, period))
+    now, then = F.col("wkly_diff"), F.col("next_wkly_diff")
+    pairs = frame.withColumn("next_wkly_diff", later).filter(change_is_plausible() & change_is_plausible("next_wkly_diff"))
+    varied = (F.min(now) < F.max(now)) & (F.min(then) < F.max(then))
+    return pairs.groupBy(F.col("date").alias("anchor")).agg(
+        F.count("*").alias("counties"),
+        # corr() itself fails where a side does not vary.
+        F.when(varied, F.try_divide(F.covar_pop(now, then), F.stddev_pop(now) * F.stddev_pop(then))).alias("correlation"),
+        F.avg(((now > 0) == (then > 0)).cast("double")).alias("same_direction"),
+    )
+
+
 def at_anchor(df: DataFrame, anchor: Column, floor: int = SNAPSHOT_FLOOR) -> DataFrame:
     """Rows dated exactly on the anchor with population strictly above ``floor``."""
     return df.filter((F.col("date") == anchor) & (F.col("tot_pop") > floor))

@@ -11,28 +11,16 @@ data (see :mod:`epicurve.schemas`), so every job runs on either.
 * GeoJSON documents are read with a declared schema (field names are case
   sensitive) and their features flattened with ``inline``.  One document is
   one task, so this source scales with the number of files.
-* Workbooks (XLSX) are decoded inside a ``mapInPandas`` task per file with
-  the standard library (``zipfile`` and ``xml.etree``); nothing passes
-  through the driver.
+* Workbooks (XLSX) are decoded by executor tasks (see :mod:`epicurve.sources.workbooks`).
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-import io
-import posixpath
-import re
-import sys
-import zipfile
-from xml.etree import ElementTree
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from epicurve.executors import ship_with_tasks
 from epicurve.schemas import GEOJSON_DOCUMENT, SHEET_COLUMNS
+from epicurve.sources import workbooks
 
 # Text that pandas-style readers treat as a missing value.
 MISSING_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
@@ -124,139 +112,22 @@ def read_hospitals_geojson(spark: SparkSession, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- workbooks
 
-NS = {
-    "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
-    "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
-    "p": "http://schemas.openxmlformats.org/package/2006/relationships",
-}
-EXCEL_EPOCH = _dt.date(1899, 12, 30)
-CELL_REF = re.compile(r"([A-Z]+)(\d+)")
-
-SHEET_CELLS = T.StructType(
-    [
-        T.StructField("workbook", T.StringType()),
-        T.StructField("sheet", T.StringType()),
-        T.StructField("row", T.IntegerType()),
-        T.StructField("header", T.StringType()),
-        T.StructField("value", T.StringType()),
-        T.StructField("kind", T.StringType()),
-    ]
-)
-
-
-def _column_index(letters: str) -> int:
-    n = 0
-    for ch in letters:
-        n = n * 26 + (ord(ch) - 64)
-    return n - 1
-
-
-def _shared_strings(z: zipfile.ZipFile) -> list[str]:
-    if "xl/sharedStrings.xml" not in z.namelist():
-        return []
-    root = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
-    return ["".join(t.text or "" for t in si.iter(f"{{{NS['m']}}}t")) for si in root.findall("m:si", NS)]
-
-
-def _sheet_paths(z: zipfile.ZipFile) -> dict[str, str]:
-    book = ElementTree.fromstring(z.read("xl/workbook.xml"))
-    rels = ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-    targets = {r.get("Id"): r.get("Target") for r in rels.findall("p:Relationship", NS)}
-    out = {}
-    for s in book.findall("m:sheets/m:sheet", NS):
-        target = targets[s.get(f"{{{NS['r']}}}id")]
-        out[s.get("name")] = target.lstrip("/") if target.startswith("/") else posixpath.join("xl", target)
-    return out
-
-
-def sheet_cells(content: bytes, sheets) -> list[tuple[str, int, str, str, str]]:
-    """(sheet, row, header, value text, cell kind) for each data cell of the named sheets.
-
-    Row 1 holds the headers.  Kind is ``n`` for numbers (dates arrive as
-    day serials), ``s`` for text and ``b`` for booleans.
-    """
-    out = []
-    with zipfile.ZipFile(io.BytesIO(content)) as z:
-        strings = _shared_strings(z)
-        paths = _sheet_paths(z)
-        for name in sheets:
-            if name not in paths:
-                continue
-            root = ElementTree.fromstring(z.read(paths[name]))
-            headers: dict[int, str] = {}
-            for row in root.iter(f"{{{NS['m']}}}row"):
-                for c in row.findall("m:c", NS):
-                    m = CELL_REF.match(c.get("r", ""))
-                    if not m:
-                        continue
-                    col, rnum = _column_index(m.group(1)), int(m.group(2))
-                    kind = c.get("t", "n")
-                    if kind == "inlineStr":
-                        text = "".join(t.text or "" for t in c.iter(f"{{{NS['m']}}}t"))
-                        kind = "s"
-                    else:
-                        v = c.find("m:v", NS)
-                        if v is None or v.text is None:
-                            continue
-                        text = v.text
-                        if kind == "s":
-                            text = strings[int(text)]
-                        elif kind in ("str", "e"):
-                            kind = "s"
-                    if rnum == 1:
-                        headers[col] = text
-                    elif col in headers:
-                        out.append((name, rnum, headers[col], text, kind))
-    return out
-
-
-def _serial_or_text_date(value: Column, kind: Column) -> Column:
-    serial = F.date_add(F.lit(EXCEL_EPOCH), F.floor(value.try_cast("double")).cast("int"))
-    return F.when(kind == "n", serial).otherwise(F.when(value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"), F.substring(value, 1, 10).try_cast("date")))
-
 
 def read_workbooks(spark: SparkSession, path: str, sheet_columns: dict = SHEET_COLUMNS) -> DataFrame:
     """Rows of the named sheets of every XLSX file under ``path``, shaped like the workbook table.
 
-    Each sheet's columns and types are declared in ``sheet_columns``
-    (sheet -> [(header, type)]); the first column is the county, the
-    second the day, the third the count.  Cells that do not fit their type
-    become NULL.
+    ``sheet_columns`` gives each sheet's county, day and count columns (sheet ->
+    [(header, type)]).  Cells that do not fit their type become NULL.
     """
-    sheets = list(sheet_columns)
-
-    def decode(batches):
-        for pdf in batches:
-            rows = []
-            for file_path, content in zip(pdf["path"], pdf["content"]):
-                book = posixpath.basename(file_path)
-                for sheet, rnum, header, value, kind in sheet_cells(bytes(content), sheets):
-                    rows.append((book, sheet, rnum, header, value, kind))
-            yield pd.DataFrame(rows, columns=SHEET_CELLS.fieldNames())
-
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
-    cells = files.select("path", "content").mapInPandas(decode, SHEET_CELLS)
-    county = F.max(F.when(F.col("pos") == 0, F.col("value")))
-    day = F.max(F.when(F.col("pos") == 1, F.col("day_value")))
-    count = F.max(F.when(F.col("pos") == 2, F.col("value")))
-    position = F.lit(None).cast("int")
-    for sheet, columns in sheet_columns.items():
-        for i, (header, _) in enumerate(columns):
-            position = F.when((F.col("sheet") == sheet) & (F.col("header") == header), F.lit(i)).otherwise(position)
-    placed = cells.withColumns({"pos": position, "day_value": _serial_or_text_date(F.col("value"), F.col("kind"))})
-    rows = placed.filter(F.col("pos").isNotNull()).groupBy("workbook", "sheet", "row").agg(
-        county.alias("county"), day.alias("day"), count.alias("count")
-    )
-    n = rows.withColumn("n", F.col("count").try_cast("double").try_cast("long"))
-    return n.select(
-        F.xxhash64("workbook", "sheet", "row").alias("row_id"),
+    named = files.select(F.element_at(F.split("path", "/"), -1).alias("workbook"), "content")
+    names = {sheet: [header for header, _ in columns] for sheet, columns in sheet_columns.items()}
+    return workbooks.sheet_rows(named, "workbook", names).select(
+        F.xxhash64("workbook", "sheet", "row_no").alias("row_id"),
         "workbook",
         "sheet",
         "county",
         "day",
-        F.when(F.col("sheet") == "Cases", F.col("n")).alias("new_pos_all"),
-        F.when(F.col("sheet") == "Deaths", F.col("n")).alias("deaths"),
+        F.when(F.col("sheet") == "Cases", F.col("value")).alias("new_pos_all"),
+        F.when(F.col("sheet") == "Deaths", F.col("value")).alias("deaths"),
     )
-
-
-ship_with_tasks(sys.modules[__name__])

@@ -40,6 +40,7 @@ def csv_lines(files: DataFrame, columns: Sequence[str], encoding: str = "utf-8-s
     columns = list(columns)
 
     def parse(batches):
+        csv.field_size_limit(2**31 - 1)
         for pdf in batches:
             for file_id, landed_at, content in zip(pdf["file_id"], pdf["landed_at"], pdf["content"], strict=True):
                 reader = csv.DictReader(io.StringIO(bytes(content).decode(encoding), newline=""))

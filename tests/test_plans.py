@@ -47,6 +47,15 @@ def test_feed_lines_collapse_map_side_before_the_series_windows(spark, small_dir
     assert "partial_max(" in plan
 
 
+def test_name_patterns_and_unused_columns_stay_off_the_raw_lines(spark, small_dir):
+    """County names get their key after repeated lines have collapsed."""
+    for job in (jobs.case_load_monitor, jobs.county_day_rates):
+        lines = _plan(job(spark, small_dir)).splitlines()
+        for at in (i for i, ln in enumerate(lines) if "case_reports.parquet" in ln):
+            shuffle = max(i for i in range(at) if "Exchange" in lines[i])
+            assert not any("city" in ln or "fips" in ln for ln in lines[shuffle : at + 1])
+
+
 def test_feed_scan_reads_only_needed_columns(spark, small_dir):
     plan = _plan(jobs.report_county_key(spark, small_dir))
     assert "ReadSchema: struct<date:string,county:string,state:string>" in plan
