@@ -22,20 +22,21 @@ Stored tables
 
 Versions
 --------
-A batch never changes stored files.  It writes the buckets it touches to new folders, one
-version per batch, and then appends one small file to the ``current`` table, which
-says where each bucket lies.  That file appears in one step, so readers see all of
+A batch never changes the files in use.  Every bucket has two places that take turns: a batch
+writes the buckets it touches to the place not in use, and then one small file
+says where each bucket lies from now on.  That file appears in one step, so readers see all of
 a batch or nothing, and a stop at any point leaves the state before it; the replayed batch
-writes the same version again.  ``current`` also holds the number of buckets.  When a
-run asks for another number, its first batch deals all series out anew.
+writes the same places again.  So disk use stays level however many batches arrive.  A
+reader has until the second batch after its own start to finish.  The small file also
+holds the number of buckets.  When a run asks for another number, its first batch deals all
+series out anew.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,6 +44,8 @@ from epicurve.operators import reports as rep
 from epicurve.operators.series import increments
 from epicurve.schemas import CASE_REPORTS, CLEAN_REPORTS
 from epicurve.settings import job_dir, table_path
+from epicurve.sinks.releases import State
+from epicurve.sources import tables
 
 DEFAULT_BUCKETS = 64
 SERIES = ["county", "state"]
@@ -88,8 +91,9 @@ TABLES = {
     "monitor": MONITOR,
 }
 
-#: Where each bucket of each table lies: the version that wrote it last.
-CURRENT = "version bigint, name string, bucket int, buckets int"
+#: Where each bucket of each table lies: its place and the version that wrote it last.
+CURRENT = "name string, bucket int, place int, version bigint, buckets int"
+PLACES = 2
 
 
 def bucket_of(buckets: int):
@@ -98,45 +102,67 @@ def bucket_of(buckets: int):
 
 
 class Versions:
-    """Tables in buckets under one folder, each bucket in the version that wrote it last."""
+    """Tables in buckets under one folder, each bucket in one of two places that take turns."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder.rstrip("/")
-        spark.createDataFrame([], CURRENT).write.mode("ignore").parquet(f"{self.folder}/current")
-        every = spark.read.schema(CURRENT).parquet(f"{self.folder}/current")
-        last = every.agg(F.max("version").alias("version"), F.max_by("buckets", "version").alias("buckets")).first()
-        self.version, self.buckets = last.version or 0, last.buckets
-        # At most one row per table and bucket.
-        own = every.where(F.col("buckets") == F.lit(self.buckets)).groupBy("name", "bucket").agg(F.max("version").alias("version"))
-        self.places: dict[str, dict[int, list[int]]] = {}
-        for row in own.collect():
-            self.places.setdefault(row.name, {}).setdefault(row.version, []).append(row.bucket)
+        self.state = State(spark, f"{self.folder}/current", CURRENT)
+        self.buckets = self.state.rows[0].buckets if self.state.rows else None
+        #: At most one entry per table and bucket.
+        self.found: dict[str, dict[int, tuple[int, int]]] = {}
+        for row in self.state.rows:
+            self.found.setdefault(row.name, {})[row.bucket] = (row.place, row.version)
 
     def read(self, name: str, schema: T.StructType, only: Sequence[int] | None = None) -> DataFrame:
         """A table as of now, or some of its buckets; only their files are scanned."""
-        parts = []
-        for version, buckets in self.places.get(name, {}).items():
-            wanted = [b for b in buckets if only is None or b in only]
-            if wanted:
-                stored = self.spark.read.schema(_with_bucket(schema)).parquet(self.path(name, version))
-                parts.append(stored.where(F.col("bucket").isin(wanted)).select(*schema.fieldNames()))
-        return reduce(DataFrame.union, parts) if parts else self.spark.createDataFrame([], schema)
-
-    def path(self, name: str, version: int) -> str:
-        return f"{self.folder}/{name}/version={version}"
-
-    def write(self, df: DataFrame, name: str) -> None:
-        """Write buckets of the next version.  Large buckets are split over several tasks."""
-        df.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(self.path(name, self.version + 1))
-
-    def switch(self, buckets: int, written: dict[str, Sequence[int]]) -> None:
-        """Make the written buckets of the next version the current ones, in one step."""
-        rows = [(self.version + 1, name, b, buckets) for name, own in written.items() for b in own]
-        self.spark.createDataFrame(rows, CURRENT).coalesce(1).write.mode("append").parquet(f"{self.folder}/current")
-
-
-def _with_bucket(schema: T.StructType) -> T.StructType:
-    return T.StructType(schema.fields + [T.StructField("bucket", T.IntegerType())])
+        found = self.found.get(name, {})
+        wanted = {b: at for b, at in found.items() if only is None or b in only}
+        return self._read(name, schema, wanted).drop("bucket")
+
+    def written(self, name: str, schema: T.StructType, buckets: Sequence[int]) -> DataFrame:
+        """Buckets that were written but are not in use yet, with their ``bucket``."""
+        return self._read(name, schema, {b: (self._next_place(name, b), self.state.number + 1) for b in buckets})
+
+    def _read(self, name: str, schema: T.StructType, places: dict[int, tuple[int, int]]) -> DataFrame:
+        columns = [*schema.fieldNames(), "bucket"]
+        own = {"version": T.LongType(), "place": T.IntegerType(), "bucket": T.IntegerType()}
+        stored = T.StructType(schema.fields + [T.StructField(c, kind) for c, kind in own.items()])
+        if not places:
+            return self.spark.createDataFrame([], stored).select(*columns)
+        place, version = (_by_bucket({b: at[i] for b, at in places.items()}) for i in range(2))
+        # A bucket that lost all its rows keeps files of an older version, hence the second test.
+        in_use = F.col("bucket").isin(list(places)) & (F.col("place") == place) & (F.col("version") == version)
+        return self.spark.read.schema(stored).parquet(f"{self.folder}/{name}").where(in_use).select(*columns)
+
+    def _next_place(self, name: str, bucket: int) -> int:
+        place, _ = self.found.get(name, {}).get(bucket, (PLACES - 1, 0))
+        return (place + 1) % PLACES
+
+    def write(self, df: DataFrame, name: str, buckets: Sequence[int]) -> None:
+        """Write buckets of the next version where they are not in use.  Large buckets are split
+        over several tasks."""
+        place = _by_bucket({b: self._next_place(name, b) for b in buckets})
+        placed = df.withColumns({"version": F.lit(self.state.number + 1).cast("long"), "place": place.cast("int")})
+        (
+            placed.hint("rebalance", "bucket")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("place", "bucket")
+            .parquet(f"{self.folder}/{name}")
+        )
+
+    def switch(self, buckets: int, written: dict[str, Sequence[int]], keep: bool) -> None:
+        """Make the written buckets the current ones, in one step, and ``keep`` the others or drop them."""
+        version = self.state.number + 1
+        found = {name: dict(own) for name, own in self.found.items()} if keep else {}
+        for name, own in written.items():
+            found.setdefault(name, {}).update({b: (self._next_place(name, b), version) for b in own})
+        self.state.replace([(name, b, *at, buckets) for name, own in found.items() for b, at in own.items()])
+
+
+def _by_bucket(values: dict[int, int]) -> Column:
+    """The value of each row's bucket."""
+    return F.lit([values.get(b, -1) for b in range(max(values) + 1)])[F.col("bucket")]
 
 
 class FeedSink:
@@ -145,61 +171,67 @@ class FeedSink:
     ``outputs`` picks the derived tables to maintain besides ``clean``:
     any of ``increments``, ``state_totals`` and ``monitor``.  ``monitor``
     needs ``census_dir`` (the folder with ``census_estimates`` and
-    ``web_pages``), which is read whole on each update.
+    ``web_pages``), which is read whole on each update.  With ``anew`` each batch
+    replaces all that is stored.
     """
 
-    def __init__(self, store: str, outputs: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS, census_dir: str | None = None):
+    def __init__(self, store: str, outputs: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS, census_dir: str | None = None,
+                 anew: bool = False):
         self.store = store.rstrip("/")
         self.outputs = set(outputs)
         if "state_totals" in self.outputs:
             self.outputs.add("increments")
         self.buckets = buckets
         self.census_dir = census_dir
+        self.anew = anew
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         store = Versions(spark, self.store)
+        same = store.buckets in (None, self.buckets) and not self.anew
         incoming = rep.current_lines(rep.valid_lines(batch)).persist()
         try:
-            if store.buckets in (None, self.buckets):
+            if same:
                 found = incoming.select(bucket_of(self.buckets).alias("bucket")).distinct().collect()
-                touched = sorted(r.bucket for r in found)
+                touched = sorted({r.bucket for r in found} | self._not_derived(store))
                 before = store.read("clean", CLEAN_REPORTS, touched)
             else:
-                touched, before = list(range(self.buckets)), store.read("clean", CLEAN_REPORTS)
+                touched, before = list(range(self.buckets)), store.read("clean", CLEAN_REPORTS, [] if self.anew else None)
             if not touched:
                 return
             merged = rep.merge_current(before, incoming).select(*CLEAN_REPORTS.fieldNames())
-            store.write(merged.withColumn("bucket", bucket_of(self.buckets)), "clean")
+            store.write(merged.withColumn("bucket", bucket_of(self.buckets)), "clean", touched)
         finally:
             incoming.unpersist()
         written = {"clean": touched}
-        new = spark.read.schema(_with_bucket(CLEAN_REPORTS)).parquet(store.path("clean", store.version + 1))
-        rest = lambda name: [] if store.buckets != self.buckets else [
-            b for own in store.places.get(name, {}).values() for b in own if b not in touched
-        ]
+        new = store.written("clean", CLEAN_REPORTS, touched)
+        rest = lambda name: [b for b in store.found.get(name, {}) if same and b not in touched]
         if "increments" in self.outputs:
-            steps = increments(new, SERIES, "date").select(*INCREMENT_COLUMNS, "bucket")
-            store.write(steps, "increments")
+            store.write(increments(new, SERIES, "date").select(*INCREMENT_COLUMNS, "bucket"), "increments", touched)
             written["increments"] = touched
         if "state_totals" in self.outputs:
-            steps = spark.read.schema(_with_bucket(INCREMENTS)).parquet(store.path("increments", store.version + 1))
-            store.write(_state_parts(steps), "state_parts")
+            store.write(_state_parts(store.written("increments", INCREMENTS, touched)), "state_parts", touched)
             written["state_parts"] = touched
-            parts = spark.read.schema(_with_bucket(STATE_TOTALS)).parquet(store.path("state_parts", store.version + 1))
-            others = store.read("state_parts", STATE_TOTALS, rest("state_parts"))
-            every = parts.select(*STATE_TOTALS.fieldNames()).union(others)
+            parts = store.written("state_parts", STATE_TOTALS, touched).drop("bucket")
+            every = parts.union(store.read("state_parts", STATE_TOTALS, rest("state_parts")))
             sums = [F.sum(c).cast("long").alias(c) for c in ["cases_new", "deaths_new", "counties"]]
-            store.write(every.groupBy("state", "date").agg(*sums).withColumn("bucket", F.lit(0)), "state_totals")
+            store.write(every.groupBy("state", "date").agg(*sums).withColumn("bucket", F.lit(0)), "state_totals", [0])
             written["state_totals"] = [0]
         if "monitor" in self.outputs:
             from epicurve.plans import jobs
 
-            clean = new.select(*CLEAN_REPORTS.fieldNames()).union(store.read("clean", CLEAN_REPORTS, rest("clean")))
+            clean = new.drop("bucket").union(store.read("clean", CLEAN_REPORTS, rest("clean")))
             monitor = jobs.case_load_monitor_from_lines(spark, self.census_dir, clean).select(*MONITOR.fieldNames())
-            store.write(monitor.withColumn("bucket", F.lit(0)), "monitor")
+            store.write(monitor.withColumn("bucket", F.lit(0)), "monitor", [0])
             written["monitor"] = [0]
-        store.switch(self.buckets, written)
+        store.switch(self.buckets, written, same)
+
+    def _not_derived(self, store: Versions) -> set[int]:
+        """Buckets that lack an output which was not asked for when they were written."""
+        tables = {"increments": ["increments"], "state_totals": ["increments", "state_parts"]}
+        needed = {table for output in self.outputs for table in tables.get(output, [])}
+        stored = store.found.get("clean", {}).keys()
+        return {b for table in needed for b in stored - store.found.get(table, {}).keys()}
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """One of the stored tables as of now."""
@@ -285,14 +317,32 @@ def stream_case_load_monitor(spark: SparkSession, base_dir: str, feed_folder: st
     return sink.read(spark, "monitor")
 
 
-def upsert_batch(batch: DataFrame, store: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge one batch of raw feed lines into the clean table stored at ``store``.
+def case_reports_upsert(spark: SparkSession, base_dir: str, batches: int = 4) -> DataFrame:
+    """Build the clean table by merging the stored feed in the batches in which it arrived.
+
+    The batches cover equal spans of arrival time.  The first starts the table anew and each later one
+    is merged into it, so the end result is that of one pass over the whole feed.
+    """
+    raw = tables.case_reports(spark, base_dir)
+    store = job_dir(spark, "case_reports_upsert", base_dir)
+    first, last = raw.agg(F.min("received_at"), F.max("received_at")).first()
+    if first is None:
+        return spark.createDataFrame([], CLEAN_REPORTS)
+    bounds = [first + (last - first) * i / batches for i in range(batches)] + [last]
+    for i, (after, until) in enumerate(zip(bounds, bounds[1:])):
+        arrived = F.col("received_at") <= F.lit(until)
+        upsert_batch(raw.where(arrived & (F.col("received_at") > F.lit(after)) if i else arrived), store, anew=i == 0)
+    return read_clean_store(spark, store)
+
+
+def upsert_batch(batch: DataFrame, store: str, buckets: int = DEFAULT_BUCKETS, anew: bool = False) -> None:
+    """Merge one batch of raw feed lines into the clean table stored at ``store``, or start it ``anew``.
 
     The same merge the streaming sink runs: bad lines stay out, a line
     replaces the stored one only if its ``(received_at, report_id)`` is
     greater, and merging the same batch again changes nothing.
     """
-    FeedSink(store, (), buckets)(batch, 0)
+    FeedSink(store, (), buckets, anew=anew)(batch, 0)
 
 
 def read_clean_store(spark: SparkSession, store: str) -> DataFrame:

@@ -16,11 +16,7 @@ JOBS = {
     name: getattr(jobs, name, None) or getattr(feed, name, None)
     for name in ORACLES
 }
-# Replayed through batches: checked in the streaming tests instead.
-SLOW = {"case_reports_upsert"}
-
-
-@pytest.mark.parametrize("name", sorted(n for n in ORACLES if n not in SLOW))
+@pytest.mark.parametrize("name", sorted(ORACLES))
 def test_job_matches_sql(spark, small_dir, name):
     fn = JOBS[name]
     assert fn is not None, f"no job named {name}"
@@ -38,7 +34,7 @@ def test_job_matches_sql_at_larger_scale(spark, medium_dir, name):
     assert_same_rows(JOBS[name](spark, medium_dir), run_sql(con, ORACLES[name]))
 
 
-@pytest.mark.parametrize("name", sorted(n for n in ORACLES if n not in SLOW))
+@pytest.mark.parametrize("name", sorted(ORACLES))
 def test_job_matches_sql_on_odd_rows(spark, data_root, name):
     """The same comparison on a copy of the tables with nulls, repeats and repeated keys."""
     import os

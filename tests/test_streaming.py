@@ -99,6 +99,28 @@ def test_a_stop_at_any_write_loses_nothing(spark, tmp_path, monkeypatch, step):
     assert sink.read(spark, "increments").count() == len(_clean_of(spark, FIRST + SECOND))
 
 
+def test_an_output_asked_for_later_covers_all_rows(spark, tmp_path):
+    store = str(tmp_path / "store")
+    rows = [report(i, "2020-03-01", f"County {i}", "Oregon", i) for i in range(20)]
+    feed.FeedSink(store, [], buckets=8)(spark.createDataFrame(rows, CASE_REPORTS), 0)
+    sink = feed.FeedSink(store, ["state_totals"], buckets=8)
+    sink(spark.createDataFrame([report(50, "2020-03-02", "County 1", "Oregon", 4)], CASE_REPORTS), 1)
+    assert sink.read(spark, "increments").count() == 21
+    assert sorted(r.counties for r in sink.read(spark, "state_totals").collect()) == [1, 20]
+
+
+def test_disk_use_stays_level(spark, tmp_path):
+    """Many batches that revise all counties leave as many files as a few of them."""
+    store, files = tmp_path / "store", []
+    for i in range(16):
+        rows = [report(100 * i + c, "2020-03-01", f"County {c}", "Oregon", i) for c in range(3)]
+        late = [(*r[:7], LATE + dt.timedelta(days=i)) for r in rows]
+        feed.upsert_batch(spark.createDataFrame(late, CASE_REPORTS).coalesce(1), str(store), buckets=2)
+        files.append(sum(1 for p in store.rglob("*.parquet") if p.is_file()))
+    assert max(files[4:]) == max(files[4:8])
+    assert {r.cases for r in feed.read_clean_store(spark, str(store)).collect()} == {15}
+
+
 def test_another_number_of_buckets_keeps_all_rows(spark, tmp_path):
     store = str(tmp_path / "store")
     rows = [report(i, "2020-03-01", f"County {i}", "Oregon", i) for i in range(40)]
