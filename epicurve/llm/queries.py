@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epicurve.llm import bpe, exact_dedup, language, line_dedup, packing, personal_data, quality, set_join, syncmers, token_store
+from epicurve.llm import bpe, exact_dedup, filter_audit, language, line_dedup, packing, personal_data, quality, set_join, syncmers, token_store
 from epicurve.llm.common import documents, text_or_empty, tokenizer_file
 from epicurve.settings import job_dir, table_path
 
@@ -126,3 +126,8 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(written("base"), 256).alias("base_sha256"),
         written("spans").alias("spans"),
     )
+
+
+def filter_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five filters remove from each source, alone and in every order."""
+    return filter_audit.audit(documents(spark, base_dir), spark.read.parquet(table_path(base_dir, "labels")))
