@@ -11,7 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epicurve.llm import bpe, exact_dedup, filter_audit, language, line_dedup, packing, personal_data, quality, set_join, syncmers, token_store
+from epicurve.llm import (
+    bpe,
+    exact_dedup,
+    filter_audit,
+    language,
+    line_dedup,
+    near_vectors,
+    packing,
+    personal_data,
+    quality,
+    ranked_search,
+    set_join,
+    syncmers,
+    token_store,
+)
 from epicurve.llm.common import documents, text_or_empty, tokenizer_file
 from epicurve.settings import job_dir, table_path
 
@@ -131,3 +145,14 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
 def filter_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """What five filters remove from each source, alone and in every order."""
     return filter_audit.audit(documents(spark, base_dir), spark.read.parquet(table_path(base_dir, "labels")))
+
+
+def best_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten best documents for every item of the ``benchmark`` table."""
+    items = spark.read.parquet(table_path(base_dir, "benchmark"))
+    return ranked_search.Index(documents(spark, base_dir)).search(items, best=10)
+
+
+def near_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more, whatever their labels."""
+    return near_vectors.near_duplicates(spark.read.parquet(table_path(base_dir, "embeddings")), cosine=0.9)

@@ -34,12 +34,15 @@ class Powers:
                 setattr(self, name, np.multiply.accumulate(steps))
 
 
-def word_hashes(texts: list[str], powers: Powers) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in a row, and where the words of each text begin (one more at the end)."""
+def word_hashes(texts: list[str], powers: Powers, between: np.ndarray = BLANK) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in a row, and where the words of each text begin (one more at the end).
+
+    ``between`` marks the bytes that part words; a blank must be one of them.
+    """
     coded = [t.encode("utf-8", "surrogatepass").lower() for t in texts]
     letters = np.frombuffer(b" " + b" ".join(coded) + b" ", np.uint8)
     powers.reach(len(letters))
-    blank = BLANK[letters]
+    blank = between[letters]
     edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1  # words begin and end in turn
     begin, end = edges[::2], edges[1::2]
     sums = np.cumsum((letters.astype(np.uint64) + np.uint64(1)) * powers.up[: len(letters)])
