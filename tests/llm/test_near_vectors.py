@@ -71,7 +71,7 @@ def test_odd_vectors(spark):
     assert near_vectors.near_duplicates(df.where("false")).isEmpty()
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "check_s", "check_h"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_stored_vectors(spark, data_root, scale):
     folder = f"{data_root}/{scale}"
     vectors = {r.vec_id: r.embedding for r in spark.read.parquet(f"{folder}/embeddings.parquet").collect()}
