@@ -9,7 +9,8 @@ A document that consists of nothing but such lines is a copy, not a page with
 boilerplate around its own text.  It is left whole, for the de-duplication of documents.
 
 Defined results: null and empty texts stay as they are, and blank lines are never removed.  A null
-site counts as no site.  Repeated rows are treated alike.  Other columns pass through.
+site counts as no site.  Repeated rows are treated alike.  Other columns pass through, whatever their
+names; only one called ``removed_lines`` is replaced.
 """
 
 from __future__ import annotations
@@ -41,6 +42,10 @@ def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
 
 def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``, and their number in ``removed_lines``."""
+    names = [c for c in docs.columns if c != "removed_lines"]
+    # Plain names inside, so that no column can be taken for another.
+    docs = docs.select(*[F.col(f"`{c}`").alias(c if c == "text" else f"column_{i}") for i, c in enumerate(names)])
+    site = f"column_{names.index(site)}"
     key = F.xxhash64("text")
     split = docs.select(key.alias("key"), F.col(site).alias("site"), F.explode(F.split("text", "\n")).alias("content"))
     lines = split.where(F.trim("content") != "").select("key", "site", line_key(F.col("content")).alias("line"))
@@ -56,4 +61,4 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = M
     breaks = lambda column: F.length(column) - F.length(F.replace(column, F.lit("\n")))
     removed = F.when(worth, breaks(F.col("text")) - breaks(F.col("_own"))).otherwise(0)
     columns = [F.when(worth, F.col("_own")).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c) for c in docs.columns]
-    return cleaned.select(*columns, removed.cast("bigint").alias("removed_lines"))
+    return cleaned.select(*columns, removed.cast("bigint")).toDF(*names, "removed_lines")

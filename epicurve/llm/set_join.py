@@ -43,9 +43,11 @@ SLOT_BITS = 23
 BLOCK_BITS = 16
 #: Shingles in more documents than this go to the end of the order.
 FREQUENT = 32
-#: Where the hash order is cut into eight fragments.
-CUTS = np.array([i << 61 for i in range(1, 8)], np.uint64)
+#: The order is cut into this many fragments; the last one holds the frequent shingles.
+FRAGMENTS = 8
 PARITIES = ["p0", "p1", "p2", "p3"]
+#: Characters hashed at once, unless a single text is longer.
+AT_ONCE = 1_000_000
 #: Shingles counted together in one task.
 COUNTED = 8_000_000
 #: Rounds in which classes meet chosen partners before all remaining pairs are compared, and
@@ -75,7 +77,7 @@ def slot_table(df: DataFrame, slot: str, level: str) -> np.ndarray:
 
 def each_set(texts: list[str | None], size: int, powers: Powers) -> Iterator[np.ndarray]:
     whole = [t or "" for t in texts]
-    for a, b in slices(whole):
+    for a, b in slices(whole, AT_ONCE):
         yield from shingle_sets(whole[a:b], size, powers)
 
 
@@ -83,22 +85,24 @@ def frequency_levels(docs: DataFrame, size: int) -> np.ndarray:
     """Frequency levels by hash slot, from shingles that repeat within a task's documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        powers, waiting, n = Powers(), [], 0
+        powers, waiting, n = Powers(), np.empty(COUNTED, np.uint64), 0
 
-        def repeated() -> pa.RecordBatch:
-            found, times = np.unique(np.concatenate(waiting), return_counts=True)
-            more = times > 1
-            return pa.RecordBatch.from_arrays([pa.array(found[more].view(np.int64)), pa.array(times[more])], ["shingle", "times"])
+        def repeated(held: np.ndarray) -> pa.RecordBatch:
+            held.sort()  # in place: these are most of what a worker holds
+            again = np.flatnonzero(held[1:] == held[:-1])
+            first = np.flatnonzero(np.diff(again, prepend=-2) > 1)
+            times = np.diff(first, append=len(again)) + 1
+            return pa.RecordBatch.from_arrays([pa.array(held[again[first]].view(np.int64)), pa.array(times)], ["shingle", "times"])
 
         for batch in batches:
             for shingles in each_set(batch.column("text").to_pylist(), size, powers):
-                waiting.append(shingles)
-                n += len(shingles)
-                if n >= COUNTED:
-                    yield repeated()
-                    waiting, n = [], 0
-        if waiting:
-            yield repeated()
+                for some in np.split(shingles, range(COUNTED, len(shingles), COUNTED)):
+                    if n + len(some) > COUNTED:
+                        yield repeated(waiting[:n])
+                        n = 0
+                    waiting[n : n + len(some)] = some
+                    n += len(some)
+        yield repeated(waiting[:n])
 
     counted = docs.select("text").mapInArrow(count, "shingle bigint, times bigint")
     frequent = counted.groupBy("shingle").agg(F.sum("times").alias("times")).where(F.col("times") > FREQUENT)
@@ -167,37 +171,45 @@ def first_fragments(docs: DataFrame, size: int, percent: int, levels: np.ndarray
     return map_batches(docs.select("doc_id", "text"), make, schema + "".join(f", {p} bigint" for p in PARITIES))
 
 
-def fragments(docs: DataFrame, size: int, chosen: np.ndarray) -> DataFrame:
-    """The sets of the documents whose slot is marked in ``chosen``: ``class`` and ``parts``, the
-    shingles of each fragment of the order.  A few other documents may slip in."""
+def fragments(docs: DataFrame, size: int, chosen: np.ndarray, levels: np.ndarray) -> DataFrame:
+    """The sets of the documents whose slot is marked in ``chosen``, a row for each fragment of the
+    order: ``class, part, shingles``.  A few other documents may slip in."""
 
     def make():
         powers = Powers()
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
             wanted = [i for i, slot in enumerate(batch.column("slot").to_pylist()) if chosen[slot]]
-            names, parts = [], []
+            names, numbers, parts = [], [], []
             texts = batch.column("text").take(pa.array(wanted, pa.int64())).to_pylist()
             for s in each_set(texts, size, powers):
-                if len(s):
-                    cuts = np.searchsorted(s, CUTS)
-                    names.append(class_id(s))
-                    parts.append(np.split(s.view(np.int64), cuts))
-            arrays = [pa.array(names, pa.int64()), pa.array(parts, pa.list_(pa.list_(pa.int64())))]
-            return pa.RecordBatch.from_arrays(arrays, ["class", "parts"])
+                if not len(s):
+                    continue
+                frequent = levels[(s & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64)] > 0
+                rare = (s >> np.uint64(32)) * np.uint64(FRAGMENTS - 1) >> np.uint64(32)
+                part = np.where(frequent, FRAGMENTS - 1, rare.astype(np.int64))
+                order = np.argsort(part, kind="stable")
+                found, starts = np.unique(part[order], return_index=True)
+                names += [class_id(s)] * len(found)
+                numbers += found.tolist()
+                parts += np.split(s[order].view(np.int64), starts[1:])
+            arrays = [pa.array(names, pa.int64()), pa.array(numbers, pa.int32()), pa.array(parts, pa.list_(pa.int64()))]
+            return pa.RecordBatch.from_arrays(arrays, ["class", "part", "shingles"])
 
         return step
 
-    return map_batches(docs.select(slot_of("doc_id").alias("slot"), "text"), make, "class bigint, parts array<array<bigint>>")
+    return map_batches(docs.select(slot_of("doc_id").alias("slot"), "text"), make, "class bigint, part int, shingles array<bigint>")
 
 
 def slot_of(column: str):
     return F.xxhash64(column).bitwiseAND((1 << SLOT_BITS) - 1)
 
 
-def linked(docs: DataFrame, size: int, percent: int, pairs: DataFrame, names: DataFrame) -> DataFrame:
+def linked(docs: DataFrame, size: int, percent: int, pairs: DataFrame, names: DataFrame, levels: np.ndarray) -> DataFrame:
     """The pairs (``x, n_x, y, n_y``) whose fragment overlaps add up to enough, as ``x, y``.
 
+    Each fragment is joined and counted on its own, so no row ever holds a whole set.
+
     ``names`` has a ``doc_id`` for each ``class``; only those documents are read out again.
     """
     pairs = once(pairs)
@@ -205,11 +217,12 @@ def linked(docs: DataFrame, size: int, percent: int, pairs: DataFrame, names: Da
         return pairs.select("x", "y")
     involved = pairs.select(F.explode(F.array("x", "y")).alias("class")).distinct().join(names, "class")
     marked = slot_table(involved.select(slot_of("doc_id").alias("slot"), F.lit(1).alias("one")), "slot", "one")
-    parts = fragments(docs, size, marked)
-    of = lambda side: parts.select(F.col("class").alias(side), F.col("parts").alias(f"of_{side}"))
-    both = pairs.join(of("x"), "x").join(of("y"), "y")
-    overlaps = F.zip_with("of_x", "of_y", lambda a, b: F.size(F.array_intersect(a, b)))
-    total = both.select("x", "y", "n_x", "n_y", F.aggregate(overlaps, F.lit(0), lambda a, b: a + b).alias("shared"))
+    parts = fragments(docs, size, marked, levels)
+    of = lambda side: parts.select(F.col("class").alias(side), "part", F.col("shingles").alias(f"of_{side}"))
+    both = pairs.join(of("x"), "x").join(of("y"), ["y", "part"])
+    overlap = F.max(F.size(F.array_intersect("of_x", "of_y")))  # copies of a class have equal fragments
+    counted = both.groupBy("x", "y", "n_x", "n_y", "part").agg(overlap.alias("shared"))
+    total = counted.groupBy("x", "y", "n_x", "n_y").agg(F.sum("shared").alias("shared"))
     return once(total.where(F.expr(f"100 * shared >= {percent} * (n_x + n_y - shared)")).select("x", "y").distinct())
 
 
@@ -218,7 +231,8 @@ def similar_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     Returns ``doc_id, n_shingles, component_id``: the smallest ``doc_id`` of the group.
     """
-    sets = once(first_fragments(docs, size, percent, frequency_levels(docs, size)))
+    levels = frequency_levels(docs, size)
+    sets = once(first_fragments(docs, size, percent, levels))
     keyed = sets.where("class is not null")
     names = keyed.groupBy("class").agg(F.min("doc_id").alias("doc_id"))
     near = f"100 * least(n_x, n_y) >= {percent} * greatest(n_x, n_y)"
@@ -238,7 +252,7 @@ def similar_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
         counted = offers.where(near).groupBy("x", "n_x", "y", "n_y").count()
         best = counted.groupBy("x", "n_x").agg(F.max_by(F.struct("y", "n_y", "count"), F.struct("count", "y")).alias("to"))
         likely = best.where((F.col("to.count") > 1) | (F.col("n_x") < 2 * OPENING))
-        new = linked(docs, size, percent, likely.select("x", "n_x", "to.y", "to.n_y"), names)
+        new = linked(docs, size, percent, likely.select("x", "n_x", "to.y", "to.n_y"), names, levels)
         if new.isEmpty():
             break
         links = new if links is None else links.union(new)
@@ -256,7 +270,7 @@ def similar_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
     met = across(marked_tokens(rows, marked).join(mixed, "token").distinct(), percent).where(near)
     counted = met.groupBy("x", "n_x", "y", "n_y").agg((F.count("*") + F.max("beyond")).alias("most"))
     possible = counted.where(F.expr(f"100 * most >= {percent} * (n_x + n_y - most)")).drop("most")
-    new = linked(docs, size, percent, possible, names)
+    new = linked(docs, size, percent, possible, names, levels)
     if not new.isEmpty():
         links = new if links is None else links.union(new)
         labels = components(links)
@@ -312,12 +326,14 @@ def first_of_each_group(docs: DataFrame, size: int, percent: int) -> DataFrame:
     Of rows that repeat id and text one stays.  Documents without an id are told apart by
     their text, and stay only if nothing with a smaller key links to them.
     """
+    # Plain names inside, so that no other column can be taken for one of these.
+    plain = docs.toDF(*[c if c in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(docs.columns)])
     text = F.xxhash64("text")
-    keyed = docs.withColumn("_key", F.coalesce("doc_id", text)).withColumn("_text", text)
+    keyed = plain.withColumns({"_key": F.coalesce("doc_id", text), "_text": text})
     groups = similar_groups(keyed.select(F.col("_key").alias("doc_id"), "text"), size, percent)
     staying = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key"))
     # Both steps need the rows of a key together, so the texts are shuffled once.
-    return keyed.join(staying, "_key", "left_semi").dropDuplicates(["_key", "_text"]).select(docs.columns)
+    return keyed.join(staying, "_key", "left_semi").dropDuplicates(["_key", "_text"]).select(plain.columns).toDF(*docs.columns)
 
 
 def main_labels(rows: DataFrame) -> DataFrame:

@@ -158,3 +158,12 @@ def test_next_document_wraps_around(spark):
     docs = table(spark, [f"t{i}" for i in range(50)], ids=[i * i for i in range(50)]).select("doc_id", "text")
     found = syncmers.with_next(docs, "s").select("text", F.col("next.text").alias("after")).collect()
     assert {r.text: r.after for r in found} == {f"t{i}": f"t{(i + 1) % 50}" for i in range(50)}
+
+
+@pytest.mark.parametrize("operator", [line_dedup.remove_boilerplate, lambda docs: set_join.first_of_each_group(docs, 5, 80)])
+def test_columns_of_any_name_pass_through(spark, operator):
+    names = ["_key", "_text", "_lines", "_found", "a.b", "line", "class", "removed_lines"]
+    docs = table(spark, [sentence(i) for i in range(5)], source=list("vwxyz")).select("doc_id", "text", "source", *[F.col("doc_id").alias(n) for n in names])
+    got = operator(docs)
+    assert got.columns == docs.columns
+    assert all(r[n] == r.doc_id for r in got.collect() for n in names[:-1]) and got.count() == 5
