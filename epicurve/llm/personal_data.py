@@ -7,15 +7,18 @@ country code, keys and tokens.  Boosted trees judge each proposal by its format
 and its surroundings, and a threshold per kind, set for high precision, selects.
 
 The trees learn from made examples: valid and invalid values of each kind, written into
-places of the corpus' own texts.  ``CONTEXTS`` documents bound that sample.
+places of the corpus' own texts.  ``CONTEXTS`` documents bound that sample, of which the first
+``CONTEXT_LENGTH`` characters serve as places; all texts are searched whole.  Every search takes time
+in proportion to the text, also in runs of a million digits.
 
-Defined results: null and empty texts have no spans.  Of overlapping proposals of one kind
-the likelier stays, then the earlier.  Positions count code points, the end exclusive.
+Defined results: null and empty texts have no spans.  Proposals that overlap a certain span are
+dropped; selected ones of different kinds may overlap.  Positions count code points, the end exclusive.
 Repeated rows have equal spans; other columns are ignored.
 """
 
 from __future__ import annotations
 
+import bisect
 import random
 import re
 from dataclasses import dataclass
@@ -33,14 +36,19 @@ CONTEXTS = 2_000
 CONTEXT_LENGTH = 400
 PRECISION = 0.98
 
-ADDRESS = re.compile("[A-Za-z0-9._%+@-]+")
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
+# A match can only begin where a run of digits begins, and it takes runs whole.
+IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 #: High-recall generators; the first group is the proposed span.
 LOOSE = {
+    "email": re.compile(
+        r"(?i)(?<![\w.%+-])([a-z0-9][\w.%+-]{0,63}(?: ?[(\[] ?at ?[)\]] ?| at )[a-z0-9-]{1,63}"
+        r"(?:(?: ?[(\[] ?dot ?[)\]] ?| dot |\.)[a-z0-9-]{2,63}){1,4})(?![\w-])"
+    ),
     "ip": re.compile(r"(?<![0-9.])([0-9]{1,3}(?:\.[0-9]{1,3}){3})(?![0-9])"),
     "card": re.compile(r"(?<![0-9])([0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9])"),
     "phone": re.compile(r"(?<![0-9+])(\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4})(?![0-9])"),
@@ -65,21 +73,22 @@ def luhn(number: str) -> bool:
 
 
 def octets(text: str) -> bool:
-    return all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in text.split("."))
+    parts = [p.lstrip("0") or "0" for p in text.split(".")]
+    return all(len(p) <= 3 and int(p) <= 255 for p in parts)
 
 
 def certain_spans(text: str) -> list[Span]:
     """What the strict patterns find, kind by kind, leftmost first."""
     out: list[Span] = []
-    at = text.find("@")
+    at, end = text.find("@"), 0
     while at >= 0:
-        # A match lies within one run of address characters, so only such runs are searched.
         begin = at
-        while begin and ADDRESS.match(text[begin - 1]):
+        while begin > end and text[begin - 1] in NAME:
             begin -= 1
-        end = ADDRESS.match(text, at).end()
-        out += [("email", m.start(), m.end()) for m in EMAIL.finditer(text, begin, end)]
-        at = text.find("@", end)
+        if begin < at and (domain := DOMAIN.match(text, at + 1)):
+            end = domain.end()
+            out.append(("email", begin, end))
+        at = text.find("@", max(at + 1, end))
     out += [("ip", m.start(), m.end()) for m in IP.finditer(text) if octets(m.group())]
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 13 and 13 <= len(number := digits(m.group())) <= 19 and luhn(number):
@@ -94,6 +103,16 @@ def proposals(text: str) -> list[Span]:
     return [(kind, m.start(1), m.end(1)) for kind, pattern in LOOSE.items() for m in pattern.finditer(text)]
 
 
+def apart(spans: list[Span], others: list[Span]) -> list[Span]:
+    """The spans that overlap none of the others."""
+    begins, reached = [], [0]
+    for _, begin, end in sorted(others, key=lambda s: s[1]):
+        begins.append(begin)
+        reached.append(max(reached[-1], end))
+    # Those that begin before a span ends must all have ended where it begins.
+    return [s for s in spans if reached[bisect.bisect_left(begins, s[2])] <= s[1]]
+
+
 def describe(text: str, span: Span) -> list[float]:
     """Format and context of a proposed span as figures."""
     kind, begin, end = span
@@ -110,6 +129,7 @@ def describe(text: str, span: Span) -> list[float]:
         float(kind == "card" and luhn(number)),
         float(kind == "ip" and octets(own)),
         float(own.isalpha()),
+        float("dot" in own.lower() or "at)" in own.lower() or "at]" in own.lower()),
         sum(c.isupper() for c in own) / len(own),
         own.count("-") + own.count("_") + own.count("/"),
         float(bool(hints)),
@@ -122,6 +142,12 @@ def describe(text: str, span: Span) -> list[float]:
 def made_value(kind: str, true: bool, r: random.Random) -> str:
     """A made value: of this kind, or one that only looks like it."""
     number = lambda n: "".join(r.choices("0123456789", k=n))
+    if kind == "email":
+        name, host, other = ("".join(r.choices("etaoinshrdlucm", k=r.randint(3, 9))) for _ in range(3))
+        if true:
+            at, dot = r.choice([(" at ", " dot "), ("(at)", "(dot)"), (" [at] ", " [dot] "), ("[at]", "."), (" (at) ", ".")])
+            return name + at + host + dot + r.choice(["com", "org", "net", "edu", "es", "fr"])
+        return f"{name} at {host}.{other}"
     if kind == "ip":
         parts = [r.randint(1, 255) if true else r.randint(0, 999) for _ in range(4)]
         return ".".join(map(str, parts if true or max(parts) > 255 else [*parts[:3], 700]))
@@ -151,15 +177,13 @@ class Judge:
 
     def spans(self, text: str, certain: list[Span]) -> list[Span]:
         """All spans of a text: the certain ones and the selected proposals."""
-        known = list(certain)
-        more = [s for s in proposals(text) if not any(s[1] < e and b < s[2] for _, b, e in known)]
-        if more:
-            chance = self.trees.probability(np.array([describe(text, s) for s in more]))
-            for doubt, (kind, begin, end) in sorted(zip(1 - chance, more, strict=True)):
-                taken = any(kind == k and begin < e and b < end for k, b, e in known)
-                if 1 - doubt >= self.least[kind] and not taken:
-                    known.append((kind, begin, end))
-        return sorted(known, key=lambda s: (KINDS.index(s[0]), s[1]))
+        more = apart(proposals(text), certain)
+        if not more:
+            return certain
+        # Proposals of one kind come from one pattern and never overlap.
+        chance = self.trees.probability(np.array([describe(text, s) for s in more]))
+        taken = [s for s, p in zip(more, chance, strict=True) if p >= self.least[s[0]]]
+        return sorted([*certain, *taken], key=lambda s: (KINDS.index(s[0]), s[1]))
 
 
 def train(docs: DataFrame) -> Judge:
@@ -170,7 +194,7 @@ def train(docs: DataFrame) -> Judge:
     places = [r.text for r in some.select("text").collect()] or [""]
     r, rows, truth = random.Random(5), [], []
     for i in range(4 * CONTEXTS):
-        kind, true = r.choice(KINDS[1:]), r.random() < 0.5
+        kind, true = r.choice(KINDS), r.random() < 0.5
         value, place = made_value(kind, true, r), places[i % len(places)]
         words = place.split(" ")
         at = r.randint(0, len(words))
