@@ -68,11 +68,16 @@ def kept_by_worker(name: str, make: Callable[[], object]) -> object:
     Workers serve many tasks, but this package's code arrives anew with each one, so a
     module variable would not last.  Only for caches: a lost worker starts over.
     """
-    home = sys.modules.setdefault("epicurve_worker_cache", types.ModuleType("epicurve_worker_cache"))
-    if name not in home.__dict__:
-        home.__dict__.clear()  # one job's cache at a time
-        home.__dict__[name] = make()
-    return home.__dict__[name]
+    home = worker_cache()
+    if name not in home:
+        home.clear()  # one job's cache at a time
+        home[name] = make()
+    return home[name]
+
+
+def worker_cache() -> dict[str, object]:
+    """What this Python worker keeps between tasks.  Tasks with other uses for the memory clear it."""
+    return sys.modules.setdefault("epicurve_worker_cache", types.ModuleType("epicurve_worker_cache")).__dict__
 
 
 def map_batches(

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epicurve.llm.common import once, partitions
+from epicurve.llm.common import attach, once, partitions
 
 BLANKS = r"[\x20\x09-\x0D]+"
 
@@ -51,9 +51,8 @@ def repeats(docs: DataFrame) -> DataFrame:
     counted = once(docs.groupBy("hash").agg(F.count("*").alias("copies")).where("copies > 1"))
     total = counted.agg(F.sum("copies")).first()[0] or 0
     share = max(total // partitions(docs.sparkSession), 1)
-    hot = counted.where(F.col("copies") > share).select("hash", F.ceil(F.col("copies") / share).alias("keys"))
-    again = docs.join(counted.select("hash"), "hash", "left_semi").join(F.broadcast(hot), "hash", "left")
-    again = again.withColumn("keys", F.coalesce("keys", F.lit(1)))
+    again = once(attach(docs, counted, "hash", "copies", F.xxhash64("doc_id")).where("copies is not null"))
+    again = again.withColumn("keys", F.ceil(F.col("copies") / share))
     first = again.groupBy("hash", "text", "keys").agg(F.min("doc_id").alias("first"))
     first = first.select("hash", F.col("text").alias("same"), "first", F.explode(F.sequence(F.lit(1), "keys")).alias("key"))
     spread = again.withColumn("key", F.pmod(F.xxhash64("doc_id"), "keys") + 1)

@@ -6,9 +6,9 @@ looking up a whole batch is one binary search per order.  A text gets the langua
 with the lowest cross-entropy per character.  A text that even its best language finds
 far stranger than most labelled documents is rejected.
 
-Whether a text is strange is judged by a model that did not learn from it: the labelled texts are
-dealt into two halves, and each half is judged by what the other one taught.  So junk that
-carries a language's label does not vouch for itself.
+The labelled texts are dealt into two halves, and each teaches a model of its own.  Both together
+choose the language.  Whether a text is strange is judged by the model that did not learn from it, so
+junk that carries a language's label does not vouch for itself.
 
 Case, digits and signs do not matter: everything but letters counts as one blank.
 
@@ -32,11 +32,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epicurve.llm.common import map_batches, once, slices
+from epicurve.llm.common import map_batches, once, slices, worker_cache
 
 ORDER = 4
 DISCOUNT = 0.75
-COUNTED = 8_000_000
+#: N-grams counted together, and different ones held by a task.
+COUNTED = 2_000_000
 UNKNOWN = "und"
 #: The share of a character that no model has seen.
 UNSEEN = 1e-5
@@ -47,20 +48,27 @@ MARGIN, STRANGE = 22.0, 2.0
 
 
 class Letters:
-    """Turns texts into runs of n-grams, four 16-bit characters to a number."""
+    """Turns texts into runs of n-grams, four 16-bit letters to a number.
+
+    Letters beyond the first 65,536 characters take the places of those that are no letters.
+    """
 
     def __init__(self):
-        self.letter = np.array([chr(c).isalpha() for c in range(1 << 16)])
+        letter = np.array([chr(c).isalpha() for c in range(0x40000)])  # there are none further on
+        near, far = np.flatnonzero(letter[: 1 << 16]), np.flatnonzero(letter[1 << 16 :]) + (1 << 16)
+        free = np.setdiff1d(np.arange(1 << 16), [*near, 32])
+        self.place = np.full(0x110000, 32, np.uint16)
+        self.place[near] = near
+        self.place[far] = free[far % len(free)]
 
     def grams(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The n-grams that end at each character of each text, and where each text begins."""
         pad = " " * (ORDER - 1)
         joined = "".join([f"{pad}{t.lower()} " for t in texts]).encode("utf-32-le", "surrogatepass")
-        letters = (np.frombuffer(joined, np.uint32) & 0xFFFF).astype(np.uint64)
+        letters = self.place[np.frombuffer(joined, np.uint32)].astype(np.uint64)
         sizes = np.array([len(t.lower()) + ORDER for t in texts])
         starts = np.append(0, np.cumsum(sizes))
-        blank = ~self.letter[letters]
-        letters[blank] = 32
+        blank = letters == 32
         keep = ~blank
         keep[1:] |= ~blank[:-1]  # the first blank after a letter
         for i in range(ORDER - 1):
@@ -94,7 +102,8 @@ class Model:
             grams, counts = grams[at], counts[at].astype(float)
             contexts, of, kinds = np.unique(grams >> np.uint64(16), return_inverse=True, return_counts=True)
             total = np.bincount(of, counts)
-            levels.append((grams, (counts - DISCOUNT) / total[of], contexts, DISCOUNT * kinds / total))
+            shares, weights = (counts - DISCOUNT) / total[of], DISCOUNT * kinds / total
+            levels.append((grams, shares.astype(np.float32), contexts, weights.astype(np.float32)))
             # A lower order counts in how many contexts an n-gram continues, not how often it occurs.
             grams, counts = np.unique(grams & np.uint64((1 << 16 * (order - 1)) - 1), return_counts=True)
         return Model(*[list(x) for x in zip(*levels[::-1], strict=True)])
@@ -115,13 +124,12 @@ def find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, other: float)
 
 @dataclass
 class Identifier:
-    """Models by language, from all labelled texts and from those outside each half.
+    """Models by language, from each half of the labelled texts.
 
     ``usual`` and ``limit`` hold each language's median entropy and the largest accepted excess
     over it, times the root of the text's length."""
 
-    models: dict[str, Model]
-    outside: list[dict[str, Model]]
+    halves: list[dict[str, Model]]
     usual: dict[str, float]
     limit: dict[str, float]
 
@@ -135,11 +143,21 @@ def gram_counts(labelled: DataFrame) -> DataFrame:
     """How often each n-gram occurs in each language and half: ``lang, half, gram, times``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        letters, waiting, n = Letters(), {}, 0
+        worker_cache().clear()
+        letters, waiting, held, n = Letters(), {}, {}, 0
 
-        def counted() -> Iterator[pa.RecordBatch]:
-            for (lang, half), found in waiting.items():
+        def count_waiting() -> None:
+            for key, found in waiting.items():
                 grams, times = np.unique(np.concatenate(found), return_counts=True)
+                if key in held:
+                    before, more = held[key]
+                    grams, of = np.unique(np.concatenate([before, grams]), return_inverse=True)
+                    times = np.bincount(of, np.concatenate([more, times])).astype(np.int64)
+                held[key] = grams, times
+            waiting.clear()
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            for (lang, half), (grams, times) in held.items():
                 names, halves = pa.array([lang] * len(grams), pa.string()), pa.array([half] * len(grams), pa.int32())
                 arrays = [names, halves, pa.array(grams.view(np.int64)), pa.array(times)]
                 yield pa.RecordBatch.from_arrays(arrays, ["lang", "half", "gram", "times"])
@@ -152,8 +170,12 @@ def gram_counts(labelled: DataFrame) -> DataFrame:
                     waiting.setdefault((lang, half_of(text)), []).append(grams[i:j])
                 n += len(grams)
                 if n >= COUNTED:
-                    yield from counted()
-                    waiting, n = {}, 0
+                    count_waiting()
+                    n = 0
+                    if sum(len(grams) for grams, _ in held.values()) >= COUNTED:
+                        yield from counted()
+                        held.clear()
+        count_waiting()
         yield from counted()
 
     found = labelled.select("lang", "text").mapInArrow(count, "lang string, half int, gram bigint, times bigint")
@@ -164,14 +186,14 @@ def train(docs: DataFrame, usable: Column) -> Identifier:
     """Learn from the documents that are ``usable`` and have a text and a ``lang``."""
     labelled = docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull())
     rows = gram_counts(labelled).toArrow().to_pandas()
-    models, outside = models_of(rows), [models_of(rows[rows["half"] != half]) for half in (0, 1)]
-    found = identify(labelled, Identifier(models, outside, {}, {})).where("letters > 0")
+    halves = [models_of(rows[rows["half"] == half]) for half in (0, 1)]
+    found = identify(labelled, Identifier(halves, {}, {})).where("letters > 0")
     known = once(found.select("lang_pred", "entropy", "letters"))
     usual = known.groupBy("lang_pred").agg(F.percentile_approx("entropy", 0.5).alias("usual"))
     excess = (F.col("entropy") - F.col("usual")) * F.sqrt("letters")
     quartile = F.percentile_approx(excess, 0.75).alias("quartile")
     limits = known.join(F.broadcast(usual), "lang_pred").groupBy("lang_pred", "usual").agg(quartile).collect()
-    return Identifier(models, outside, {r.lang_pred: r.usual for r in limits}, {r.lang_pred: MARGIN * r.quartile for r in limits})
+    return Identifier(halves, {r.lang_pred: r.usual for r in limits}, {r.lang_pred: MARGIN * r.quartile for r in limits})
 
 
 def models_of(rows: pd.DataFrame) -> dict[str, Model]:
@@ -184,13 +206,19 @@ def models_of(rows: pd.DataFrame) -> dict[str, Model]:
 
 
 def accepted_documents(docs: DataFrame, identifier: Identifier) -> DataFrame:
-    """The rows of ``docs`` whose text is accepted as one of the known languages."""
+    """The rows of ``docs`` whose text is accepted as one of the known languages.
+
+    Only texts travel to Python, and only the decisions back.
+    """
 
-    def make():
+    @F.arrow_udf("boolean")
+    def accepted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         answer = answers(identifier)
-        return lambda batch: batch.filter(answer(batch).column("accepted"))
+        for texts in batches:
+            rows = pa.RecordBatch.from_arrays([texts, texts], ["doc_id", "text"])
+            yield answer(rows).column("accepted")
 
-    return map_batches(docs, make, docs.schema)
+    return docs.where(accepted("text"))
 
 
 def identify(docs: DataFrame, identifier: Identifier) -> DataFrame:
@@ -206,10 +234,13 @@ def identify(docs: DataFrame, identifier: Identifier) -> DataFrame:
 
 def answers(identifier: Identifier) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
     """What ``identify`` does to a batch of documents."""
-    names = sorted(identifier.models)
+    worker_cache().clear()  # the models need the room
+    names = sorted({name for half in identifier.halves for name in half})
     letters = Letters()
-    # A language that only one half has is judged by its full model.
-    apart = [outside.get(name, identifier.models[name]) for name in names for outside in identifier.outside]
+    # For each language the models that judge texts of the first and of the second half: those of the
+    # other half, unless only one half has the language.
+    first, second = identifier.halves
+    judges = [judge for name in names for judge in (second.get(name) or first[name], first.get(name) or second[name])]
 
     def some(texts: list[str]) -> tuple:
         grams, starts = letters.grams(texts)
@@ -220,11 +251,12 @@ def answers(identifier: Identifier) -> Callable[[pa.RecordBatch], pa.RecordBatch
             running = np.append(0.0, np.cumsum(values))
             return (running[starts[1:]] - running[starts[:-1]]) / np.maximum(sizes, 1)
 
-        bits = np.stack([means(identifier.models[name].entropy(kinds)[of]) for name in names])
+        entropies = np.stack([model.entropy(kinds) for model in judges])
+        each = np.stack([means(own[of]) for own in entropies])
+        bits = (each[::2] + each[1::2]) / 2
         best = bits.argmin(0)
         score = 1 / np.exp2(10 * (bits.min(0) - bits)).sum(0)
-        judge = 2 * best + np.array([half_of(t) for t in texts])
-        judged = means(np.stack([model.entropy(kinds) for model in apart])[np.repeat(judge, sizes), of])
+        judged = each[2 * best + np.array([half_of(t) for t in texts]), np.arange(len(texts))]
         return sizes, [names[i] for i in best], judged, score
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epicurve.llm.common import attach, map_batches, once, slices
+from epicurve.llm.common import attach, map_batches, once, slices, worker_cache
 from epicurve.llm.components import components
 from epicurve.llm.shingles import Powers, scramble, shingle_sets
 
@@ -85,6 +85,7 @@ def frequency_levels(docs: DataFrame, size: int) -> np.ndarray:
     """Frequency levels by hash slot, from shingles that repeat within a task's documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        worker_cache().clear()
         powers, waiting, n = Powers(), np.empty(COUNTED, np.uint64), 0
 
         def repeated(held: np.ndarray) -> pa.RecordBatch:

@@ -5,8 +5,8 @@ anchor if, among the hashes of the four pairs inside it, the smallest is the fir
 the last.  The choice depends on nothing outside the run, so a passage has the same
 anchors wherever it stands, and an edit only moves the anchors it touches.
 
-Texts of few words, and those in scripts without blanks, also get anchors from their
-characters, in windows of four.
+In scripts without blanks each character is a word, in texts of any length.  Texts of few words
+also get anchors from their characters, in windows of four.
 
 All anchors with their places say which passages two texts share, however long the texts are
 (``shared_passages``).  The fingerprint only sums them up: it holds the ``SKETCH`` smallest anchor hashes of words, and as many of characters.  Two
@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from epicurve.llm.common import partitions, text_or_empty
 
 SKETCH = 64
+#: Characters of scripts that put no blanks between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 #: Texts with fewer words also use their characters.
 FEW_WORDS = 64
 #: The last bit of the hashes of each kind of anchor.
@@ -64,7 +66,9 @@ def with_anchors(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Each is an array of ``hash`` and ``at``, the number of the word or character it begins with.
     """
-    docs = docs.withColumn("_words", F.split(text_or_empty(text), r"\s+"))
+    whole = text_or_empty(text)
+    spaced = F.when(whole.rlike(UNSPACED), F.regexp_replace(whole, f"({UNSPACED})", " $1 ")).otherwise(whole)
+    docs = docs.withColumn("_words", F.split(spaced, r"\s+"))
     docs = docs.withColumn("_letters", F.when(F.size("_words") < FEW_WORDS, F.split(text_or_empty(text), "")))
     windows = F.transform("_letters", lambda c, i: F.xxhash64(c, *[F.get("_letters", i + d) for d in (1, 2, 3)]))
     docs = docs.withColumn("_windows", windows).withColumn("_units", F.transform("_words", lambda w: F.xxhash64(w)))

@@ -35,6 +35,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -194,9 +195,10 @@ def write_store(docs: DataFrame, path: str, definition: str, shards: int | None
     rows.write.mode("overwrite").text(path, lineSep=END.decode())
 
 
-def shard_files(spark: SparkSession, path: str) -> DataFrame:
-    """The shards of a store: ``shard`` (its place in the order) and ``content``."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
+def shard_files(spark: SparkSession, path: str, shards: list[int] | None = None) -> DataFrame:
+    """The shards of a store, or some of them: ``shard`` (its place in the order) and ``content``."""
+    names = "part-*" if shards is None else f"part-{{{','.join(f'{n:05d}' for n in shards)}}}-*"
+    files = spark.read.format("binaryFile").option("pathGlobFilter", names).load(path)
     return files.select(F.regexp_extract("path", r"part-(\d+)", 1).cast("int").alias("shard"), "content")
 
 
@@ -248,9 +250,49 @@ def shard_sizes(spark: SparkSession, path: str) -> DataFrame:
     return shard_files(spark, path).select("shard", F.conv(F.hex(total), 16, 10).cast("bigint").alias("tokens"))
 
 
+def directory(spark: SparkSession, path: str) -> DataFrame:
+    """The range of keys in each shard: ``shard, low, high``.
+
+    It is read from the shards on first use and then kept with the store.  Writing a
+    store anew removes it.
+    """
+
+    def make():
+        def step(batch: pa.RecordBatch) -> pa.RecordBatch:
+            rows = []
+            for number, content in zip(batch.column("shard").to_pylist(), batch.column("content").to_pylist(), strict=True):
+                keys = unmix(Shard(content).fingerprints).view(np.int64)
+                if len(keys):
+                    rows.append((number, int(keys.min()), int(keys.max())))
+            columns = list(zip(*rows, strict=True)) or [[], [], []]
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int32(), pa.int64(), pa.int64()), strict=True)], ["shard", "low", "high"])
+
+        return step
+
+    schema, where = "shard int, low bigint, high bigint", f"{path}/_directory"
+    try:
+        return spark.read.schema(schema).parquet(where)
+    except AnalysisException:  # not there yet
+        map_batches(shard_files(spark, path), make, schema).coalesce(1).write.mode("overwrite").parquet(where)
+        return spark.read.schema(schema).parquet(where)
+
+
+def shards_of(spark: SparkSession, path: str, keys: np.ndarray) -> list[int]:
+    """The shards that can hold any of the sorted ``keys``."""
+    ranges = directory(spark, path).toPandas()  # a row per shard
+    first = np.searchsorted(keys, ranges["low"].to_numpy())
+    return ranges["shard"][first < np.searchsorted(keys, ranges["high"].to_numpy(), "right")].tolist()
+
+
 def fetch(spark: SparkSession, path: str, keys: list[int]) -> DataFrame:
-    """The documents with the given keys: ``doc_id, ids`` (packed 16-bit integers)."""
+    """The documents with the given keys: ``doc_id, ids`` (packed 16-bit integers).
+
+    Only the shards whose range of keys holds one of them are opened.
+    """
     wanted = np.array(sorted(set(keys)), np.int64)
+    shards = shards_of(spark, path, wanted)
+    if not shards:
+        return spark.createDataFrame([], "doc_id bigint, ids binary")
 
     def make():
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -268,4 +310,4 @@ def fetch(spark: SparkSession, path: str, keys: list[int]) -> DataFrame:
 
         return step
 
-    return map_batches(shard_files(spark, path), make, "doc_id bigint, ids binary")
+    return map_batches(shard_files(spark, path, shards), make, "doc_id bigint, ids binary")

@@ -154,6 +154,19 @@ def test_near_copies_are_alike_at_every_length(spark):
     assert all(found[i] > 0.85 for i in (0, 2, 3, 4, 6)) and found[1] < 0.5
 
 
+def test_long_texts_without_blanks_stay_alike(spark):
+    """A changed character only moves the anchors around it, however many sentences a text has."""
+    r = random.Random(6)
+    text = "\n".join("".join(chr(0x4E00 + r.randrange(3000)) for _ in range(40)) for _ in range(100))
+    edits = list(text)
+    for i in range(20, len(edits), 200):
+        edits[i] = "一"
+    docs = syncmers.with_sketch(table(spark, [text, "".join(edits), text[::-1]]), "sketch").select("doc_id", "sketch")
+    pairs = docs.alias("a").join(docs.select("doc_id", F.col("sketch").alias("other")).alias("b"), F.expr("a.doc_id = 0 and b.doc_id > 0"))
+    near = {r[0]: r[1] for r in pairs.select("b.doc_id", syncmers.likeness("sketch", "other")).collect()}
+    assert near[1] > 0.8 and near[2] < 0.1
+
+
 def test_next_document_wraps_around(spark):
     docs = table(spark, [f"t{i}" for i in range(50)], ids=[i * i for i in range(50)]).select("doc_id", "text")
     found = syncmers.with_next(docs, "s").select("text", F.col("next.text").alias("after")).collect()

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import random
+import re
+import time
+from types import SimpleNamespace
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -50,8 +54,16 @@ def test_junk_with_a_label_is_rejected_and_clean_texts_stay(spark):
 
 def test_letters_seen_once_in_a_long_corpus_stay_in_the_model(spark):
     docs = table(spark, ["anna " * 500_000, "naïve œuvre"], lang=["xa"] * 2)
-    model = language.train(docs, F.lit(True)).models["xa"]
-    assert {chr(g) for g in model.grams[0]} == set("anïveœur ")
+    halves = language.train(docs, F.lit(True)).halves
+    assert {chr(g) for half in halves for model in half.values() for g in model.grams[0]} == set("anïveœur ")
+
+
+def test_letters_and_signs_beyond_the_first_plane(spark):
+    """Emoji are no letters; rare Chinese and old scripts are."""
+    docs = table(spark, [sentence(i, 40) for i in range(40)]).withColumn("lang", F.lit("xx"))
+    odd = table(spark, ["🤔🤔🤔", "𠀀𠀁", "𐌰𐌱𐌲", "1 + 2", "é"])
+    got = {r.doc_id: r.lang_pred for r in language.identify(odd, language.train(docs, F.lit(True))).collect()}
+    assert got == {0: "und", 1: "xx", 2: "xx", 3: "und", 4: "xx"}
 
 
 def test_quality_of_texts_not_learned_from(spark):
@@ -94,6 +106,45 @@ def test_strict_patterns():
         assert personal_data.certain_spans(text) == spans, text
 
 
+def _plain_spans(text):
+    """The strict patterns as they are commonly written, which take too long on long runs."""
+    email, ip = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
+    found = [("email", *m.span()) for m in re.finditer(email, text)]
+    return found + [("ip", *m.span()) for m in re.finditer(ip, text) if all(int(p) <= 255 for p in m[0].split("."))]
+
+
+def test_strict_patterns_on_random_texts():
+    r = random.Random(3)
+    for _ in range(20000):
+        text = "".join(r.choices("a1@..-_ 2+", k=r.randint(1, 40)))
+        assert [s for s in personal_data.certain_spans(text) if s[0] in ("email", "ip")] == _plain_spans(text), text
+
+
+@pytest.mark.parametrize(
+    "text",
+    ["7" * 1_000_000, "0" * 5000 + "1.2.3.4", "1." * 500_000, "a" * 1_000_000 + "@b", "a@" * 500_000, "+1(" * 300_000, "a@b.cc " * 100_000],
+    ids=["digits", "zeros", "dots", "name", "ats", "phones", "addresses"],
+)
+def test_long_runs_take_no_time(text):
+    judge = personal_data.Judge(None, {})
+    judge.trees = SimpleNamespace(probability=lambda rows: np.zeros(len(rows)))
+    judge.least = dict.fromkeys(personal_data.KINDS, 0.5)
+    start = time.process_time()
+    found = judge.spans(text, personal_data.certain_spans(text))
+    assert time.process_time() - start < 2
+    assert len(found) == {"0": 1, "1": 125_000}.get(text[0], 100_000 if text.endswith(" ") else 0)
+
+
+def test_disguised_addresses(spark):
+    # Made-up addresses and sentences that only look like some.
+    texts = ["write to maria.lund at example dot org today", "maria[at]example.org", "maria (at) mail (dot) example (dot) com", *[sentence(i, 80) for i in range(60)]]
+    plain = ["we met at noon. then we left", "look at page 4.2 there", "at dot at dot"]
+    docs = table(spark, [*texts, *plain])
+    found = {r.doc_id: [tuple(s) for s in r.spans] for r in personal_data.find(docs, personal_data.train(docs)).collect()}
+    assert found[0] == [("email", 9, 38)] and found[1] == [("email", 0, 20)] and found[2] == [("email", 0, 39)]
+    assert not any(spans for i, spans in found.items() if i > 2)
+
+
 def test_redaction_adds_secrets_and_leaves_prose(spark):
     secret = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"  # made up
     texts = [*CASES, f'and token = "{secret}" then', *[sentence(i, 80) for i in range(60)], *ODD]

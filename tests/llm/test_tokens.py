@@ -45,6 +45,8 @@ def test_token_files_hold_the_library_ids_in_order(spark, byte_level):
         start += len(ids)
     some = {r.doc_id: r.ids for r in token_store.fetch(spark, path, [3, 20, 999]).collect()}
     assert some == {i: found[i].ids for i in (3, 20)}
+    # One key opens one shard.
+    assert [len(token_store.shards_of(spark, path, np.array([key]))) for key in (0, 3, 20, 999, -5)] == [1, 1, 1, 0, 0]
 
 
 def test_token_files_keep_null_and_repeated_ids(spark, byte_level):
