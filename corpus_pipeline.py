@@ -31,7 +31,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take out lines that ten or more sources repeat."""
-    return _measured(line_dedup.remove_boilerplate(docs).select(docs.columns))
+    return _measured(line_dedup.remove_boilerplate(docs).select(*[F.col(f"`{c}`") for c in docs.columns]))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
