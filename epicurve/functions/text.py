@@ -94,3 +94,13 @@ def county_label(county, state) -> Column:
 def clean_division_title(title) -> Column:
     """Drop the " (not yet started)" remark from a division title."""
     return F.regexp_replace(_col(title), NOT_STARTED_PATTERN, "")
+
+
+def bare_name(name) -> Column:
+    """A name for comparing spellings: lower case, every white space a plain one and none at the ends."""
+    return F.trim(F.regexp_replace(F.lower(_col(name)), WS, " "))
+
+
+def without_last_word(name) -> Column:
+    """A bare name without its last word, if it has several."""
+    return F.regexp_replace(_col(name), " +[^ ]+$", "")

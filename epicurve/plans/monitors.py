@@ -11,6 +11,8 @@ table and no series is scanned once per date.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,18 +32,18 @@ CHANGE_BOUND = 3.0
 FREE_BED_FLOOR = -10.0
 
 
-def _w():
-    return series_window(SERIES, ORDER)
+def _w(series=SERIES):
+    return series_window(series, ORDER)
 
 
-def with_weekly_change(df: DataFrame, period: int = PERIOD_DAYS) -> DataFrame:
+def with_weekly_change(df: DataFrame, period: int = PERIOD_DAYS, series: Sequence[str] = SERIES) -> DataFrame:
     """Adds ``last_wk_cases``, ``two_wks_ago_cases`` and ``wkly_diff`` at every row.
 
     For a row dated D the weeks are ``[D - period, D)`` and
     ``[D - 2 period, D - period)``; D itself is excluded.  When either week
     has no rows both totals and the change are NULL.
     """
-    w = _w()
+    w = _w(series)
     last, last_n = days_back_sum("cases_new", w, period, 1)
     prior, prior_n = days_back_sum("cases_new", w, 2 * period, period + 1)
     both = (last_n > 0) & (prior_n > 0)

@@ -60,10 +60,15 @@ def whole_number(column: str, kind: str = "bigint") -> Column:
 
 def hospital_properties(files: DataFrame) -> DataFrame:
     """One row per feature of GeoJSON feature collections: its id and properties."""
+    return document_features(files).drop("file_id", "place")
+
+
+def document_features(files: DataFrame) -> DataFrame:
+    """:func:`hospital_properties` with the ``file_id`` of each feature and its ``place`` in the file."""
     text = F.ltrim(F.decode("content", "UTF-8"), F.lit("\ufeff"))
-    feature = files.select(F.explode(F.from_json(text, FEATURES)["features"]).alias("f"))
+    feature = files.select("file_id", F.posexplode(F.from_json(text, FEATURES)["features"]).alias("place", "f"))
     names = {"NAME": "name", "STATE": "state_abbrev", "COUNTY": "county", "TYPE": "type", "BEDS": "beds", "STATUS": "status"}
-    return feature.select(F.col("f.id").alias("feature_id"), *[F.col(f"f.properties.{a}").alias(b) for a, b in names.items()])
+    return feature.select("file_id", "place", F.col("f.id").alias("feature_id"), *[F.col(f"f.properties.{a}").alias(b) for a, b in names.items()])
 
 
 ship_with_tasks(sys.modules[__name__])
