@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import gc
 import os
 import sys
@@ -80,6 +81,17 @@ def worker_cache() -> dict[str, object]:
     return sys.modules.setdefault("epicurve_worker_cache", types.ModuleType("epicurve_worker_cache")).__dict__
 
 
+def give_back_memory() -> None:
+    """Return the memory that a finished task has freed to the system.
+
+    Workers live on between tasks, and their allocators would keep it while the JVM beside them needs it.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not in every C library
+    if trim:
+        trim(0)
+
+
 def map_batches(
     df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch | None]], schema: str | StructType
 ) -> DataFrame:
@@ -100,6 +112,8 @@ def map_batches(
                     yield out
         finally:
             gc.enable()
+            del step
+            give_back_memory()
 
     return df.mapInArrow(run, schema)
 

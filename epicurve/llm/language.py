@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epicurve.llm.common import map_batches, once, slices, worker_cache
+from epicurve.llm.common import give_back_memory, map_batches, once, slices, worker_cache
 
 ORDER = 4
 DISCOUNT = 0.75
@@ -177,6 +177,8 @@ def gram_counts(labelled: DataFrame) -> DataFrame:
                         held.clear()
         count_waiting()
         yield from counted()
+        held.clear()
+        give_back_memory()
 
     found = labelled.select("lang", "text").mapInArrow(count, "lang string, half int, gram bigint, times bigint")
     return found.groupBy("lang", "half", "gram").agg(F.sum("times").alias("times"))
@@ -217,6 +219,8 @@ def accepted_documents(docs: DataFrame, identifier: Identifier) -> DataFrame:
         for texts in batches:
             rows = pa.RecordBatch.from_arrays([texts, texts], ["doc_id", "text"])
             yield answer(rows).column("accepted")
+        del answer
+        give_back_memory()
 
     return docs.where(accepted("text"))
 

@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epicurve.llm.common import attach, map_batches, once, slices, worker_cache
+from epicurve.llm.common import attach, give_back_memory, map_batches, once, slices, worker_cache
 from epicurve.llm.components import components
 from epicurve.llm.shingles import Powers, scramble, shingle_sets
 
@@ -104,6 +104,8 @@ def frequency_levels(docs: DataFrame, size: int) -> np.ndarray:
                     waiting[n : n + len(some)] = some
                     n += len(some)
         yield repeated(waiting[:n])
+        del waiting
+        give_back_memory()
 
     counted = docs.select("text").mapInArrow(count, "shingle bigint, times bigint")
     frequent = counted.groupBy("shingle").agg(F.sum("times").alias("times")).where(F.col("times") > FREQUENT)
