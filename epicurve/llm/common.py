@@ -19,6 +19,8 @@ from epicurve.settings import table_path, work_root
 #: Documents handed to one vectorised step hold at most about this many bytes,
 #: unless a single document is longer.
 SLICE_BYTES = 2_000_000
+#: Spark's setting to remove a query's shuffle files when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -42,9 +44,18 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def once(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and keep it in the shared checkpoint folder, so that later
-    steps neither repeat its work nor lose it with an executor."""
-    work_root(df.sparkSession)
-    return df.checkpoint()
+    steps neither repeat its work nor lose it with an executor.
+
+    With the result stored, nothing needs the shuffle files behind it, so Spark removes them at once.
+    """
+    spark = df.sparkSession
+    work_root(spark)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return df.select("*").checkpoint()  # a new plan, which sees the setting
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before or "false")
 
 
 def partitions(spark: SparkSession) -> int:
