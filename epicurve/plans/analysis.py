@@ -167,29 +167,45 @@ def _in_week(number: Column, value: str) -> Column:
 # ----------------------------------------------------------------- names
 
 
-def county_match_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """For each feed county that finds no population, the most similarly spelt census areas of its state.
+#: Parts into which a state's areas are dealt, so that many tasks share the comparisons of a large state.
+NAME_PARTS = 64
 
-    A state's areas travel as one list, so each county finds its nearest in its own row and
-    no table of all pairs is built or shuffled.
-    """
+
+def county_match_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each feed county that finds no population, the most similarly spelt census areas of its state."""
     missing = jobs.unmatched_report_counties(spark, base_dir).select("county", "state")
-    areas = jobs.census_slice(spark, base_dir).groupBy(F.col("stname").alias("state"))
-    return nearest_names(missing, areas.agg(F.collect_set("ctyname").alias("areas")))
+    areas = jobs.census_slice(spark, base_dir).select(F.col("stname").alias("state"), F.array("ctyname").alias("areas"))
+    return nearest_names(missing, areas)
 
 
 def nearest_names(counties: DataFrame, areas: DataFrame) -> DataFrame:
-    """The areas whose name, with or without its last word, takes the fewest edits from each county's."""
+    """The areas whose name, with or without its last word, takes the fewest edits from each county's.
+
+    ``areas`` holds lists of a state's area names, any number of them for each state.  A county meets the
+    areas part by part.  Each part keeps its nearest names only, so pairs are neither stored nor shuffled.
+    """
+    names = areas.select("state", F.explode("areas").alias("ctyname")).distinct()
+    names = names.withColumn("part", F.pmod(F.xxhash64("ctyname"), F.lit(NAME_PARTS)).cast("int")).withColumn("name", bare_name("ctyname"))
+    parts = names.groupBy("state", "part").agg(
+        F.collect_list(F.struct("ctyname", "name", without_last_word("name").alias("short"))).alias("areas")
+    )
+    wanted = counties.select("county", "state", bare_name("county").alias("wanted"))
+    wanted = wanted.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(NAME_PARTS - 1))))
 
     def measured(area: Column) -> Column:
-        name, wanted = bare_name(area), bare_name("county")
-        near = F.least(F.levenshtein(wanted, name), F.levenshtein(wanted, without_last_word(name)))
-        return F.struct(near.alias("distance"), area.alias("ctyname"))
-
-    found = counties.join(areas, "state").select("county", "state", F.transform("areas", measured).alias("areas"))
-    least = F.array_min("areas")["distance"]
-    nearest = found.withColumn("least", least).withColumn("areas", F.filter("areas", lambda a: a["distance"] == F.col("least")))
-    return nearest.select("county", "state", F.explode("areas").alias("area")).select("county", "state", "area.ctyname", "area.distance")
+        near = F.least(F.levenshtein("wanted", area["name"]), F.levenshtein("wanted", area["short"]))
+        return F.struct(near.alias("distance"), area["ctyname"].alias("ctyname"))
+
+    def nearer(best: Column, area: Column) -> Column:
+        least = F.get(best, F.lit(0))["distance"]
+        closer = least.isNull() | (area["distance"] < least)
+        return F.when(closer, F.array(area)).when(area["distance"] == least, F.array_append(best, area)).otherwise(best)
+
+    none = F.array().cast("array<struct<distance:int,ctyname:string>>")
+    nearest = F.aggregate(F.transform("areas", measured), none, nearer)
+    found = wanted.join(parts, ["state", "part"]).select("county", "state", F.explode(nearest).alias("area"))
+    ranked = found.withColumn("place", F.rank().over(Window.partitionBy("county", "state").orderBy("area.distance")))
+    return ranked.where("place = 1").select("county", "state", "area.ctyname", "area.distance")
 
 
 # ------------------------------------------------------------- hospitals

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import time
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -141,6 +142,18 @@ def test_nearest_names_of_odd_spellings(spark):
     }
 
 
+def test_nearest_names_in_a_large_state_take_time_in_step_with_the_pairs(spark):
+    # Made-up names: each county differs from one area by a letter and from the others by more.
+    area = lambda i: "".join(chr(97 + i // 15**k % 15) * 3 for k in range(4))
+    names = [f"{area(i)} County" for i in range(8000)]
+    wanted = {(f"{area(i)}z", "S", f"{area(i)} County", 1) for i in range(0, 8000, 100)}
+    counties = spark.createDataFrame([w[:2] for w in wanted], "county string, state string")
+    began = time.monotonic()
+    got = analysis.nearest_names(counties, spark.createDataFrame([("S", names)], "state string, areas array<string>")).collect()
+    assert {tuple(r) for r in got} == wanted
+    assert time.monotonic() - began < 60
+
+
 def _changes(files):
     """Each document against the one before it, with the json module."""
     names, last, want = ("NAME", "STATE", "COUNTY", "TYPE", "BEDS", "STATUS"), {}, []
