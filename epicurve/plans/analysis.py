@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epicurve.functions.dates import day_number
+from epicurve.functions.metrics import relative_change
 from epicurve.functions.text import bare_name, county_label, without_last_word
 from epicurve.operators import reports as rep
-from epicurve.operators.series import increments, rolling_sum, series_window
+from epicurve.operators.series import series_window
 from epicurve.plans import county_day as cd
 from epicurve.plans import jobs
 from epicurve.plans import monitors as mon
@@ -267,11 +268,7 @@ def published_restatements(
     valid = _valid(spark, base_dir)
     people = jobs.county_population_region(spark, base_dir)
     large = people.where(F.col("tot_pop") > floor)
-    published = as_published(valid, publications(valid, people, lag_days), large)
-    final = mon.case_load_frame(cd.rates(valid, large)).select(
-        *cd.SERIES, F.col("date").alias("anchor"), F.col("cases_new_sum14").alias("final_cases"), F.col("wkly_diff").alias("final_wkly_diff")
-    )
-    return published.join(final, [*cd.SERIES, "anchor"], "left").select(
+    return as_published(valid, publications(valid, people, lag_days), large).select(
         "published",
         F.col("county_label").alias("County"),
         "anchor",
@@ -298,44 +295,83 @@ def publications(valid: DataFrame, population: DataFrame, lag_days: int) -> Colu
 
 
 def as_published(valid: DataFrame, calendar: Column, population: DataFrame) -> DataFrame:
-    """The monitor's load and weekly change per county as each publication of ``calendar`` gave them.
+    """The monitor's load and weekly change per county as each publication of ``calendar`` gave them, and
+    as all lines give them for the same anchor date.
 
-    A county-day keeps the versions that a day ended with.  It is dealt to the publications that need
-    it: from the first that knows it and reaches it, until ``MONITOR_REPORTS`` later ones are
-    known too.  So each publication rebuilds the end of a series, not all of it.
+    A county's series is one row: the versions that a day of arrivals ended with, newest date first, so it
+    is as long as the feed has days.  Each publication reads the few reports it depends on from that row,
+    and no report is copied, sorted or shuffled for the publications that use it.
     """
     day_end = valid.groupBy("county", "state", "date", F.to_date("received_at").alias("since")).agg(
         F.max(F.struct("received_at", "report_id", "cases")).alias("line")
     )
-    versions = F.sort_array(F.collect_list(F.struct("since", F.col("line.cases").alias("cases"))))
-    days = cd.matched(day_end.groupBy("county", "state", "date").agg(versions.alias("versions")), population)
-    days = days.withColumns({cd.ORDER: day_number("date"), "calendar": calendar})
-
-    known = lambda p: (p["published"] >= F.col("versions")[0]["since"]) & (p["anchor"] >= F.col("date"))
-    days = days.withColumn("needed", F.filter("calendar", known)).drop("calendar")
-    days = days.withColumn("begins", F.get("needed", F.lit(0))["published"])
-    following = series_window(cd.SERIES, cd.ORDER).rowsBetween(1, MONITOR_REPORTS)
-    all_known = F.count("begins").over(following) == MONITOR_REPORTS
-    days = days.withColumn("ends", F.when(all_known, F.max("begins").over(following)))
-    open_ones = F.filter("needed", lambda p: F.col("ends").isNull() | (p["published"] < F.col("ends")))
-    rows = days.withColumn("p", F.explode(open_ones)).select(
-        *cd.SERIES,
-        cd.ORDER,
-        "date",
-        "p.published",
-        "p.anchor",
-        F.element_at(F.filter("versions", lambda v: v["since"] <= F.col("p.published")), -1)["cases"].alias("cases"),
-    )
-    series = [*cd.SERIES, "published"]
-    rows = increments(rows, series, cd.ORDER, ["cases"])
-    rows = rows.withColumn("cases_new", F.coalesce("cases_new", F.lit(0).cast("long")))
-    load = rolling_sum("cases_new", 14, series_window(series, cd.ORDER))
-    frame = mon.with_weekly_change(rows.withColumn("published_cases", load), series=series)
-    return frame.where(F.col("date") == F.col("anchor")).select(
+    version = F.struct("date", "since", F.col("line.cases").alias("cases"))
+    series = day_end.groupBy("county", "state").agg(F.sort_array(F.collect_list(version), asc=False).alias("versions"))
+    series = cd.matched(series, population).withColumn("versions", _with_ends("versions"))
+    series = series.withColumns({"dates": F.col("versions.date"), "calendar": calendar})
+    placed = F.transform("calendar", lambda p: p.withField("first", F.array_position("dates", p["anchor"]).cast("int")))
+    series = series.withColumn("calendar", F.filter(placed, lambda p: p["first"] > 0))
+    # A short stretch nearly always holds enough reports; the rest of the series is read where it does not.
+    series = series.withColumn("read", F.transform("calendar", lambda p: _last_reports(p, F.lit(3 * MONITOR_REPORTS))))
+    few = lambda p: F.least(F.size(p["then"]), F.size(p["now"])) < MONITOR_REPORTS
+    whole = F.transform("read", lambda p: F.when(few(p), _last_reports(p, F.size("versions"))).otherwise(p))
+    rows = series.select(*cd.SERIES, F.explode(whole).alias("p")).select(*cd.SERIES, "p.published", "p.anchor", "p.then", "p.now")
+    # A county is published once its report of the anchor date is known.
+    rows = rows.where(F.get("then", F.lit(0))["date"] == F.col("anchor"))
+    rows = rows.withColumns({c: _steps(c) for c in ("then", "now")})
+    return rows.select(
         *cd.SERIES,
         county_label("county", "state").alias("county_label"),
         "published",
         "anchor",
-        "published_cases",
-        F.col("wkly_diff").alias("published_wkly_diff"),
+        _load("then").alias("published_cases"),
+        _load("now").alias("final_cases"),
+        _weekly_change("then").alias("published_wkly_diff"),
+        _weekly_change("now").alias("final_wkly_diff"),
+    )
+
+
+def _with_ends(versions: str) -> Column:
+    """Versions, newest first, with the day (``until``) on which the next version of the same date replaced each."""
+    newer = lambda i: F.get(F.col(versions), i - 1)
+    return F.transform(versions, lambda v, i: v.withField("until", F.when(newer(i)["date"] == v["date"], newer(i)["since"])))
+
+
+def _last_reports(p: Column, length: Column) -> Column:
+    """The newest ``MONITOR_REPORTS`` of a series up to a publication's anchor date, newest first: as known
+    ``then`` and as known ``now``.  They are looked for among ``length`` versions."""
+    stretch = F.slice("versions", p["first"], length)
+    known = lambda v: (v["since"] <= p["published"]) & (v["until"].isNull() | (v["until"] > p["published"]))
+    return F.struct(
+        p["published"].alias("published"),
+        p["anchor"].alias("anchor"),
+        p["first"].alias("first"),
+        F.slice(F.filter(stretch, known), 1, MONITOR_REPORTS).alias("then"),
+        F.slice(F.filter(stretch, lambda v: v["until"].isNull()), 1, MONITOR_REPORTS).alias("now"),
     )
+
+
+def _steps(reports: str) -> Column:
+    """New cases of each report, newest first, and how many days before the anchor date it lies."""
+    before = lambda i: F.coalesce(F.get(F.col(reports), i + 1)["cases"], F.lit(0).cast("long"))
+    return F.transform(
+        reports,
+        lambda r, i: F.struct(
+            F.datediff("anchor", r["date"]).alias("back"), F.coalesce(r["cases"] - before(i), F.lit(0).cast("long")).alias("cases_new")
+        ),
+    )
+
+
+def _total(steps: Column) -> Column:
+    return F.aggregate(steps, F.lit(0).cast("long"), lambda total, s: total + s["cases_new"])
+
+
+def _load(steps: str, reports: int = 14) -> Column:
+    return F.when(F.size(steps) >= reports, _total(F.slice(steps, 1, reports)))
+
+
+def _weekly_change(steps: str, period: int = mon.PERIOD_DAYS) -> Column:
+    """Change between the two weeks before the anchor date; NULL if one has no reports."""
+    last = F.filter(steps, lambda s: s["back"].between(1, period))
+    prior = F.filter(steps, lambda s: s["back"].between(period + 1, 2 * period))
+    return F.when((F.size(last) > 0) & (F.size(prior) > 0), relative_change(_total(last), _total(prior)))

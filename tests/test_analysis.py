@@ -204,6 +204,18 @@ def test_restatements_equal_reruns_on_what_was_known(spark, folder):
     assert (last.published_cases == last.final_cases).all() and (last.published_wkly_diff == last.final_wkly_diff).all()
 
 
+def test_reports_are_found_behind_many_later_versions(spark):
+    # Made-up lines: the newest dates were revised every day, so that their versions outnumber the reports needed.
+    day = lambda n: dt.date(2020, 6, 1) + dt.timedelta(n)
+    sent = lambda n, k: report(100 * n + k, day(n).isoformat(), "Allen", "Ohio", 10 * (n + 1) + k, received=dt.datetime.combine(day(n + k), dt.time(9)))
+    valid = rep.valid_lines(tables.case_reports(spark, write_tables(spark, {"case_reports": [sent(n, k) for n in range(40) for k in range(10)]})))
+    people = spark.createDataFrame([("Ohio", "allen", "East", 200_000)], "state string, county_key string, region string, tot_pop long")
+    got = {r.published: r for r in analysis.as_published(valid, analysis.publications(valid, people, 3), people).collect()}
+    # On day 30 the report of day 27 has its fourth version and that of day 13 its last.
+    row = got[day(30)]
+    assert (row.anchor, row.published_cases, row.final_cases) == (day(27), 140 + 3 - 9, 140)
+
+
 def test_a_revision_shows_from_the_day_it_arrives(spark):
     day = lambda n: dt.date(2020, 6, 1) + dt.timedelta(n)
     lines = [report(n, day(n).isoformat(), "Allen", "Ohio", 10 * (n + 1)) for n in range(30)]
