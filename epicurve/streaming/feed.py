@@ -96,6 +96,10 @@ CURRENT = "name string, bucket int, place int, version bigint, buckets int"
 PLACES = 2
 
 
+#: Tasks, and so files, over which the series of one bucket are dealt when it is merged.
+BUCKET_PARTS = 4
+
+
 def bucket_of(buckets: int):
     """Bucket number of a (county, state) series: a stable hash modulo ``buckets``."""
     return F.pmod(F.xxhash64(*[F.col(c) for c in SERIES]), F.lit(buckets)).cast("int")
@@ -139,13 +143,11 @@ class Versions:
         return (place + 1) % PLACES
 
     def write(self, df: DataFrame, name: str, buckets: Sequence[int]) -> None:
-        """Write buckets of the next version where they are not in use.  Large buckets are split
-        over several tasks."""
+        """Write buckets of the next version where they are not in use.  The rows are dealt out by bucket already."""
         place = _by_bucket({b: self._next_place(name, b) for b in buckets})
         placed = df.withColumns({"version": F.lit(self.state.number + 1).cast("long"), "place": place.cast("int")})
         (
-            placed.hint("rebalance", "bucket")
-            .write.mode("overwrite")
+            placed.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("place", "bucket")
             .parquet(f"{self.folder}/{name}")
@@ -165,6 +167,11 @@ def _by_bucket(values: dict[int, int]) -> Column:
     return F.lit([values.get(b, -1) for b in range(max(values) + 1)])[F.col("bucket")]
 
 
+def _balanced(df: DataFrame) -> DataFrame:
+    """Rows dealt out by bucket; large buckets are split over several tasks."""
+    return df.hint("rebalance", "bucket")
+
+
 class FeedSink:
     """``foreachBatch`` sink that keeps the stored feed tables current.
 
@@ -189,40 +196,39 @@ class FeedSink:
         spark = batch.sparkSession
         store = Versions(spark, self.store)
         same = store.buckets in (None, self.buckets) and not self.anew
-        incoming = rep.current_lines(rep.valid_lines(batch)).persist()
-        try:
-            if same:
-                found = incoming.select(bucket_of(self.buckets).alias("bucket")).distinct().collect()
-                touched = sorted({r.bucket for r in found} | self._not_derived(store))
-                before = store.read("clean", CLEAN_REPORTS, touched)
-            else:
-                touched, before = list(range(self.buckets)), store.read("clean", CLEAN_REPORTS, [] if self.anew else None)
-            if not touched:
-                return
-            merged = rep.merge_current(before, incoming).select(*CLEAN_REPORTS.fieldNames())
-            store.write(merged.withColumn("bucket", bucket_of(self.buckets)), "clean", touched)
-        finally:
-            incoming.unpersist()
+        incoming = rep.valid_lines(batch)
+        if same:
+            found = incoming.select(bucket_of(self.buckets).alias("bucket")).distinct().collect()
+            touched = sorted({r.bucket for r in found} | self._not_derived(store))
+            before = store.read("clean", CLEAN_REPORTS, touched)
+        else:
+            touched, before = list(range(self.buckets)), store.read("clean", CLEAN_REPORTS, [] if self.anew else None)
+        if not touched:
+            return
+        # Stored and new lines meet where their bucket is written, so each line is shuffled once.
+        part = F.pmod(F.xxhash64(F.lit("part"), *SERIES), F.lit(BUCKET_PARTS)).cast("int")
+        merged = rep.merge_current(before, incoming, {"bucket": bucket_of(self.buckets), "part": part})
+        store.write(merged.select(*CLEAN_REPORTS.fieldNames(), "bucket"), "clean", touched)
         written = {"clean": touched}
         new = store.written("clean", CLEAN_REPORTS, touched)
         rest = lambda name: [b for b in store.found.get(name, {}) if same and b not in touched]
         if "increments" in self.outputs:
-            store.write(increments(new, SERIES, "date").select(*INCREMENT_COLUMNS, "bucket"), "increments", touched)
+            store.write(_balanced(increments(new, SERIES, "date").select(*INCREMENT_COLUMNS, "bucket")), "increments", touched)
             written["increments"] = touched
         if "state_totals" in self.outputs:
-            store.write(_state_parts(store.written("increments", INCREMENTS, touched)), "state_parts", touched)
+            store.write(_balanced(_state_parts(store.written("increments", INCREMENTS, touched))), "state_parts", touched)
             written["state_parts"] = touched
             parts = store.written("state_parts", STATE_TOTALS, touched).drop("bucket")
             every = parts.union(store.read("state_parts", STATE_TOTALS, rest("state_parts")))
             sums = [F.sum(c).cast("long").alias(c) for c in ["cases_new", "deaths_new", "counties"]]
-            store.write(every.groupBy("state", "date").agg(*sums).withColumn("bucket", F.lit(0)), "state_totals", [0])
+            store.write(_balanced(every.groupBy("state", "date").agg(*sums).withColumn("bucket", F.lit(0))), "state_totals", [0])
             written["state_totals"] = [0]
         if "monitor" in self.outputs:
             from epicurve.plans import jobs
 
             clean = new.drop("bucket").union(store.read("clean", CLEAN_REPORTS, rest("clean")))
             monitor = jobs.case_load_monitor_from_lines(spark, self.census_dir, clean).select(*MONITOR.fieldNames())
-            store.write(monitor.withColumn("bucket", F.lit(0)), "monitor", [0])
+            store.write(_balanced(monitor.withColumn("bucket", F.lit(0))), "monitor", [0])
             written["monitor"] = [0]
         store.switch(self.buckets, written, same)
 
