@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from epicurve import sinks
 from epicurve.functions.dates import parse_iso_date
 from epicurve.operators import census as census_ops
-from epicurve.operators.relational import sorted_output
+from epicurve.operators.relational import sorted_output, task_count
 from epicurve.operators.udfs import apply_scalar
 from epicurve.plans import county_day as cd
 from epicurve.plans import jobs
@@ -105,7 +105,7 @@ def published_refresh(
     people = census_ops.keyed_population(spark.read.parquet(f"{out}/population"))
     everyone, grouped = people.drop("region"), people.where(F.col("region").isNotNull())
     large = cd.current_rates(clean, everyone.where(F.col("tot_pop") > export_floor))
-    sinks.write_json_records(sorted_output(jobs.per_capita_rows(large)), f"{out}/series")
+    sinks.write_json_records(sorted_output(jobs.per_capita_rows(large), tasks=task_count(clean)), f"{out}/series")
 
     frame = mon.case_load_frame(cd.current_rates(clean, grouped.where(F.col("tot_pop") > floor)))
     monitor = mon.at_anchor(frame, cd.anchor_date(clean, grouped, lag_days), floor)
