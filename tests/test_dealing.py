@@ -47,6 +47,12 @@ def long_feed(spark):
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+@pytest.mark.parametrize("job", [jobs.rolling_sum_14])
+def test_the_tasks_of_series_grow_with_the_feed(spark, long_feed, job):
+    folder, tasks = long_feed
+    assert _dealt(_plan(job(spark, folder)), "hash") == {tasks}
+
+
 def test_the_tasks_of_an_export_grow_with_the_feed(spark, long_feed, monkeypatch):
     folder, tasks = long_feed
     exported = []
