@@ -47,7 +47,7 @@ def long_feed(spark):
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
-@pytest.mark.parametrize("job", [jobs.rolling_sum_14, jobs.rolling_sum_7_per1k, jobs.county_day_rates])
+@pytest.mark.parametrize("job", [jobs.rolling_sum_14, jobs.rolling_sum_7_per1k, jobs.county_day_rates, jobs.rolling_mean_5])
 def test_the_tasks_of_series_grow_with_the_feed(spark, long_feed, job):
     folder, tasks = long_feed
     assert _dealt(_plan(job(spark, folder)), "hash") == {tasks}
